@@ -1,0 +1,29 @@
+"""Plain SQL statements of what some jobs return, for cross-checking them.
+
+Each statement reads the landed tables registered as views under their
+table names (staged_rows, labelled_rows, ...). Statements over the expense
+ledger are written against a `ledger` relation and get the ledger's own SQL
+prepended as a common table expression.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_SQL_DIR = Path(__file__).with_name("sql")
+
+
+def _read(name: str) -> str:
+    return (_SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def statement(name: str) -> str:
+    """The SQL statement for `name`, with the ledger prepended when it uses one."""
+    body = _read(name)
+    if name == "expense_ledger" or "-- over: ledger" not in body:
+        return body
+    return f"WITH ledger AS (\n{_read('expense_ledger')}\n)\nSELECT * FROM (\n{body}\n) AS result"
+
+
+def available() -> list[str]:
+    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
