@@ -11,14 +11,21 @@ from pyspark.sql import functions as F
 
 from spendframe.functions.dates import parse_date
 from spendframe.functions.money import parse_money
-from spendframe.functions.rules import DEFAULT_RULES, keyword_match, group_of, resolve_category
 from spendframe.functions.text import clean_description, strip_ws
 from spendframe.operators import lines as L
 from spendframe.operators import reports as R
 from spendframe.operators.labels import existing_category as existing_category_of
 from spendframe.operators.roles import EXISTING_CATEGORY_ALIASES, align_roles, bind_roles as bind_roles_op
 from spendframe.operators.signs import sign_conventions as sign_conventions_op
+from spendframe.operators import analysis as AN
+from spendframe.operators import approx as AP
+from spendframe.operators import audit as AU
+from spendframe.operators import enriched as EN
+from spendframe.operators import rulesets as RS
+from spendframe.operators.labels import with_labels
+from spendframe.operators.roles import with_role_cells
 from spendframe.plans import ledger as LG
+from spendframe.sources import listing as LS
 from spendframe.sources.tables import read_table
 
 
@@ -119,3 +126,254 @@ def append_totals(spark, data_dir):
     """Grand total of every account holder's report, zero for holders with no spending."""
     staged = _staged(spark, data_dir)
     return R.owner_totals(staged, LG.expense_ledger(staged))
+
+
+# ---------------------------------------------------------------- column-level steps
+
+def _lines_with_roles(spark, data_dir) -> DataFrame:
+    """Every distinct line with its file's role columns and raw role cells."""
+    staged = _staged(spark, data_dir)
+    landed = LG.landed_lines(staged)
+    lines = LG.join_side(L.distinct_lines(staged), landed.facts, "file_id", small_is_bounded=landed.bounded)
+    return with_role_cells(lines)
+
+
+def parse_money_cells(spark, data_dir):
+    """Debit, credit and amount role cells of every line as exact decimals."""
+    lines = _lines_with_roles(spark, data_dir)
+    return lines.select("file_id", "line_no", parse_money("raw_debit").alias("debit"),
+                        parse_money("raw_credit").alias("credit"), parse_money("raw_amount").alias("amount"))
+
+
+def normalize_dates(spark, data_dir):
+    """The three date cells of every line parsed value by value."""
+    lines = L.distinct_lines(_staged(spark, data_dir))
+    return lines.select("file_id", "line_no", *[parse_date(c).alias(c) for c in L.DATE_COLUMNS])
+
+
+def _described(spark, data_dir) -> DataFrame:
+    return _lines_with_roles(spark, data_dir).filter(F.col("description_col").isNotNull())
+
+
+def clean_descriptions(spark, data_dir):
+    """Report key of every merchant cell: trimmed, white space collapsed, case kept."""
+    return _described(spark, data_dir).select(
+        "file_id", "line_no", clean_description("raw_description").alias("description_clean"))
+
+
+def existing_categories(spark, data_dir):
+    """The bank's own category of every line, as a fallback label."""
+    lines = L.distinct_lines(_staged(spark, data_dir))
+    return lines.select("file_id", "line_no", existing_category_of(
+        [F.col(c) for c in EXISTING_CATEGORY_ALIASES]).alias("existing_category"))
+
+
+def _labelled_lines(spark, data_dir) -> DataFrame:
+    lines = _described(spark, data_dir)
+    existing = existing_category_of([F.col(c) for c in EXISTING_CATEGORY_ALIASES])
+    return with_labels(lines, "raw_description", existing)
+
+
+def match_keywords(spark, data_dir):
+    """Default-rule category and matched keyword text of every merchant cell."""
+    return _labelled_lines(spark, data_dir).select("file_id", "line_no", "matched_category", "matched_keyword")
+
+
+def resolve_categories(spark, data_dir):
+    """Fine label of every line: rule match, else bank category, else Uncategorized."""
+    return _labelled_lines(spark, data_dir).select("file_id", "line_no", "category")
+
+
+def group_categories(spark, data_dir):
+    """Fine label and its coarse group for every line."""
+    return _labelled_lines(spark, data_dir).select("file_id", "line_no", "category", "category_group")
+
+
+def month_buckets(spark, data_dir):
+    """Calendar month of every dated expense row."""
+    ledger = _ledger(spark, data_dir).filter(F.col("posted_date").isNotNull())
+    return ledger.select("file_id", "line_no", R.month_of().alias("month"))
+
+
+def select_detail(spark, data_dir):
+    """Detail columns of every expense row, as per-group tables show them."""
+    return LG.select_detail(LG.expense_rows(_staged(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- audits
+
+def row_index(spark, data_dir):
+    """Dense position of every expense row in file order, then line order."""
+    return AU.index_expenses(_ledger(spark, data_dir)).select("file_id", "line_no", "row_index")
+
+
+def rule_matches(spark, data_dir):
+    """Expense rows a keyword rule matched."""
+    return AU.rule_matches(AU.index_expenses(_ledger(spark, data_dir)))
+
+
+def rule_misses(spark, data_dir):
+    """Expense rows no keyword rule matched, with the reason."""
+    return AU.rule_misses(AU.index_expenses(_ledger(spark, data_dir)))
+
+
+def rule_hits(spark, data_dir):
+    """Hits per default rule category in rule order."""
+    return AU.rule_hits(_ledger(spark, data_dir))
+
+
+def rule_coverage(spark, data_dir):
+    """Hits per default rule category with the overall keyword coverage."""
+    return AU.rule_coverage(_ledger(spark, data_dir))
+
+
+def group_detail(spark, data_dir):
+    """Each group's detail rows followed by its total row, in file and line order."""
+    rows = LG.expense_rows(_staged(spark, data_dir))
+    detail = rows.select(
+        "category_group", "file_id", "line_no", strip_ws("description_cell").alias("description"),
+        "category", "signed_amount", AU.source_path().alias("_path"),
+    )
+    return R.group_detail(detail, order_col="_path")
+
+
+# ---------------------------------------------------------------- analyses
+
+def top_merchants_by_group(spark, data_dir):
+    return AN.top_merchants_by_group(_ledger(spark, data_dir))
+
+
+def largest_expenses(spark, data_dir):
+    return AN.largest_expenses(_ledger(spark, data_dir))
+
+
+def month_over_month_change(spark, data_dir):
+    return AN.month_over_month_change(R.monthly_totals(_ledger(spark, data_dir)))
+
+
+def cumulative_spend_by_group(spark, data_dir):
+    return AN.cumulative_spend_by_group(R.monthly_totals(_ledger(spark, data_dir)))
+
+
+def monthly_group_share(spark, data_dir):
+    return AN.monthly_group_share(R.monthly_totals(_ledger(spark, data_dir)))
+
+
+def owner_monthly_spend(spark, data_dir):
+    return AN.owner_monthly_spend(_ledger(spark, data_dir))
+
+
+def source_convention_report(spark, data_dir):
+    staged = _staged(spark, data_dir)
+    landed = LG.landed_lines(staged)
+    signed = LG.signed_lines(landed)
+    ledger = LG.label_lines(signed.filter(F.col("signed_amount") < 0)).select(*LG.LEDGER_COLUMNS)
+    return AN.source_convention_report(signed, sign_conventions_op(landed.lines), R.source_totals(ledger))
+
+
+def date_parse_failures(spark, data_dir):
+    return AN.date_parse_failures(L.distinct_lines(_staged(spark, data_dir)))
+
+
+def money_parse_failures(spark, data_dir):
+    return AN.money_parse_failures(_lines_with_roles(spark, data_dir))
+
+
+def category_override_audit(spark, data_dir):
+    return AN.category_override_audit(_ledger(spark, data_dir))
+
+
+def uncategorized_top_merchants(spark, data_dir):
+    return AN.uncategorized_top_merchants(_ledger(spark, data_dir))
+
+
+def merchant_case_variants(spark, data_dir):
+    return AN.merchant_case_variants(_ledger(spark, data_dir))
+
+
+def duplicate_transaction_candidates(spark, data_dir):
+    return AN.duplicate_transaction_candidates(_ledger(spark, data_dir))
+
+
+def late_landing_files(spark, data_dir):
+    return AN.late_landing_files(_staged(spark, data_dir))
+
+
+def approx_distinct_merchants(spark, data_dir):
+    return AP.approx_distinct_merchants(_ledger(spark, data_dir))
+
+
+def approx_spend_quantiles(spark, data_dir):
+    return AP.approx_spend_quantiles(_ledger(spark, data_dir))
+
+
+def approx_top_merchants(spark, data_dir):
+    return AP.approx_top_merchants(_ledger(spark, data_dir))
+
+
+# ---------------------------------------------------------------- labelled rows
+
+def _typed_labelled(spark, data_dir) -> DataFrame:
+    return EN.scan_enriched(read_table(spark, data_dir, "labelled_rows"))
+
+
+def scan_enriched(spark, data_dir):
+    return _typed_labelled(spark, data_dir)
+
+
+def flat_summary(spark, data_dir):
+    return R.flat_summary(EN.ungrouped_rows(_typed_labelled(spark, data_dir)))
+
+
+def enriched_monthly_totals(spark, data_dir):
+    return EN.enriched_monthly_totals(_typed_labelled(spark, data_dir))
+
+
+def enriched_group_summary(spark, data_dir):
+    return EN.enriched_group_summary(_typed_labelled(spark, data_dir))
+
+
+def categorize(spark, data_dir):
+    return EN.relabel(read_table(spark, data_dir, "labelled_rows"))
+
+
+def group_slug(spark, data_dir):
+    return EN.group_slugs(read_table(spark, data_dir, "labelled_rows"))
+
+
+def slug_collisions(spark, data_dir):
+    return EN.slug_collisions(EN.group_slugs(read_table(spark, data_dir, "labelled_rows")))
+
+
+# ---------------------------------------------------------------- rule sets
+
+def categorize_with_rule_set(spark, data_dir):
+    return RS.label_with_rule_sets(_ledger(spark, data_dir), read_table(spark, data_dir, "keyword_rules"),
+                                   read_table(spark, data_dir, "group_patterns"))
+
+
+def rule_set_coverage(spark, data_dir):
+    rules = read_table(spark, data_dir, "keyword_rules")
+    labelled = RS.label_with_rule_sets(_ledger(spark, data_dir), rules,
+                                       read_table(spark, data_dir, "group_patterns"))
+    return RS.rule_set_coverage(labelled, rules)
+
+
+def shadowed_keywords(spark, data_dir):
+    return RS.shadowed_keywords(read_table(spark, data_dir, "keyword_rules"))
+
+
+# ---------------------------------------------------------------- file listings
+
+def with_provenance(spark, data_dir):
+    return LS.with_provenance(read_table(spark, data_dir, "export_files"))
+
+
+def discover_files(spark, data_dir):
+    return LS.discover_files(read_table(spark, data_dir, "run_requests"), read_table(spark, data_dir, "export_files"))
+
+
+def load_with_rejects(spark, data_dir):
+    listing = read_table(spark, data_dir, "export_files")
+    discovered = LS.discover_files(read_table(spark, data_dir, "run_requests"), listing)
+    return LS.load_rejects(discovered, listing)

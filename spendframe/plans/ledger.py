@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendframe.functions.dates import parse_date
+from spendframe.functions.text import strip_ws
 from spendframe.functions.rules import DEFAULT_GROUPS, DEFAULT_RULES, GroupMap, KeywordRules
 from spendframe.operators.joins import bounded_rows, join_side
 from spendframe.operators.labels import existing_category, with_labels
@@ -79,9 +80,37 @@ def label_lines(lines: DataFrame, rules: KeywordRules = DEFAULT_RULES,
     )
 
 
+def expense_rows(staged: DataFrame, rules: KeywordRules = DEFAULT_RULES,
+                 groups: GroupMap = DEFAULT_GROUPS, source_key=None) -> DataFrame:
+    """Labelled spending rows with every landed cell kept.
+
+    The merchant cell of the 'description' column itself is kept as
+    description_cell, since the label columns reuse the name description for
+    the role-bound text.
+    """
+    signed = signed_lines(landed_lines(staged), source_key)
+    spending = signed.filter(F.col("signed_amount") < 0).withColumn("description_cell", F.col("description"))
+    return label_lines(spending, rules, groups)
+
+
 def expense_ledger(staged: DataFrame, rules: KeywordRules = DEFAULT_RULES,
                    groups: GroupMap = DEFAULT_GROUPS, source_key=None) -> DataFrame:
     """Labelled spending rows, one per kept line with signed_amount < 0."""
-    signed = signed_lines(landed_lines(staged), source_key)
-    spending = signed.filter(F.col("signed_amount") < 0)
-    return label_lines(spending, rules, groups).select(*LEDGER_COLUMNS)
+    return expense_rows(staged, rules, groups, source_key).select(*LEDGER_COLUMNS)
+
+
+DETAIL_COLUMNS = [
+    "file_id", "line_no", "posted_date", "transaction_date", "date", "description", "details",
+    "payee", "memo", "debit", "amount", "signed_amount", "category", "source_file", "source_dir",
+]
+
+
+def select_detail(rows: DataFrame) -> DataFrame:
+    """Detail columns of expense rows (from expense_rows); never a credit column."""
+    return rows.select(
+        "file_id", "line_no", "posted_date",
+        parse_date("transaction_date").alias("transaction_date"), parse_date("date").alias("date"),
+        strip_ws("description_cell").alias("description"),
+        *[strip_ws(c).alias(c) for c in ["details", "payee", "memo", "debit", "amount"]],
+        "signed_amount", "category", "source_file", "source_dir",
+    )
