@@ -49,7 +49,10 @@ def _form_date(text: Column, form) -> Column:
     return F.when(text.rlike(regex), iso.try_cast("date"))
 
 
-def parse_date(c: Column | str) -> Column:
-    """Parse one date cell; anything that is not a real date in a known form is null."""
-    text = strip_ws(col_of(c))
+def parse_date(c: Column | str, trimmed: bool = False) -> Column:
+    """Parse one date cell; anything that is not a real date in a known form is null.
+
+    trimmed=True skips the white-space trim for cells that are already trimmed.
+    """
+    text = col_of(c) if trimmed else strip_ws(col_of(c))
     return F.coalesce(*[_form_date(text, form) for form in DATE_FORMS])

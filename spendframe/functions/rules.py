@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendframe.functions.text import WHITESPACE_CLASS, col_of, strip_ws
+from spendframe.functions.text import WHITESPACE_CLASS, col_of, strip_ws, upper_text
 
 # Default keyword rules: category name, then its keywords, in priority order.
 DEFAULT_KEYWORD_RULES = [
@@ -125,17 +125,19 @@ def prepared_keywords(keywords) -> list[str]:
 
 def match_text(description: Column | str) -> Column:
     """Text the keyword rules look at: trimmed, inner spacing kept, upper-cased."""
-    return F.upper(strip_ws(col_of(description)))
+    return upper_text(strip_ws(col_of(description)))
 
 
-def keyword_match(description: Column | str, rules: KeywordRules = DEFAULT_RULES) -> Column:
+def keyword_match(description: Column | str, rules: KeywordRules = DEFAULT_RULES,
+                  prepared: bool = False) -> Column:
     """struct<matched_category, matched_keyword> for a description, nulls on no hit.
 
     Hit detection uses plain substring tests; only the winning category runs
     a regex, whose alternation lists keywords longest first so the leftmost
-    occurrence resolves to its longest keyword.
+    occurrence resolves to its longest keyword. With prepared=True the input
+    already is match_text(...), typically a column computed once per row.
     """
-    text = match_text(description)
+    text = col_of(description) if prepared else match_text(description)
     out = None
     for category, keywords in rules.categories:
         kws = prepared_keywords(keywords)

@@ -76,3 +76,18 @@ def group_slug(c: Column | str) -> Column:
     return F.when(col_of(c).isNull(), F.lit(None)).otherwise(
         F.when(stripped == F.lit(""), F.lit("uncategorized")).otherwise(stripped)
     )
+
+
+_LOWER = "abcdefghijklmnopqrstuvwxyz"
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def upper_text(c: Column | str) -> Column:
+    """Full Unicode upper case ('straße' gives 'STRASSE').
+
+    Plain-ASCII text, the common case, is upper-cased with a character
+    translation; only text with other characters pays for the full Unicode
+    case mapping.
+    """
+    c = col_of(c)
+    return F.when(c.rlike(r"[^\x{00}-\x{7f}]"), F.upper(c)).otherwise(F.translate(c, _LOWER, _UPPER))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spendframe.functions.dates import parse_date
 from spendframe.functions.money import parse_money
 from spendframe.functions.rules import DEFAULT_GROUPS, GroupMap, group_of
-from spendframe.functions.text import has_text, strip_ws
+from spendframe.functions.text import has_text, strip_ws, upper_text
 from spendframe.operators.lines import DATE_COLUMNS, SOURCE_KEY
 from spendframe.operators.reports import TOTAL_TYPE, money_sum, month_of
 
@@ -160,7 +160,7 @@ def uncategorized_top_merchants(ledger: DataFrame, k: int = 100,
 
 def merchant_case_variants(ledger: DataFrame) -> DataFrame:
     """Merchant texts that split into several report rows only by letter case."""
-    per_text = ledger.groupBy(F.upper(MERCHANT_KEY).alias("upper_key"), MERCHANT_KEY).agg(
+    per_text = ledger.groupBy(upper_text(MERCHANT_KEY).alias("upper_key"), MERCHANT_KEY).agg(
         F.count(F.lit(1)).alias("n"), F.sum("signed_amount").alias("s")
     )
     out = per_text.groupBy("upper_key").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendframe.functions.rules import (
-    DEFAULT_GROUPS, DEFAULT_RULES, GroupMap, KeywordRules, group_of, keyword_match,
+    DEFAULT_GROUPS, DEFAULT_RULES, GroupMap, KeywordRules, group_of, keyword_match, match_text,
     resolve_category,
 )
 from spendframe.functions.text import blank_to_null, clean_description, col_of, strip_ws
@@ -29,12 +29,15 @@ def with_labels(df: DataFrame, description: Column | str, existing: Column | str
     """
     raw = col_of(description)
     existing_col = F.lit(None).cast("string") if existing is None else col_of(existing)
+    # The upper-cased text feeds every keyword test, so it is its own column,
+    # computed once per row rather than once per keyword.
     out = df.withColumns({
-        "_match": keyword_match(raw, rules),
+        "_text": match_text(raw),
         "_existing": existing_col,
         "_description": F.coalesce(strip_ws(raw), F.lit("")),
         "_description_clean": clean_description(raw),
     })
+    out = out.withColumn("_match", keyword_match("_text", rules, prepared=True))
     out = out.withColumns({
         "description": F.col("_description"),
         "description_clean": F.col("_description_clean"),
@@ -44,4 +47,4 @@ def with_labels(df: DataFrame, description: Column | str, existing: Column | str
     })
     out = out.withColumn("category", resolve_category("matched_category", "existing_category"))
     out = out.withColumn("category_group", group_of("category", groups))
-    return out.drop("_match", "_existing", "_description", "_description_clean")
+    return out.drop("_text", "_match", "_existing", "_description", "_description_clean")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendframe.functions.text import blank_to_null, is_blank, has_text, strip_ws
+from spendframe.functions.text import strip_ws
 
 LINE_KEY = ["file_id", "line_no"]
 SOURCE_KEY = ["source_dir", "source_file"]
@@ -39,8 +39,13 @@ def with_data_columns(df: DataFrame) -> DataFrame:
 
 
 def distinct_lines(staged: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no); copies of a re-landed line collapse."""
-    return staged.dropDuplicates(LINE_KEY)
+    """One row per (file_id, line_no); copies of a re-landed line collapse.
+
+    Copies are identical rows, so a hash distinct over the row does it; it
+    avoids the sort-based aggregation that keeping 'first' text cells per
+    key would need.
+    """
+    return staged.distinct()
 
 
 def trim_strings(df: DataFrame, columns=None) -> DataFrame:
@@ -50,12 +55,13 @@ def trim_strings(df: DataFrame, columns=None) -> DataFrame:
 
 
 def blank_line(columns=None):
-    """True when every data cell is null or white space."""
+    """True when every data cell is null or white space.
+
+    The non-null cells are concatenated and trimmed once, which keeps the
+    generated code small however many cells a line has.
+    """
     columns = DATA_COLUMNS if columns is None else columns
-    cond = None
-    for c in columns:
-        cond = is_blank(c) if cond is None else (cond & is_blank(c))
-    return cond
+    return strip_ws(F.concat_ws("", *[F.col(c) for c in columns])) == F.lit("")
 
 
 def drop_blank_rows(df: DataFrame, columns=None) -> DataFrame:
@@ -74,9 +80,8 @@ def title_line(columns=None):
     as 'Table 1' that some exports put above the header.
     """
     columns = DATA_COLUMNS if columns is None else columns
-    filled = sum(has_text(c).cast("int") for c in columns)
-    only_cell = F.coalesce(*[blank_to_null(c) for c in columns])
-    return (filled == 1) & F.lower(only_cell).startswith("table ")
+    filled = F.filter(F.array(*[strip_ws(c) for c in columns]), lambda x: x != F.lit(""))
+    return (F.size(filled) == 1) & F.lower(F.element_at(filled, 1)).startswith("table ")
 
 
 def drop_title_rows(df: DataFrame, first_line_col: str = "first_line_no", columns=None) -> DataFrame:

@@ -16,7 +16,6 @@ from spendframe.operators import lines as L
 from spendframe.operators import reports as R
 from spendframe.operators.labels import existing_category as existing_category_of
 from spendframe.operators.roles import EXISTING_CATEGORY_ALIASES, align_roles, bind_roles as bind_roles_op
-from spendframe.operators.signs import sign_conventions as sign_conventions_op
 from spendframe.operators import analysis as AN
 from spendframe.operators import approx as AP
 from spendframe.operators import audit as AU
@@ -47,14 +46,14 @@ def trim_strings(spark, data_dir):
 
 def drop_blank_rows(spark, data_dir):
     """Keys of distinct lines that hold some non-blank data cell."""
-    return L.drop_blank_rows(L.distinct_lines(_staged(spark, data_dir))).select(*L.LINE_KEY)
+    return L.drop_blank_rows(_staged(spark, data_dir)).select(*L.LINE_KEY).distinct()
 
 
 def drop_title_rows(spark, data_dir):
     """Keys of distinct lines minus each file's leading title line."""
     staged = _staged(spark, data_dir)
-    lines = LG.join_side(L.distinct_lines(staged), L.first_lines(staged), "file_id")
-    return L.drop_title_rows(lines).select(*L.LINE_KEY)
+    lines = LG.join_side(staged, L.first_lines(staged), "file_id")
+    return L.drop_title_rows(lines).select(*L.LINE_KEY).distinct()
 
 
 def bind_roles(spark, data_dir):
@@ -66,16 +65,15 @@ def union_sources(spark, data_dir):
     """Role-aligned raw cells of every distinct line of every layout."""
     staged = _staged(spark, data_dir)
     facts = LG.landed_lines(staged)  # file facts, size-checked and cached
-    lines = LG.join_side(L.distinct_lines(staged), facts.facts, "file_id", small_is_bounded=facts.bounded)
-    return align_roles(lines)
+    lines = LG.join_side(staged, facts.facts, "file_id", small_is_bounded=facts.bounded)
+    return align_roles(lines).distinct()
 
 
 # ---------------------------------------------------------------- signs
 
 def sign_conventions(spark, data_dir):
     """Per source: which role holds data, negative/positive counts and the chosen mode."""
-    landed = LG.landed_lines(_staged(spark, data_dir))
-    return sign_conventions_op(landed.lines)
+    return LG.conventions_of(LG.landed_lines(_staged(spark, data_dir)))
 
 
 def signed_amounts(spark, data_dir):
@@ -131,28 +129,31 @@ def append_totals(spark, data_dir):
 # ---------------------------------------------------------------- column-level steps
 
 def _lines_with_roles(spark, data_dir) -> DataFrame:
-    """Every distinct line with its file's role columns and raw role cells."""
+    """Every line (copies included) with its file's role columns and raw role cells."""
     staged = _staged(spark, data_dir)
     landed = LG.landed_lines(staged)
-    lines = LG.join_side(L.distinct_lines(staged), landed.facts, "file_id", small_is_bounded=landed.bounded)
+    lines = LG.join_side(staged, landed.facts, "file_id", small_is_bounded=landed.bounded)
     return with_role_cells(lines)
 
 
 def parse_money_cells(spark, data_dir):
     """Debit, credit and amount role cells of every line as exact decimals."""
-    lines = _lines_with_roles(spark, data_dir)
+    lines = _lines_with_roles(spark, data_dir).select(
+        "file_id", "line_no", "raw_debit", "raw_credit", "raw_amount").distinct()
     return lines.select("file_id", "line_no", parse_money("raw_debit").alias("debit"),
                         parse_money("raw_credit").alias("credit"), parse_money("raw_amount").alias("amount"))
 
 
 def normalize_dates(spark, data_dir):
     """The three date cells of every line parsed value by value."""
-    lines = L.distinct_lines(_staged(spark, data_dir))
+    lines = _staged(spark, data_dir).select(*L.LINE_KEY, *L.DATE_COLUMNS).distinct()
     return lines.select("file_id", "line_no", *[parse_date(c).alias(c) for c in L.DATE_COLUMNS])
 
 
 def _described(spark, data_dir) -> DataFrame:
-    return _lines_with_roles(spark, data_dir).filter(F.col("description_col").isNotNull())
+    """Distinct lines of files with a merchant column: keys, merchant cell, bank categories."""
+    lines = _lines_with_roles(spark, data_dir).filter(F.col("description_col").isNotNull())
+    return lines.select(*L.LINE_KEY, "raw_description", *EXISTING_CATEGORY_ALIASES).distinct()
 
 
 def clean_descriptions(spark, data_dir):
@@ -163,7 +164,7 @@ def clean_descriptions(spark, data_dir):
 
 def existing_categories(spark, data_dir):
     """The bank's own category of every line, as a fallback label."""
-    lines = L.distinct_lines(_staged(spark, data_dir))
+    lines = _staged(spark, data_dir).select(*L.LINE_KEY, *EXISTING_CATEGORY_ALIASES).distinct()
     return lines.select("file_id", "line_no", existing_category_of(
         [F.col(c) for c in EXISTING_CATEGORY_ALIASES]).alias("existing_category"))
 
@@ -267,16 +268,19 @@ def source_convention_report(spark, data_dir):
     staged = _staged(spark, data_dir)
     landed = LG.landed_lines(staged)
     signed = LG.signed_lines(landed)
-    ledger = LG.label_lines(signed.filter(F.col("signed_amount") < 0)).select(*LG.LEDGER_COLUMNS)
-    return AN.source_convention_report(signed, sign_conventions_op(landed.lines), R.source_totals(ledger))
+    expenses = signed.filter(F.col("signed_amount") < 0)
+    return AN.source_convention_report(signed, LG.conventions_of(landed), R.source_totals(expenses))
 
 
 def date_parse_failures(spark, data_dir):
-    return AN.date_parse_failures(L.distinct_lines(_staged(spark, data_dir)))
+    lines = _staged(spark, data_dir).select(*L.LINE_KEY, *L.SOURCE_KEY, *L.DATE_COLUMNS).distinct()
+    return AN.date_parse_failures(lines)
 
 
 def money_parse_failures(spark, data_dir):
-    return AN.money_parse_failures(_lines_with_roles(spark, data_dir))
+    lines = _lines_with_roles(spark, data_dir).select(
+        *L.LINE_KEY, *L.SOURCE_KEY, "raw_debit", "raw_credit", "raw_amount").distinct()
+    return AN.money_parse_failures(lines)
 
 
 def category_override_audit(spark, data_dir):

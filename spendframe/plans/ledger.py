@@ -4,12 +4,13 @@ Plan shape, for any size of input:
 
 1. file facts: one partial aggregation per file (first line, roles);
    cached, and broadcast when its row count is within bounds.
-2. distinct lines: one shuffle on (file_id, line_no) removes re-landed copies.
-3. blank and title lines go, files without a merchant column are rejected.
-4. sign conventions: one partial aggregation per source over the same
-   shuffled lines (the exchange is reused), broadcast back to the lines;
-   sources never outnumber files, so the file bound covers them.
-5. the spending filter and the labels are projections with no shuffle.
+2. blank and title lines go and files without a merchant column are
+   rejected, row by row, before anything is shuffled.
+3. one hash distinct over the needed cells drops re-landed copies.
+4. sign conventions: one partial aggregation per source over those
+   distinct lines, broadcast back (sources never outnumber files, and the
+   file bound covers them); both sides reuse the same shuffle.
+5. the spending filter and the labels are projections after that shuffle.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from spendframe.functions.rules import DEFAULT_GROUPS, DEFAULT_RULES, GroupMap,
 from spendframe.operators.joins import bounded_rows, join_side
 from spendframe.operators.labels import existing_category, with_labels
 from spendframe.operators.lines import (
-    SOURCE_KEY, distinct_lines, drop_blank_rows, drop_title_rows, with_data_columns,
+    LINE_KEY, SOURCE_KEY, drop_blank_rows, drop_title_rows, with_data_columns,
 )
 from spendframe.operators.roles import EXISTING_CATEGORY_ALIASES, file_facts, with_role_cells
 from spendframe.operators.signs import sign_conventions, signed_amount
@@ -37,11 +38,21 @@ LEDGER_COLUMNS = [
 ]
 
 
+# Cells a kept line carries past the de-duplicating shuffle.
+LINE_CELLS = [
+    "file_id", "line_no", "owner_id", "source_dir", "source_file",
+    "transaction_date", "posted_date", "date", "description", "details", "payee", "memo",
+    "category", "cat", "type", "debit", "amount",
+    "raw_description", "raw_debit", "raw_credit", "raw_amount",
+]
+
+
 @dataclass
 class LandedLines:
-    """Cleaned, role-bound lines of the files that have a merchant column."""
+    """Distinct role-bound lines of the files that have a merchant column,
+    blank and title lines removed, narrowed to LINE_CELLS."""
 
-    lines: DataFrame        # provenance, data cells, <role>_col and raw_<role>
+    lines: DataFrame        # LINE_CELLS, one row per (file_id, line_no)
     facts: DataFrame        # per file: first_line_no and <role>_col
     bounded: bool           # file facts (and so sources) are small enough to broadcast
 
@@ -50,11 +61,15 @@ def landed_lines(staged: DataFrame) -> LandedLines:
     staged = with_data_columns(staged)
     facts = file_facts(staged).cache()
     bounded = bounded_rows(facts)
-    lines = distinct_lines(staged)
-    lines = join_side(lines, facts, "file_id", small_is_bounded=bounded)
+    # Per-row work that shrinks the data (role binding against the broadcast
+    # file facts, blank and title checks) runs in the scan tasks; copies of
+    # re-landed lines are identical, so they are dropped afterwards with one
+    # hash distinct over just the cells the ledger needs.
+    lines = join_side(staged, facts, "file_id", small_is_bounded=bounded)
     lines = drop_title_rows(drop_blank_rows(lines))
     lines = lines.filter(F.col("description_col").isNotNull())
-    return LandedLines(with_role_cells(lines), facts, bounded)
+    lines = with_role_cells(lines).select(*LINE_CELLS).distinct()
+    return LandedLines(lines, facts, bounded)
 
 
 def description_rejects(facts: DataFrame) -> DataFrame:
@@ -64,10 +79,21 @@ def description_rejects(facts: DataFrame) -> DataFrame:
     )
 
 
+def conventions_of(landed: LandedLines, source_key=None) -> DataFrame:
+    """Sign convention per source over the distinct lines (one partial
+    aggregation per source, so a hot source is combined inside each task)."""
+    key = SOURCE_KEY if source_key is None else source_key
+    return sign_conventions(landed.lines, key)
+
+
 def signed_lines(landed: LandedLines, source_key=None) -> DataFrame:
-    """Every kept line with its source's mode and its signed amount."""
+    """Every kept line with its source's mode and its signed amount.
+
+    The conventions and the lines read the same de-duplicated exchange;
+    the per-source table is broadcast back.
+    """
     key = SOURCE_KEY if source_key is None else source_key
-    conventions = sign_conventions(landed.lines, key).select(*key, "mode")
+    conventions = conventions_of(landed, key).select(*key, "mode")
     lines = join_side(landed.lines, conventions, key, small_is_bounded=landed.bounded)
     return lines.withColumn("signed_amount", signed_amount("mode"))
 
