@@ -6,6 +6,8 @@ Every function takes (spark, data_dir), reads the tables it needs from
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,10 @@ from spendframe.operators import enriched as EN
 from spendframe.operators import rulesets as RS
 from spendframe.operators.labels import with_labels
 from spendframe.operators.roles import with_role_cells
+from spendframe.operators import model as LM
+from spendframe.plans import jobs as J
 from spendframe.plans import ledger as LG
+from spendframe.sinks import reports as K
 from spendframe.sources import listing as LS
 from spendframe.sources.tables import read_table
 
@@ -381,3 +386,51 @@ def load_with_rejects(spark, data_dir):
     listing = read_table(spark, data_dir, "export_files")
     discovered = LS.discover_files(read_table(spark, data_dir, "run_requests"), listing)
     return LS.load_rejects(discovered, listing)
+
+
+# ---------------------------------------------------------------- sinks and whole jobs
+
+def write_report(spark, data_dir):
+    """Write the spend summary as one headed CSV and read it back as text."""
+    out = os.path.join(K.scratch_dir(spark, "write_report"), "summary_expenses")
+    summary = R.spend_summary(_ledger(spark, data_dir))
+    K.write_report(summary, out)
+    K.write_report(summary, out)  # a rerun replaces the earlier file
+    back = K.read_report(spark, out, ["category_group", "category", "description", "count", "total_amount"])
+    return back.withColumn("count", F.col("count").cast("bigint"))
+
+
+def write_by_group(spark, data_dir):
+    """Write per-group detail and category summary tables; return per-group row counts."""
+    out = K.scratch_dir(spark, "write_by_group")
+    rows = LG.expense_rows(_staged(spark, data_dir))
+    ledger = rows.withColumn("detail_description", strip_ws("description_cell"))
+    detail = R.group_detail(ledger.select(
+        "category_group", "file_id", "line_no", F.col("detail_description").alias("description"),
+        "category", "signed_amount", AU.source_path().alias("_path"),
+    ), order_col="_path")
+    summary = R.group_category_summary(ledger)
+    K.write_by_group(detail, summary, out)
+    written_detail = K.read_report(spark, os.path.join(out, "detail"), [
+        "category_group", "file_id", "line_no", "description", "category", "signed_amount"])
+    written_summary = K.read_report(spark, os.path.join(out, "category_summary"), [
+        "category_group", "category", "count", "total_amount"])
+    return K.group_table_counts(written_detail, written_summary)
+
+
+def landed_report_job(spark, data_dir):
+    """Whole job over landed rows; returns the summary it wrote."""
+    return J.landed_report_job(_staged(spark, data_dir), K.scratch_dir(spark, "landed_report_job"))
+
+
+def enriched_report_job(spark, data_dir):
+    """Reports rebuilt from labelled rows; returns the summary it wrote."""
+    return J.enriched_report_job(read_table(spark, data_dir, "labelled_rows"),
+                                 K.scratch_dir(spark, "enriched_report_job"))
+
+
+def learned_category_model(spark, data_dir):
+    """Fine label predicted for every distinct merchant text of the labelled rows."""
+    labelled = read_table(spark, data_dir, "labelled_rows")
+    model = LM.train(labelled)
+    return LM.predict(model, labelled.select("description_clean"))
