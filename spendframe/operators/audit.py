@@ -96,7 +96,13 @@ def rule_hits(ledger: DataFrame, rules: KeywordRules = DEFAULT_RULES) -> DataFra
 
 def rule_coverage(ledger: DataFrame, rules: KeywordRules = DEFAULT_RULES) -> DataFrame:
     """rule_hits plus the expense row count and the share any rule matched, in percent."""
-    per_label = ledger.groupBy(F.col("matched_category").alias("category")).agg(F.count(F.lit(1)).alias("n"))
+    per_label = ledger.groupBy("matched_category").agg(F.count(F.lit(1)).alias("n"))
+    return rule_coverage_from_counts(per_label, rules)
+
+
+def rule_coverage_from_counts(per_label: DataFrame, rules: KeywordRules = DEFAULT_RULES) -> DataFrame:
+    """rule_coverage from row counts per matched_category (null for no match)."""
+    per_label = per_label.select(F.col("matched_category").alias("category"), "n")
     # One row per rule category plus the no-match row (null category, kept by
     # the full join): a tiny table, so totals come from a window over all of it.
     joined = rule_table(ledger.sparkSession, rules).join(F.broadcast(per_label), "category", "full")

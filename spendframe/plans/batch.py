@@ -26,7 +26,9 @@ from spendframe.operators import rulesets as RS
 from spendframe.operators.labels import with_labels
 from spendframe.operators.roles import with_role_cells
 from spendframe.operators import model as LM
+from spendframe.plans import incremental as INC
 from spendframe.plans import jobs as J
+from spendframe.streaming import jobs as ST
 from spendframe.plans import ledger as LG
 from spendframe.sinks import reports as K
 from spendframe.sources import listing as LS
@@ -434,3 +436,44 @@ def learned_category_model(spark, data_dir):
     labelled = read_table(spark, data_dir, "labelled_rows")
     model = LM.train(labelled)
     return LM.predict(model, labelled.select("description_clean"))
+
+
+# ---------------------------------------------------------------- incremental and streaming
+
+def ledger_upsert_by_file(spark, data_dir):
+    """Raw ledger merged landing batch by landing batch, keyed by file and line."""
+    return INC.ledger_upsert_by_file(_staged(spark, data_dir), K.scratch_dir(spark, "ledger_upsert_by_file"))
+
+
+def resume_after_stop(spark, data_dir):
+    """Ledger built day by day, stopped halfway and resumed from its recorded progress."""
+    staged = _staged(spark, data_dir)
+    root = K.scratch_dir(spark, "resume_after_stop")
+    days = len(INC.batch_keys(staged, INC.landing_day()))
+    INC.resume_after_stop(staged, root, stop_after=days // 2)
+    return INC.resumed_ledger_columns(INC.resume_after_stop(staged, root))
+
+
+def monthly_totals_upsert(spark, data_dir):
+    """Monthly group totals kept current day by day, touched months only."""
+    return INC.monthly_totals_upsert(_staged(spark, data_dir), K.scratch_dir(spark, "monthly_totals_upsert"))
+
+
+def stream_expense_ledger(spark, data_dir):
+    return ST.stream_expense_ledger(_staged(spark, data_dir), K.scratch_dir(spark, "stream_expense_ledger"))
+
+
+def stream_spend_summary(spark, data_dir):
+    return ST.stream_spend_summary(_staged(spark, data_dir), K.scratch_dir(spark, "stream_spend_summary"))
+
+
+def stream_monthly_totals(spark, data_dir):
+    return ST.stream_monthly_totals(_staged(spark, data_dir), K.scratch_dir(spark, "stream_monthly_totals"))
+
+
+def stream_source_totals(spark, data_dir):
+    return ST.stream_source_totals(_staged(spark, data_dir), K.scratch_dir(spark, "stream_source_totals"))
+
+
+def stream_rule_coverage(spark, data_dir):
+    return ST.stream_rule_coverage(_staged(spark, data_dir), K.scratch_dir(spark, "stream_rule_coverage"))

@@ -47,6 +47,14 @@ LINE_CELLS = [
 ]
 
 
+LEDGER_SCHEMA = (
+    "file_id bigint, line_no bigint, owner_id bigint, source_dir string, source_file string, "
+    "posted_date date, signed_amount decimal(18,4), description string, description_clean string, "
+    "existing_category string, matched_category string, matched_keyword string, category string, "
+    "category_group string"
+)
+
+
 @dataclass
 class LandedLines:
     """Distinct role-bound lines of the files that have a merchant column,
@@ -57,10 +65,16 @@ class LandedLines:
     bounded: bool           # file facts (and so sources) are small enough to broadcast
 
 
-def landed_lines(staged: DataFrame) -> LandedLines:
+def landed_lines(staged: DataFrame, check_size: bool = True) -> LandedLines:
+    """Landed lines of `staged`. check_size=False skips the (cached, counted)
+    size check of the file facts and leaves the join strategy to adaptive
+    execution, for small incremental batches."""
     staged = with_data_columns(staged)
-    facts = file_facts(staged).cache()
-    bounded = bounded_rows(facts)
+    if check_size:
+        facts = file_facts(staged).cache()
+        bounded = bounded_rows(facts)
+    else:
+        facts, bounded = file_facts(staged), False
     # Per-row work that shrinks the data (role binding against the broadcast
     # file facts, blank and title checks) runs in the scan tasks; copies of
     # re-landed lines are identical, so they are dropped afterwards with one
