@@ -28,6 +28,8 @@ from spendframe.operators.roles import with_role_cells
 from spendframe.operators import model as LM
 from spendframe.plans import incremental as INC
 from spendframe.plans import jobs as J
+from spendframe.plans import runs as RN
+from spendframe.sources import csv_files as CF
 from spendframe.streaming import jobs as ST
 from spendframe.plans import ledger as LG
 from spendframe.sinks import reports as K
@@ -477,3 +479,46 @@ def stream_source_totals(spark, data_dir):
 
 def stream_rule_coverage(spark, data_dir):
     return ST.stream_rule_coverage(_staged(spark, data_dir), K.scratch_dir(spark, "stream_rule_coverage"))
+
+
+# ---------------------------------------------------------------- export files
+
+def _listing(spark, data_dir) -> DataFrame:
+    return read_table(spark, data_dir, "export_files")
+
+
+def profile_files(spark, data_dir):
+    """Detected encoding, delimiter, quote and header of every loadable CSV file."""
+    return CF.profile_files(_listing(spark, data_dir))
+
+
+def scan_csv(spark, data_dir):
+    """Rows of every loadable CSV file in its own dialect, shaped like landed rows."""
+    return CF.scan_csv(_listing(spark, data_dir))
+
+
+def scan_headerless(spark, data_dir):
+    """Rows of files without a header, columns col_1..col_n."""
+    return CF.scan_headerless(_listing(spark, data_dir))
+
+
+def scan_ragged(spark, data_dir):
+    """Rows shorter or longer than their header, padded or cut."""
+    return CF.scan_ragged(_listing(spark, data_dir))
+
+
+def normalize_headers(spark, data_dir):
+    """Header cells of every file with their normalised names."""
+    return CF.normalize_headers(_listing(spark, data_dir))
+
+
+def expense_report_job(spark, data_dir):
+    """Raw exported files in, every report and audit table out; returns the summary."""
+    return RN.expense_report_job(_listing(spark, data_dir), read_table(spark, data_dir, "run_requests"),
+                                 K.scratch_dir(spark, "expense_report_job"))
+
+
+def run_request_job(spark, data_dir):
+    """Every run request executed; returns each run's summary rows."""
+    return RN.run_request_job(_listing(spark, data_dir), read_table(spark, data_dir, "run_requests"),
+                              K.scratch_dir(spark, "run_request_job"))

@@ -63,12 +63,14 @@ class LandedLines:
     lines: DataFrame        # LINE_CELLS, one row per (file_id, line_no)
     facts: DataFrame        # per file: first_line_no and <role>_col
     bounded: bool           # file facts (and so sources) are small enough to broadcast
+    group_cols: tuple = ()  # extra key columns in front of every source and line key
 
 
-def landed_lines(staged: DataFrame, check_size: bool = True) -> LandedLines:
+def landed_lines(staged: DataFrame, check_size: bool = True, group_cols=()) -> LandedLines:
     """Landed lines of `staged`. check_size=False skips the (cached, counted)
     size check of the file facts and leaves the join strategy to adaptive
-    execution, for small incremental batches."""
+    execution, for small incremental batches. group_cols are carried along
+    (for example a run id when one table holds several runs' inputs)."""
     staged = with_data_columns(staged)
     if check_size:
         facts = file_facts(staged).cache()
@@ -82,8 +84,8 @@ def landed_lines(staged: DataFrame, check_size: bool = True) -> LandedLines:
     lines = join_side(staged, facts, "file_id", small_is_bounded=bounded)
     lines = drop_title_rows(drop_blank_rows(lines))
     lines = lines.filter(F.col("description_col").isNotNull())
-    lines = with_role_cells(lines).select(*LINE_CELLS).distinct()
-    return LandedLines(lines, facts, bounded)
+    lines = with_role_cells(lines).select(*group_cols, *LINE_CELLS).distinct()
+    return LandedLines(lines, facts, bounded, tuple(group_cols))
 
 
 def description_rejects(facts: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def description_rejects(facts: DataFrame) -> DataFrame:
 def conventions_of(landed: LandedLines, source_key=None) -> DataFrame:
     """Sign convention per source over the distinct lines (one partial
     aggregation per source, so a hot source is combined inside each task)."""
-    key = SOURCE_KEY if source_key is None else source_key
+    key = [*landed.group_cols, *(SOURCE_KEY if source_key is None else source_key)]
     return sign_conventions(landed.lines, key)
 
 
@@ -106,8 +108,8 @@ def signed_lines(landed: LandedLines, source_key=None) -> DataFrame:
     The conventions and the lines read the same de-duplicated exchange;
     the per-source table is broadcast back.
     """
-    key = SOURCE_KEY if source_key is None else source_key
-    conventions = conventions_of(landed, key).select(*key, "mode")
+    key = [*landed.group_cols, *(SOURCE_KEY if source_key is None else source_key)]
+    conventions = conventions_of(landed, source_key).select(*key, "mode")
     lines = join_side(landed.lines, conventions, key, small_is_bounded=landed.bounded)
     return lines.withColumn("signed_amount", signed_amount("mode"))
 
@@ -121,14 +123,14 @@ def label_lines(lines: DataFrame, rules: KeywordRules = DEFAULT_RULES,
 
 
 def expense_rows(staged: DataFrame, rules: KeywordRules = DEFAULT_RULES,
-                 groups: GroupMap = DEFAULT_GROUPS, source_key=None) -> DataFrame:
+                 groups: GroupMap = DEFAULT_GROUPS, source_key=None, group_cols=()) -> DataFrame:
     """Labelled spending rows with every landed cell kept.
 
     The merchant cell of the 'description' column itself is kept as
     description_cell, since the label columns reuse the name description for
     the role-bound text.
     """
-    signed = signed_lines(landed_lines(staged), source_key)
+    signed = signed_lines(landed_lines(staged, group_cols=group_cols), source_key)
     spending = signed.filter(F.col("signed_amount") < 0).withColumn("description_cell", F.col("description"))
     return label_lines(spending, rules, groups)
 
