@@ -105,7 +105,7 @@ def rule_coverage_from_counts(per_label: DataFrame, rules: KeywordRules = DEFAUL
     per_label = per_label.select(F.col("matched_category").alias("category"), "n")
     # One row per rule category plus the no-match row (null category, kept by
     # the full join): a tiny table, so totals come from a window over all of it.
-    joined = rule_table(ledger.sparkSession, rules).join(F.broadcast(per_label), "category", "full")
+    joined = rule_table(per_label.sparkSession, rules).join(F.broadcast(per_label), "category", "full")
     whole = Window.partitionBy()
     joined = joined.select(
         "priority", "category", "n",

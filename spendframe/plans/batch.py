@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendframe.functions.dates import parse_date
-from spendframe.functions.money import parse_money
-from spendframe.functions.text import clean_description, strip_ws
+from spendframe.functions.money import parse_money as money_of
+from spendframe.functions.text import clean_description as clean_text, strip_ws
 from spendframe.operators import lines as L
 from spendframe.operators import reports as R
 from spendframe.operators.labels import existing_category as existing_category_of
@@ -145,12 +145,12 @@ def _lines_with_roles(spark, data_dir) -> DataFrame:
     return with_role_cells(lines)
 
 
-def parse_money_cells(spark, data_dir):
+def parse_money(spark, data_dir):
     """Debit, credit and amount role cells of every line as exact decimals."""
     lines = _lines_with_roles(spark, data_dir).select(
         "file_id", "line_no", "raw_debit", "raw_credit", "raw_amount").distinct()
-    return lines.select("file_id", "line_no", parse_money("raw_debit").alias("debit"),
-                        parse_money("raw_credit").alias("credit"), parse_money("raw_amount").alias("amount"))
+    return lines.select("file_id", "line_no", money_of("raw_debit").alias("debit"),
+                        money_of("raw_credit").alias("credit"), money_of("raw_amount").alias("amount"))
 
 
 def normalize_dates(spark, data_dir):
@@ -165,13 +165,13 @@ def _described(spark, data_dir) -> DataFrame:
     return lines.select(*L.LINE_KEY, "raw_description", *EXISTING_CATEGORY_ALIASES).distinct()
 
 
-def clean_descriptions(spark, data_dir):
+def clean_description(spark, data_dir):
     """Report key of every merchant cell: trimmed, white space collapsed, case kept."""
     return _described(spark, data_dir).select(
-        "file_id", "line_no", clean_description("raw_description").alias("description_clean"))
+        "file_id", "line_no", clean_text("raw_description").alias("description_clean"))
 
 
-def existing_categories(spark, data_dir):
+def existing_category(spark, data_dir):
     """The bank's own category of every line, as a fallback label."""
     lines = _staged(spark, data_dir).select(*L.LINE_KEY, *EXISTING_CATEGORY_ALIASES).distinct()
     return lines.select("file_id", "line_no", existing_category_of(
@@ -189,17 +189,17 @@ def match_keywords(spark, data_dir):
     return _labelled_lines(spark, data_dir).select("file_id", "line_no", "matched_category", "matched_keyword")
 
 
-def resolve_categories(spark, data_dir):
+def resolve_category(spark, data_dir):
     """Fine label of every line: rule match, else bank category, else Uncategorized."""
     return _labelled_lines(spark, data_dir).select("file_id", "line_no", "category")
 
 
-def group_categories(spark, data_dir):
+def group_category(spark, data_dir):
     """Fine label and its coarse group for every line."""
     return _labelled_lines(spark, data_dir).select("file_id", "line_no", "category", "category_group")
 
 
-def month_buckets(spark, data_dir):
+def month_bucket(spark, data_dir):
     """Calendar month of every dated expense row."""
     ledger = _ledger(spark, data_dir).filter(F.col("posted_date").isNotNull())
     return ledger.select("file_id", "line_no", R.month_of().alias("month"))

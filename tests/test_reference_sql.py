@@ -1,0 +1,31 @@
+"""Every job that has a plain SQL statement agrees with it, run on DuckDB over the same tables."""
+
+import os
+
+import duckdb
+import pytest
+
+from spendframe.plans import batch, reference_sql
+
+from helpers import assert_same_rows
+
+TABLES = ["staged_rows", "export_files", "labelled_rows", "keyword_rules", "group_patterns", "run_requests"]
+
+
+def duck(data_dir):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
+    return con
+
+
+@pytest.mark.parametrize("name", reference_sql.available())
+def test_job_matches_sql(spark, sf_mid, name):
+    expected = duck(sf_mid).sql(reference_sql.statement(name)).to_arrow_table().to_pandas()
+    assert_same_rows(getattr(batch, name)(spark, sf_mid), expected)
+
+
+@pytest.mark.parametrize("name", ["expense_ledger", "rule_misses", "spend_summary"])
+def test_job_matches_sql_on_small_tables(spark, sf_small, name):
+    expected = duck(sf_small).sql(reference_sql.statement(name)).to_arrow_table().to_pandas()
+    assert_same_rows(getattr(batch, name)(spark, sf_small), expected)
