@@ -17,6 +17,10 @@ def existing_category(cells: list[Column]) -> Column:
     return blank_to_null(F.coalesce(*cells))
 
 
+_LABEL_COLUMNS = {"description", "description_clean", "existing_category", "matched_category",
+                  "matched_keyword", "category", "category_group"}
+
+
 def with_labels(df: DataFrame, description: Column | str, existing: Column | str | None,
                 rules: KeywordRules = DEFAULT_RULES, groups: GroupMap = DEFAULT_GROUPS) -> DataFrame:
     """Add description, description_clean, matched_category, matched_keyword,
@@ -29,22 +33,24 @@ def with_labels(df: DataFrame, description: Column | str, existing: Column | str
     """
     raw = col_of(description)
     existing_col = F.lit(None).cast("string") if existing is None else col_of(existing)
-    # The upper-cased text feeds every keyword test, so it is its own column,
-    # computed once per row rather than once per keyword.
-    out = df.withColumns({
-        "_text": match_text(raw),
-        "_existing": existing_col,
-        "_description": F.coalesce(strip_ws(raw), F.lit("")),
-        "_description_clean": clean_description(raw),
-    })
-    out = out.withColumn("_match", keyword_match("_text", rules, prepared=True))
-    out = out.withColumns({
-        "description": F.col("_description"),
-        "description_clean": F.col("_description_clean"),
-        "existing_category": F.col("_existing"),
-        "matched_category": F.col("_match.matched_category"),
-        "matched_keyword": F.col("_match.matched_keyword"),
-    })
-    out = out.withColumn("category", resolve_category("matched_category", "existing_category"))
-    out = out.withColumn("category_group", group_of("category", groups))
-    return out.drop("_text", "_match", "_existing", "_description", "_description_clean")
+    # Three projections: the shared texts, then the rule match on the
+    # upper-cased text (computed once per row, not once per keyword), then
+    # the labels that depend on the match.
+    keep = [c for c in df.columns if c not in _LABEL_COLUMNS]
+    out = df.select(
+        *keep,
+        match_text(raw).alias("_text"),
+        existing_col.alias("existing_category"),
+        F.coalesce(strip_ws(raw), F.lit("")).alias("description"),
+        clean_description(raw).alias("description_clean"),
+    )
+    out = out.select("*", keyword_match("_text", rules, prepared=True).alias("_match"))
+    category = resolve_category(F.col("_match.matched_category"), F.col("existing_category"))
+    out = out.select(
+        *[c for c in out.columns if c not in ("_text", "_match")],
+        F.col("_match.matched_category").alias("matched_category"),
+        F.col("_match.matched_keyword").alias("matched_keyword"),
+        category.alias("category"),
+        group_of(category, groups).alias("category_group"),
+    )
+    return out
