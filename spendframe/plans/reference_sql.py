@@ -2,8 +2,9 @@
 
 Each statement reads the landed tables registered as views under their
 table names (staged_rows, labelled_rows, ...). Statements over the expense
-ledger are written against a `ledger` relation and get the ledger's own SQL
-prepended as a common table expression.
+ledger (or the typed labelled rows) are written against a `ledger` (or
+`enriched`) relation and get that relation's own SQL prepended as a common
+table expression.
 """
 
 from __future__ import annotations
@@ -17,12 +18,19 @@ def _read(name: str) -> str:
     return (_SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
 
 
+# A statement marked "-- over: <relation>" reads that relation, defined by the
+# statement of the same job name: ledger (the expense ledger) or enriched
+# (typed labelled rows).
+_RELATIONS = {"ledger": "expense_ledger", "enriched": "scan_enriched"}
+
+
 def statement(name: str) -> str:
-    """The SQL statement for `name`, with the ledger prepended when it uses one."""
+    """The SQL statement for `name`, with the relation it reads prepended."""
     body = _read(name)
-    if name == "expense_ledger" or "-- over: ledger" not in body:
-        return body
-    return f"WITH ledger AS (\n{_read('expense_ledger')}\n)\nSELECT * FROM (\n{body}\n) AS result"
+    for relation, source in _RELATIONS.items():
+        if f"-- over: {relation}" in body:
+            return f"WITH {relation} AS (\n{_read(source)}\n)\nSELECT * FROM (\n{body}\n) AS result"
+    return body
 
 
 def available() -> list[str]:
