@@ -47,7 +47,8 @@ def enriched_summary(typed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("count"), money_sum().alias("total_amount")
     ).select("category_group", F.col("category_original").alias("category"),
              F.col("description_clean").alias("description"), "count", "total_amount")
-    total = typed.agg(F.count(F.lit(1)).alias("count"), money_sum().alias("total_amount")).select(
+    total = detail.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("count"),
+                       money_sum("total_amount").alias("total_amount")).select(
         F.lit(ALL).alias("category_group"), F.lit(ALL).alias("category"), F.lit(TOTAL).alias("description"),
         "count", "total_amount",
     )
@@ -63,8 +64,8 @@ def enriched_group_summary(typed: DataFrame) -> DataFrame:
     detail = grouped.groupBy("category_group", "category_original").agg(
         F.count(F.lit(1)).alias("count"), money_sum().alias("total_amount")
     ).select("category_group", F.col("category_original").alias("category"), "count", "total_amount")
-    sub = grouped.groupBy("category_group").agg(
-        F.count(F.lit(1)).alias("count"), money_sum().alias("total_amount")
+    sub = detail.groupBy("category_group").agg(
+        F.sum("count").cast("bigint").alias("count"), money_sum("total_amount").alias("total_amount")
     ).select("category_group", F.lit(GROUP_SUBTOTAL).alias("category"), "count", "total_amount")
     return detail.withColumn("_t", F.lit(False)).unionByName(sub.withColumn("_t", F.lit(True))).orderBy(
         "category_group", "_t", F.desc("total_amount"), F.asc_nulls_last("category")

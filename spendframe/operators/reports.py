@@ -2,8 +2,9 @@
 
 Every roll-up is a grouped aggregation (partial on the map side, so a hot
 merchant or source costs one combined row per task, not one row per
-transaction). Grand totals come from a global aggregate, which always
-returns one row, so an empty ledger still gets its total of 0.
+transaction). Totals and subtotals add up the grouped rows rather than
+reading the ledger again; a global aggregate always returns one row, so an
+empty ledger still gets its total of 0.
 """
 
 from __future__ import annotations
@@ -26,6 +27,14 @@ def money_sum(c: str = "signed_amount"):
     return F.coalesce(F.sum(c), F.lit(0)).cast(TOTAL_TYPE)
 
 
+def _total_of(grouped: DataFrame) -> DataFrame:
+    """One-row total of a grouped report (0 and 0 when it has no rows)."""
+    return grouped.agg(
+        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("count"),
+        money_sum("total_amount").alias("total_amount"),
+    )
+
+
 def _with_total(detail: DataFrame, total: DataFrame) -> DataFrame:
     return detail.withColumn("_is_total", F.lit(False)).unionByName(
         total.withColumn("_is_total", F.lit(True))
@@ -46,7 +55,8 @@ def spend_summary(ledger: DataFrame, group_col: str = "category_group",
         F.col(group_col).alias("category_group"), F.col(category_col).alias("category"),
         F.col(description_col).alias("description"), "count", "total_amount",
     )
-    total = ledger.agg(F.count(F.lit(1)).alias("count"), money_sum(amount_col).alias("total_amount")).select(
+    # the grand total adds up the grouped rows, so the ledger is read once
+    total = _total_of(detail).select(
         F.lit(ALL).alias("category_group"), F.lit(ALL).alias("category"),
         F.lit(TOTAL).alias("description"), "count", "total_amount",
     )
@@ -64,7 +74,7 @@ def flat_summary(rows: DataFrame, category_col: str = "category",
         F.count(F.lit(1)).alias("count"), money_sum(amount_col).alias("total_amount")
     ).select(F.col(category_col).alias("category"), F.col(description_col).alias("description"),
              "count", "total_amount")
-    total = rows.agg(F.count(F.lit(1)).alias("count"), money_sum(amount_col).alias("total_amount")).select(
+    total = _total_of(detail).select(
         F.lit(ALL).alias("category"), F.lit(TOTAL).alias("description"), "count", "total_amount"
     )
     return _with_total(detail, total).orderBy(
@@ -106,10 +116,9 @@ def group_category_summary(ledger: DataFrame, group_col: str = "category_group",
         F.count(F.lit(1)).alias("count"), money_sum(amount_col).alias("total_amount")
     ).select(F.col(group_col).alias("category_group"), F.col(category_col).alias("category"),
              "count", "total_amount")
-    sub = ledger.groupBy(group_col).agg(
-        F.count(F.lit(1)).alias("count"), money_sum(amount_col).alias("total_amount")
-    ).select(F.col(group_col).alias("category_group"), F.lit(GROUP_SUBTOTAL).alias("category"),
-             "count", "total_amount")
+    sub = detail.groupBy("category_group").agg(
+        F.sum("count").cast("bigint").alias("count"), money_sum("total_amount").alias("total_amount")
+    ).select("category_group", F.lit(GROUP_SUBTOTAL).alias("category"), "count", "total_amount")
     return _with_total(detail, sub).orderBy(
         F.asc_nulls_last("category_group"), "_is_total", F.desc("total_amount"),
         F.asc_nulls_last("category"),
@@ -145,6 +154,7 @@ def monthly_pivot(monthly: DataFrame) -> DataFrame:
     group row is expanded over it and joined back to its totals, so the work
     is distributed by group with no all-pairs join.
     """
+    monthly = monthly.cache()  # an aggregate: small, and read three times below
     months = month_axis(monthly)
     groups = monthly.select("category_group").distinct()
     grid = groups.select(
