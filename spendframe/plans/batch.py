@@ -400,7 +400,9 @@ def write_report(spark, data_dir):
     summary = R.spend_summary(_ledger(spark, data_dir))
     K.write_report(summary, out)
     K.write_report(summary, out)  # a rerun replaces the earlier file
-    back = K.read_report(spark, out, ["category_group", "category", "description", "count", "total_amount"])
+    # summary rows never hold nulls, so every empty field reads back as ''
+    back = K.read_report(spark, out, ["category_group", "category", "description", "count", "total_amount"],
+                         empty_is_null=False)
     return back.withColumn("count", F.col("count").cast("bigint"))
 
 

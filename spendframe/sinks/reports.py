@@ -39,10 +39,17 @@ def write_report(report: DataFrame, path: str) -> None:
     report.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_report(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a written report back as text columns."""
+def read_report(spark: SparkSession, path: str, columns: list[str], empty_is_null: bool = True) -> DataFrame:
+    """Read a written report back as text columns.
+
+    Spark's CSV reader cannot tell a quoted empty text from an empty field;
+    for reports without nulls, empty_is_null=False reads both as ''.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    options = dict(CSV_OPTIONS)
+    if not empty_is_null:
+        options["nullValue"] = "\u0000"
+    return spark.read.options(**options).schema(schema).csv(path)
 
 
 def write_by_group(detail: DataFrame, summary: DataFrame, path: str) -> None:

@@ -19,7 +19,13 @@ def duck(data_dir):
     return con
 
 
-@pytest.mark.parametrize("name", reference_sql.available())
+# Jobs that replay the tables batch by batch are checked on small built
+# landings in test_incremental.py; at this scale they take minutes each.
+BATCH_BY_BATCH = {"resume_after_stop", "monthly_totals_upsert", "ledger_upsert_by_file", "stream_expense_ledger",
+                  "stream_spend_summary", "stream_monthly_totals", "stream_source_totals", "stream_rule_coverage"}
+
+
+@pytest.mark.parametrize("name", [n for n in reference_sql.available() if n not in BATCH_BY_BATCH])
 def test_job_matches_sql(spark, sf_mid, name):
     expected = duck(sf_mid).sql(reference_sql.statement(name)).to_arrow_table().to_pandas()
     assert_same_rows(getattr(batch, name)(spark, sf_mid), expected)
