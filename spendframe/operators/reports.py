@@ -2,9 +2,9 @@
 
 Every roll-up is a grouped aggregation (partial on the map side, so a hot
 merchant or source costs one combined row per task, not one row per
-transaction). Totals and subtotals add up the grouped rows rather than
-reading the ledger again; a global aggregate always returns one row, so an
-empty ledger still gets its total of 0.
+transaction). Totals and subtotals come from grouping sets in the same
+aggregation as the detail rows, so each report reads the ledger once; an
+empty ledger still gets its grand total of 0.
 """
 
 from __future__ import annotations
@@ -27,20 +27,33 @@ def money_sum(c: str = "signed_amount"):
     return F.coalesce(F.sum(c), F.lit(0)).cast(TOTAL_TYPE)
 
 
-def _total_of(grouped: DataFrame) -> DataFrame:
-    """One-row total of a grouped report (0 and 0 when it has no rows)."""
-    return grouped.agg(
-        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("count"),
-        money_sum("total_amount").alias("total_amount"),
-    )
-
-
 def _with_total(detail: DataFrame, total: DataFrame) -> DataFrame:
     return detail.withColumn("_is_total", F.lit(False)).unionByName(
         total.withColumn("_is_total", F.lit(True))
     )
 
 
+def _summary_with_total(rows: DataFrame, keys: list[str], amount_col: str) -> DataFrame:
+    """Count and sum per key plus one grand-total row, in a single pass.
+
+    Grouping sets (the keys, and nothing) aggregate the detail and the total
+    together; a zero row is added to the total so an empty input still gets
+    its total of 0, and a final aggregation over the (small) summary folds it in.
+    """
+    grouped = rows.groupingSets([[F.col(k) for k in keys], []], *keys).agg(
+        F.count(F.lit(1)).alias("count"), F.sum(amount_col).alias("total_amount"),
+        (F.grouping_id() != 0).alias("_is_total"),
+    )
+    zero = grouped.sparkSession.createDataFrame(
+        [(True,)], "_is_total boolean").select(
+        *[F.lit(None).cast(rows.schema[k].dataType).alias(k) for k in keys],
+        F.lit(0).cast("bigint").alias("count"), F.lit(0).cast(TOTAL_TYPE).alias("total_amount"), "_is_total")
+    both = grouped.select(*keys, "count", F.col("total_amount").cast(TOTAL_TYPE), "_is_total").unionByName(zero)
+    # keys of the total row are null; detail rows keep null keys apart via _is_total
+    return both.groupBy(*keys, "_is_total").agg(
+        F.sum("count").cast("bigint").alias("count"), money_sum("total_amount").alias("total_amount"))
+
+
 def spend_summary(ledger: DataFrame, group_col: str = "category_group",
                   category_col: str = "category", description_col: str = "description_clean",
                   amount_col: str = "signed_amount") -> DataFrame:
@@ -49,18 +62,15 @@ def spend_summary(ledger: DataFrame, group_col: str = "category_group",
     Order: group, category, total descending (the smallest spend first, as
     totals are negative), description; null keys sort last.
     """
-    detail = ledger.groupBy(group_col, category_col, description_col).agg(
-        F.count(F.lit(1)).alias("count"), money_sum(amount_col).alias("total_amount")
-    ).select(
-        F.col(group_col).alias("category_group"), F.col(category_col).alias("category"),
-        F.col(description_col).alias("description"), "count", "total_amount",
-    )
-    # the grand total adds up the grouped rows, so the ledger is read once
-    total = _total_of(detail).select(
-        F.lit(ALL).alias("category_group"), F.lit(ALL).alias("category"),
-        F.lit(TOTAL).alias("description"), "count", "total_amount",
+    out = _summary_with_total(ledger, [group_col, category_col, description_col], amount_col)
+    total = F.col("_is_total")
+    out = out.select(
+        F.when(total, F.lit(ALL)).otherwise(F.col(group_col)).alias("category_group"),
+        F.when(total, F.lit(ALL)).otherwise(F.col(category_col)).alias("category"),
+        F.when(total, F.lit(TOTAL)).otherwise(F.col(description_col)).alias("description"),
+        "count", "total_amount", "_is_total",
     )
-    return _with_total(detail, total).orderBy(
+    return out.orderBy(
         "_is_total", F.asc_nulls_last("category_group"), F.asc_nulls_last("category"),
         F.desc("total_amount"), F.asc_nulls_last("description"),
     ).drop("_is_total")
@@ -70,14 +80,14 @@ def flat_summary(rows: DataFrame, category_col: str = "category",
                  description_col: str = "description_clean",
                  amount_col: str = "signed_amount") -> DataFrame:
     """Count and spend per (category, merchant) with a total row, for tables with no group."""
-    detail = rows.groupBy(category_col, description_col).agg(
-        F.count(F.lit(1)).alias("count"), money_sum(amount_col).alias("total_amount")
-    ).select(F.col(category_col).alias("category"), F.col(description_col).alias("description"),
-             "count", "total_amount")
-    total = _total_of(detail).select(
-        F.lit(ALL).alias("category"), F.lit(TOTAL).alias("description"), "count", "total_amount"
+    out = _summary_with_total(rows, [category_col, description_col], amount_col)
+    total = F.col("_is_total")
+    out = out.select(
+        F.when(total, F.lit(ALL)).otherwise(F.col(category_col)).alias("category"),
+        F.when(total, F.lit(TOTAL)).otherwise(F.col(description_col)).alias("description"),
+        "count", "total_amount", "_is_total",
     )
-    return _with_total(detail, total).orderBy(
+    return out.orderBy(
         "_is_total", F.asc_nulls_last("category"), F.desc("total_amount"), F.asc_nulls_last("description"),
     ).drop("_is_total")
 
@@ -110,16 +120,20 @@ def group_category_summary(ledger: DataFrame, group_col: str = "category_group",
                            amount_col: str = "signed_amount") -> DataFrame:
     """Count and spend per category within each group, then a subtotal row per group.
 
-    Order within a group: total descending, ties by category, subtotal last.
+    One pass: grouping sets (group, category) and (group). Order within a
+    group: total descending, ties by category, subtotal last.
     """
-    detail = ledger.groupBy(group_col, category_col).agg(
-        F.count(F.lit(1)).alias("count"), money_sum(amount_col).alias("total_amount")
-    ).select(F.col(group_col).alias("category_group"), F.col(category_col).alias("category"),
-             "count", "total_amount")
-    sub = detail.groupBy("category_group").agg(
-        F.sum("count").cast("bigint").alias("count"), money_sum("total_amount").alias("total_amount")
-    ).select("category_group", F.lit(GROUP_SUBTOTAL).alias("category"), "count", "total_amount")
-    return _with_total(detail, sub).orderBy(
+    out = ledger.groupingSets([[F.col(group_col), F.col(category_col)], [F.col(group_col)]],
+                              group_col, category_col).agg(
+        F.count(F.lit(1)).alias("count"), money_sum(amount_col).alias("total_amount"),
+        (F.grouping_id() != 0).alias("_is_total"),
+    )
+    out = out.select(
+        F.col(group_col).alias("category_group"),
+        F.when(F.col("_is_total"), F.lit(GROUP_SUBTOTAL)).otherwise(F.col(category_col)).alias("category"),
+        "count", "total_amount", "_is_total",
+    )
+    return out.orderBy(
         F.asc_nulls_last("category_group"), "_is_total", F.desc("total_amount"),
         F.asc_nulls_last("category"),
     ).drop("_is_total")
