@@ -18,7 +18,7 @@ from spendframe.functions.rules import (
 from spendframe.functions.text import blank_to_null, group_slug as slug_of
 from spendframe.operators.joins import join_side
 from spendframe.operators.reports import (
-    ALL, GROUP_SUBTOTAL, TOTAL, money_sum,
+    ALL, TOTAL, summary_with_total, group_category_summary, money_sum,
 )
 
 
@@ -43,33 +43,25 @@ def ungrouped_rows(typed: DataFrame) -> DataFrame:
 
 def enriched_summary(typed: DataFrame) -> DataFrame:
     """Count and spend per (group, fine label before grouping, merchant), plus a grand total."""
-    detail = typed.groupBy("category_group", "category_original", "description_clean").agg(
-        F.count(F.lit(1)).alias("count"), money_sum().alias("total_amount")
-    ).select("category_group", F.col("category_original").alias("category"),
-             F.col("description_clean").alias("description"), "count", "total_amount")
-    total = detail.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("count"),
-                       money_sum("total_amount").alias("total_amount")).select(
-        F.lit(ALL).alias("category_group"), F.lit(ALL).alias("category"), F.lit(TOTAL).alias("description"),
-        "count", "total_amount",
+    keys = ["category_group", "category_original", "description_clean"]
+    out = summary_with_total(typed, keys, "signed_amount")
+    total = F.col("_is_total")
+    out = out.select(
+        F.when(total, F.lit(ALL)).otherwise(F.col("category_group")).alias("category_group"),
+        F.when(total, F.lit(ALL)).otherwise(F.col("category_original")).alias("category"),
+        F.when(total, F.lit(TOTAL)).otherwise(F.col("description_clean")).alias("description"),
+        "count", "total_amount", "_is_total",
     )
-    return detail.withColumn("_t", F.lit(False)).unionByName(total.withColumn("_t", F.lit(True))).orderBy(
-        "_t", F.asc_nulls_last("category_group"), F.asc_nulls_last("category"), F.desc("total_amount"),
+    return out.orderBy(
+        "_is_total", F.asc_nulls_last("category_group"), F.asc_nulls_last("category"), F.desc("total_amount"),
         F.asc_nulls_last("description"),
-    ).drop("_t")
+    ).drop("_is_total")
 
 
 def enriched_group_summary(typed: DataFrame) -> DataFrame:
     """Per group: count and spend by label before grouping, then a subtotal row."""
     grouped = typed.filter(F.col("category_group").isNotNull())
-    detail = grouped.groupBy("category_group", "category_original").agg(
-        F.count(F.lit(1)).alias("count"), money_sum().alias("total_amount")
-    ).select("category_group", F.col("category_original").alias("category"), "count", "total_amount")
-    sub = detail.groupBy("category_group").agg(
-        F.sum("count").cast("bigint").alias("count"), money_sum("total_amount").alias("total_amount")
-    ).select("category_group", F.lit(GROUP_SUBTOTAL).alias("category"), "count", "total_amount")
-    return detail.withColumn("_t", F.lit(False)).unionByName(sub.withColumn("_t", F.lit(True))).orderBy(
-        "category_group", "_t", F.desc("total_amount"), F.asc_nulls_last("category")
-    ).drop("_t")
+    return group_category_summary(grouped, "category_group", "category_original")
 
 
 def enriched_monthly_totals(typed: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def _with_total(detail: DataFrame, total: DataFrame) -> DataFrame:
     )
 
 
-def _summary_with_total(rows: DataFrame, keys: list[str], amount_col: str) -> DataFrame:
+def summary_with_total(rows: DataFrame, keys: list[str], amount_col: str) -> DataFrame:
     """Count and sum per key plus one grand-total row, in a single pass.
 
     Grouping sets (the keys, and nothing) aggregate the detail and the total
@@ -62,7 +62,7 @@ def spend_summary(ledger: DataFrame, group_col: str = "category_group",
     Order: group, category, total descending (the smallest spend first, as
     totals are negative), description; null keys sort last.
     """
-    out = _summary_with_total(ledger, [group_col, category_col, description_col], amount_col)
+    out = summary_with_total(ledger, [group_col, category_col, description_col], amount_col)
     total = F.col("_is_total")
     out = out.select(
         F.when(total, F.lit(ALL)).otherwise(F.col(group_col)).alias("category_group"),
@@ -80,7 +80,7 @@ def flat_summary(rows: DataFrame, category_col: str = "category",
                  description_col: str = "description_clean",
                  amount_col: str = "signed_amount") -> DataFrame:
     """Count and spend per (category, merchant) with a total row, for tables with no group."""
-    out = _summary_with_total(rows, [category_col, description_col], amount_col)
+    out = summary_with_total(rows, [category_col, description_col], amount_col)
     total = F.col("_is_total")
     out = out.select(
         F.when(total, F.lit(ALL)).otherwise(F.col(category_col)).alias("category"),
