@@ -21,7 +21,7 @@ def duck(data_dir):
 
 # Jobs that replay the tables batch by batch are checked on small built
 # landings in test_incremental.py; at this scale they take minutes each.
-BATCH_BY_BATCH = {"resume_after_stop", "monthly_totals_upsert", "ledger_upsert_by_file", "stream_expense_ledger",
+BATCH_BY_BATCH = {"resume_after_stop", "ledger_upsert_by_file", "monthly_totals_upsert", "ledger_upsert_by_file", "stream_expense_ledger",
                   "stream_spend_summary", "stream_monthly_totals", "stream_source_totals", "stream_rule_coverage"}
 
 
