@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from spendframe.plans import batch, reference_sql
+from spendframe.plans import batch, sql_statements
 
 from helpers import assert_same_rows
 
@@ -25,13 +25,13 @@ BATCH_BY_BATCH = {"resume_after_stop", "ledger_upsert_by_file", "monthly_totals_
                   "stream_spend_summary", "stream_monthly_totals", "stream_source_totals", "stream_rule_coverage"}
 
 
-@pytest.mark.parametrize("name", [n for n in reference_sql.available() if n not in BATCH_BY_BATCH])
+@pytest.mark.parametrize("name", [n for n in sql_statements.available() if n not in BATCH_BY_BATCH])
 def test_job_matches_sql(spark, sf_mid, name):
-    expected = duck(sf_mid).sql(reference_sql.statement(name)).to_arrow_table().to_pandas()
+    expected = duck(sf_mid).sql(sql_statements.statement(name)).to_arrow_table().to_pandas()
     assert_same_rows(getattr(batch, name)(spark, sf_mid), expected)
 
 
 @pytest.mark.parametrize("name", ["expense_ledger", "rule_misses", "spend_summary"])
 def test_job_matches_sql_on_small_tables(spark, sf_small, name):
-    expected = duck(sf_small).sql(reference_sql.statement(name)).to_arrow_table().to_pandas()
+    expected = duck(sf_small).sql(sql_statements.statement(name)).to_arrow_table().to_pandas()
     assert_same_rows(getattr(batch, name)(spark, sf_small), expected)
