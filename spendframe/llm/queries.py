@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendframe.llm import decontaminate, mixing, simhash, token_shards, toxicity
+from spendframe.llm import decontaminate, fingerprints, mixing, page_text, sanitise, simhash, substrings, token_shards, toxicity
 from spendframe.llm.common import read_documents
 
 
@@ -15,6 +16,27 @@ def vocabulary(folder: str | None = None) -> dict[bytes, int]:
     return token_shards.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once passages that stand earlier in the corpus are gone."""
+    kept = F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")
+    return substrings.remove_repeats(read_documents(spark, data_dir)).select("doc_id", "n_words", "n_removed", kept)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint beside that of an edited copy and of its neighbour."""
+    return fingerprints.fingerprint_documents(read_documents(spark, data_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data or terms that give it away."""
+    return sanitise.span_report(sanitise.find_personal_data(read_documents(spark, data_dir)))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return page_text.page_texts(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token sequences at their slots in the training order."""
     return token_shards.training_order(token_shards.token_sequences(read_documents(spark, data_dir), vocabulary()))
