@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 #: Text hashed at once by a task, and text whose windows one shard compares.
 CHUNK_BYTES, SHARD_BYTES = 16 << 20, 16 << 20
+#: Values hashed in one pass, to bound what is held beside them.
+STEP = 1 << 18
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _ODD = np.random.default_rng(7).integers(0, 1 << 63, 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64)
@@ -23,24 +26,35 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+@lru_cache
+def powers(base: int, n: int) -> np.ndarray:
+    """base to the power 0 .. n - 1, modulo 2 ** 64."""
+    return np.cumprod(np.concatenate(([1], np.full(n - 1, base))).astype(np.uint64))
+
+
 def rolling(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, base: np.uint64) -> np.ndarray:
-    """64-bit hashes of values[starts[k]:stops[k]], in a few passes however long the parts are."""
-    back = np.uint64(pow(int(base), -1, 1 << 64))
-    n = len(values)
-    with np.errstate(over="ignore"):
-        up = np.cumprod(np.concatenate(([np.uint64(1)], np.full(max(0, n - 1), base, np.uint64))))[:n]
-        sums = np.concatenate(([np.uint64(0)], np.cumsum(values * up)))
-        down = np.cumprod(np.concatenate(([np.uint64(1)], np.full(n, back, np.uint64))))
-        return mixed((sums[stops] - sums[starts]) * down[starts] + (stops - starts).astype(np.uint64))
+    """64-bit hashes of values[starts[k]:stops[k]]; starts and stops rise. A few passes, however long the parts are."""
+    out, k = np.empty(len(starts), np.uint64), 0
+    while k < len(starts):
+        low = starts[k]
+        to = max(k + 1, int(np.searchsorted(stops, low + STEP, "right")))
+        a, b = starts[k:to] - low, stops[k:to] - low
+        n = 1 << int(max(b[-1] + 1, STEP)).bit_length()
+        part = values[low : stops[to - 1]]
+        part = _BYTE[part] if part.dtype == np.uint8 else part
+        sums = np.concatenate(([np.uint64(0)], np.cumsum(part * powers(int(base), n)[: len(part)])))
+        back = powers(pow(int(base), -1, 1 << 64), n)
+        out[k:to] = mixed((sums[b] - sums[a]) * back[a] + (b - a).astype(np.uint64))
+        k = to
+    return out
 
 
 def window_hashes(texts: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hash, text number, first word) of every run of `window` words inside one text, in order."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    gap = SPACE[data]
-    edges = np.flatnonzero(np.diff(np.concatenate(([True], gap))))
+    edges = np.flatnonzero(np.diff(SPACE[data], prepend=True))
     starts, stops = edges[::2], edges[1::2]
-    words = rolling(_BYTE[data], starts, stops, _ODD[0])
+    words = rolling(data, starts, stops, _ODD[0])
     ends = np.cumsum([len(t) + 1 for t in texts])
     first = np.concatenate(([0], np.searchsorted(starts, ends)))  # each text's first word
     n = np.maximum(np.diff(first) - window + 1, 0)
