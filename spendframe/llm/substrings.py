@@ -29,7 +29,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
 @lru_cache
 def powers(base: int, n: int) -> np.ndarray:
     """base to the power 0 .. n - 1, modulo 2 ** 64."""
-    return np.cumprod(np.concatenate(([1], np.full(n - 1, base))).astype(np.uint64))
+    steps = np.full(n, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
 
 
 def rolling(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, base: np.uint64) -> np.ndarray:
