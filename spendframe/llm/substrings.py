@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text hashed at once by a task, and text whose windows one shard compares.
-CHUNK_BYTES, SHARD_BYTES = 16 << 20, 16 << 20
+CHUNK_BYTES, SHARD_BYTES = 6 << 20, 12 << 20
 #: Values hashed in one pass, to bound what is held beside them.
 STEP = 1 << 18
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
