@@ -25,10 +25,9 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None
         for name, w in weights.items():
             share = F.when(F.col("source").eqNullSafe(F.lit(name)), float(w)).otherwise(share)
     size = size.withColumn("share", share)
-    total = size.agg(F.sum("size").alias("all_size"), F.sum("share").alias("all_share"))
-    return size.crossJoin(F.broadcast(total)).select(  # total is one row
-        "source", F.coalesce(F.try_divide(F.col("share") * F.col("all_size"), F.col("all_share") * F.col("size")), F.lit(0.0)).alias("rate")
-    )
+    total = size.agg(F.sum("size"), F.sum("share")).first()
+    scale = total[0] / total[1] if total[1] else 0.0
+    return size.select("source", (F.col("share") * scale / F.col("size")).alias("rate"))
 
 
 def poisson_count(uniform, rate):

@@ -74,11 +74,12 @@ def disclosing_terms(docs: DataFrame, base: DataFrame, around: int = 40, support
     A term is a word of three letters or more within `around` characters of a
     value. It discloses the value if, of all documents with the term, a share
     of `threshold` or more have it by that value, that is if knowing the term
-    leaves at most log2(1 / threshold) bits open. The value must stand by the
-    term in `support` different surroundings: copies of a text count once.
+    leaves at most log2(1 / threshold) bits open. The same must hold among the
+    surroundings of all values, which rules out common words before the
+    corpus is searched. The value must stand by the term in `support`
+    different surroundings: copies of a text count once.
     """
-    near = base.select("doc_id", "text", F.explode(F.concat(*KINDS)).alias("m")).select(
-        "doc_id",
+    near = base.select("text", F.explode(F.concat(*KINDS)).alias("m")).select(
         F.lower("m.value").alias("value"),
         F.substring("text", F.greatest(F.col("m.start") - around + 1, F.lit(1)).cast("int"), F.least(F.col("m.start"), F.lit(around)).cast("int")).alias("left"),
         F.substring("text", (F.col("m.end") + 1).cast("int"), F.lit(around)).alias("right"),
@@ -91,11 +92,11 @@ def disclosing_terms(docs: DataFrame, base: DataFrame, around: int = 40, support
 
     context = F.xxhash64("left", "right")
     words = F.array_distinct(F.concat(whole("left", True), whole("right", False)))
-    pairs = near.select("doc_id", "value", context.alias("context"), F.explode(words).alias("term")).where("length(term) > 2")
-    together = staged(
-        pairs.groupBy("term", "value", "context").agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("term", "value").agg(F.count("context").alias("together")).where(F.col("together") >= support)
-    )
+    pairs = near.select("value", context.alias("context"), F.explode(words).alias("term")).where("length(term) > 2")
+    together = staged(pairs.distinct().groupBy("term", "value").agg(F.count("context").alias("together")))
+    beside = together.groupBy("term").agg(F.sum("together").alias("beside"))
+    together = together.where(F.col("together") >= support).join(beside, "term")
+    together = staged(together.where(F.col("together") >= threshold * F.col("beside")).drop("beside"))
     terms = together.select("term").distinct()
     if terms.count() <= SMALL_TERMS:
         terms = F.broadcast(terms)

@@ -81,21 +81,19 @@ def unpacked(data: bytes, kinds: list[str]) -> list[np.ndarray]:
     return out
 
 
-def _by_document(ids: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-    """One row per document with the first words of its repeated windows; ids come in groups."""
-    cuts = np.concatenate(([0], np.flatnonzero(np.diff(ids)) + 1, [len(ids)])) if len(ids) else np.zeros(1, int)
-    spans = list(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
-    rows = [packed(np.diff(at[a:b], prepend=0).astype("<u4")) for a, b in spans]
-    return pa.RecordBatch.from_arrays([pa.array(ids[cuts[:-1]], pa.int64()), pa.array(rows, pa.binary())], ["doc_id", "starts"])
+def _places(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((at, ids))
+    return ids[order], at[order]
 
 
 def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
-    """(doc_id, starts): windows of words that also start earlier in docs; several rows per document.
+    """(doc_id, starts): windows of words that also start earlier in docs, packed as steps from one to the next.
 
     Windows are dealt to shards by their hash. A task first settles what
     repeats within its own chunk and sends each window once, so a passage
     that stands in a third of all documents reaches its shard once per chunk.
-    A shard keeps a window's earliest place and returns the others.
+    A shard keeps a window's earliest place and sends the others on, dealt by
+    document, many documents to a row.
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -137,7 +135,7 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
             yield dealt(held)
 
     def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, at, low = [], [], []
+        ids, at, low, done = [], [], [], []
         for b in batches:
             for is_open, data in zip(b.column(1).to_pylist(), b.column(2).to_pylist(), strict=True):
                 if is_open:
@@ -146,9 +144,20 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
                     at.append(y)
                     low.append(z)
                 else:
-                    yield _by_document(*unpacked(data, ["<i8", "<u4"]))
-        if not ids:
-            return
+                    done.append(unpacked(data, ["<i8", "<u4"]))
+        if ids:
+            done.append(later(ids, at, low))
+        if done:
+            doc, start = _places(*map(np.concatenate, zip(*done, strict=True)))
+            part = (mixed(doc.view(np.uint64)) % np.uint64(shards)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            cuts = np.searchsorted(part[order], np.arange(shards + 1))
+            rows = [(k, order[cuts[k] : cuts[k + 1]]) for k in range(shards) if cuts[k] < cuts[k + 1]]
+            data = [packed(np.diff(doc[x], prepend=0), start[x]) for _, x in rows]
+            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows], pa.int32()), pa.array(data, pa.binary())], ["part", "data"])
+
+    def later(ids: list[np.ndarray], at: list[np.ndarray], low: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the windows of one shard that have an earlier one."""
         doc, start = np.concatenate(ids), np.concatenate(at)
         key = np.zeros((len(doc), 8), np.uint8)
         key[:, :7] = np.concatenate(low).view(np.uint8).reshape(-1, 7)
@@ -161,15 +170,23 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
         fresh = np.concatenate(([True], k[1:] != k[:-1])) if len(k) else np.zeros(0, bool)
         lead = np.maximum.accumulate(np.where(fresh, np.arange(len(k)), 0))
         again = (d != d[lead]) | (s != s[lead])
-        d, s = d[again], s[again]
-        order = np.lexsort((s, d))
-        yield _by_document(d[order], s[order])
+        return d[again], s[again]
+
+    def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [unpacked(data, ["<i8", "<u4"]) for b in batches for data in b.column(1).to_pylist()]
+        if not parts:
+            return
+        doc, start = _places(np.concatenate([np.cumsum(d) for d, _ in parts]), np.concatenate([s for _, s in parts]))
+        cuts = [0, *(np.flatnonzero(np.diff(doc)) + 1).tolist(), len(doc)]
+        rows = [packed(np.diff(start[a:b], prepend=0).astype("<u4")) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array(doc[cuts[:-1]], pa.int64()), pa.array(rows, pa.binary())], ["doc_id", "starts"])
 
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("bigint"), F.col("text").cast("binary")
     )
     rows = texts.mapInArrow(hashed, "shard int, open int, data binary")
-    return rows.repartitionById(shards, F.col("shard")).mapInArrow(settled, "doc_id bigint, starts binary")
+    places = rows.repartitionById(shards, F.col("shard")).mapInArrow(settled, "part int, data binary")
+    return places.repartitionById(shards, F.col("part")).mapInArrow(by_document, "doc_id bigint, starts binary")
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -182,7 +199,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     row without doc_id is no earlier or later than others and stays whole;
     rows that repeat a doc_id are taken for the same text.
     """
-    repeats = repeated_windows(docs, window).groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
+    repeats = repeated_windows(docs, window)
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).join(repeats, "doc_id", "left")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,11 +210,10 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                 n = len(words)
                 if starts.is_valid:
                     edge = np.zeros(n + window + 1, np.int64)
-                    for part in starts.as_py():
-                        at = np.cumsum(unpacked(part, ["<u4"])[0].astype(np.int64))
-                        at = at[at + window <= n]
-                        edge[at] += 1
-                        edge[at + window] -= 1
+                    at = np.unique(np.cumsum(unpacked(starts.as_py(), ["<u4"])[0].astype(np.int64)))
+                    at = at[at + window <= n]
+                    edge[at] += 1
+                    edge[at + window] -= 1
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edge[:n]) == 0).tolist()]
                 out.append((n, n - len(words), b" ".join(words)))
             cols = list(zip(*out, strict=True)) or [(), (), ()]
