@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendframe.llm.common import staged
+from spendframe.llm.common import broadcast_if_small, staged
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>""", re.S)
 MARK = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -31,8 +31,6 @@ ASIDE_WORDS = frozenset(
     " contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo"
     " promoted related reply replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-#: Names of dull branches sent to every task at most.
-SMALL_BYTES = 16 << 20
 MAIN = frozenset(["article", "main"])
 
 
@@ -141,10 +139,7 @@ def page_texts(pages: DataFrame, **options) -> DataFrame:
     is left. Null and empty pages, and pages of such parts alone, have an empty
     text. A null url belongs to a site of its own.
     """
-    dull = staged(dull_branches(pages, **options))
-    size = dull.agg(F.sum(F.length("host") + F.length(F.array_join("dull", " ")))).first()[0] or 0
-    if size <= SMALL_BYTES:  # else a host's pages meet in a join, which adaptive execution splits
-        dull = F.broadcast(dull)
+    dull = broadcast_if_small(staged(dull_branches(pages, **options)))
     rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host")).join(dull, "host", "left")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendframe.llm.common import staged
+from spendframe.llm.common import broadcast_if_small, staged
 
 #: Kinds of personal data in the order of results, with what a text must hold and the pattern.
 #: A match starts where the last one ended or at the start of a run, which any leftmost match does;
@@ -119,7 +119,7 @@ def find_personal_data(docs: DataFrame, **thresholds) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     base = rows.withColumns({kind: personal_data(F.col("text"), kind) for kind in KINDS})
     holders = staged(base.where(" OR ".join(f"size({kind}) > 0" for kind in KINDS)))
-    terms = disclosing_terms(rows, holders, **thresholds)
+    terms = broadcast_if_small(staged(disclosing_terms(rows, holders, **thresholds)))
     pattern = F.concat(
         F.lit(r"(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})")  # terms are letters only
     )
