@@ -21,7 +21,9 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_merchants(ledger: DataFrame) -> DataFrame:
     """Approximate distinct merchant texts per group, from HLL sketches."""
-    est = F.hll_sketch_estimate(F.hll_sketch_agg(MERCHANT_KEY, HLL_LG_K))
+    # the sketch leaves out empty texts, which are one merchant text of their own
+    blank = F.coalesce(F.max((F.col(MERCHANT_KEY) == "").cast("int")), F.lit(0))
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(MERCHANT_KEY, HLL_LG_K)) + blank
     return ledger.groupBy("category_group").agg(F.round(est).cast("bigint").alias("approx_merchants")) \
         .orderBy(F.asc_nulls_last("category_group"))
 

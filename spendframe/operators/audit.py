@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,12 +11,12 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the cluster's spark.checkpoint.dir; only an unset session gets a scratch folder."""
+    """Use the cluster's spark.checkpoint.dir, or the warehouse where none is set: both are shared."""
     sc = spark.sparkContext
     if sc.getCheckpointDir():
         return
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="spendframe-checkpoint-"))
+    sc.setCheckpointDir(configured or spark.conf.get("spark.sql.warehouse.dir") + "/_checkpoints")
 
 
 def with_row_index(df: DataFrame, order_cols, name: str = "row_index") -> DataFrame:

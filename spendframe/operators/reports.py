@@ -18,9 +18,6 @@ TOTAL = "__TOTAL__"
 GROUP_TOTAL = "__GROUP_TOTAL__"
 GROUP_SUBTOTAL = "__GROUP_SUBTOTAL__"
 
-# Months are calendar months, so a month axis is small; refuse absurd spans.
-MAX_MONTHS = 12 * 200
-
 
 def money_sum(c: str = "signed_amount"):
     """Exact sum of a money column; 0 when there is nothing to add."""
@@ -92,11 +89,13 @@ def flat_summary(rows: DataFrame, category_col: str = "category",
     ).drop("_is_total")
 
 
-def group_detail(detail_rows: DataFrame, order_col: str | None = "row_index") -> DataFrame:
+def group_detail(detail_rows: DataFrame, order_col: str | None = "row_index",
+                 keep_order: bool = False) -> DataFrame:
     """Each group's rows, then a '__GROUP_TOTAL__' row with the group's sum.
 
     Input columns: category_group, file_id, line_no, description, category,
     signed_amount, and optionally order_col for the row order inside a group.
+    keep_order leaves the columns _is_total and _order in, for a writer that sorts.
     """
     has_order = order_col is not None and order_col in detail_rows.columns
     cols = ["category_group", "file_id", "line_no", "description", "category"]
@@ -104,15 +103,17 @@ def group_detail(detail_rows: DataFrame, order_col: str | None = "row_index") ->
         *cols, F.col("signed_amount").cast(TOTAL_TYPE).alias("signed_amount"),
         (F.col(order_col) if has_order else F.lit(None).cast("bigint")).alias("_order"),
     )
+    order_type = detail.schema["_order"].dataType
     totals = detail_rows.groupBy("category_group").agg(money_sum("signed_amount").alias("signed_amount")).select(
         "category_group", F.lit(None).cast("bigint").alias("file_id"),
         F.lit(None).cast("bigint").alias("line_no"), F.lit(GROUP_TOTAL).alias("description"),
         F.lit(None).cast("string").alias("category"), "signed_amount",
-        F.lit(None).cast("bigint").alias("_order"),
+        F.lit(None).cast(order_type).alias("_order"),
     )
-    return _with_total(detail, totals).orderBy(
+    out = _with_total(detail, totals).orderBy(
         F.asc_nulls_last("category_group"), "_is_total", "_order", "file_id", "line_no"
-    ).drop("_is_total", "_order")
+    )
+    return out if keep_order else out.drop("_is_total", "_order")
 
 
 def group_category_summary(ledger: DataFrame, group_col: str = "category_group",
@@ -153,28 +154,16 @@ def monthly_totals(ledger: DataFrame, date_col: str = "posted_date",
     return out.orderBy("month", F.desc(F.abs("total_amount")), F.asc_nulls_last("category_group"))
 
 
-def month_axis(monthly: DataFrame) -> list[str]:
-    """Distinct months of a monthly table, checked to be a calendar-sized list."""
-    rows = monthly.select("month").distinct().limit(MAX_MONTHS + 1).collect()
-    if len(rows) > MAX_MONTHS:
-        raise ValueError(f"more than {MAX_MONTHS} distinct months")
-    return sorted(r.month for r in rows)
-
-
 def monthly_pivot(monthly: DataFrame) -> DataFrame:
     """Month by group matrix of absolute spend in long form, gaps as 0.
 
-    The month axis is calendar-bounded and becomes a literal array; each
-    group row is expanded over it and joined back to its totals, so the work
-    is distributed by group with no all-pairs join.
+    The distinct months become one array; each group row is expanded over it
+    and joined back to its totals, so the work is distributed by group.
     """
     monthly = monthly.cache()  # an aggregate: small, and read three times below
-    months = month_axis(monthly)
+    months = monthly.agg(F.sort_array(F.collect_set("month")).alias("months"))  # one row
     groups = monthly.select("category_group").distinct()
-    grid = groups.select(
-        "category_group",
-        F.explode(F.array(*[F.lit(m) for m in months]).cast("array<string>")).alias("month"),
-    )
+    grid = groups.crossJoin(F.broadcast(months)).select("category_group", F.explode("months").alias("month"))
     totals = monthly.select("month", "category_group", F.abs("total_amount").alias("abs_total"))
     joined = grid.join(totals, (grid.month == totals.month) &
                        grid.category_group.eqNullSafe(totals.category_group), "left")

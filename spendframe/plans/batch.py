@@ -414,7 +414,7 @@ def write_by_group(spark, data_dir):
     detail = R.group_detail(ledger.select(
         "category_group", "file_id", "line_no", F.col("detail_description").alias("description"),
         "category", "signed_amount", AU.source_path().alias("_path"),
-    ), order_col="_path")
+    ), order_col="_path", keep_order=True)
     summary = R.group_category_summary(ledger)
     K.write_by_group(detail, summary, out)
     written_detail = K.read_report(spark, os.path.join(out, "detail"), [

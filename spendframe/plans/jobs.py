@@ -53,7 +53,7 @@ def landed_report_job(staged: DataFrame, out_dir: str, rules: KeywordRules = DEF
     detail = R.group_detail(ledger.select(
         "category_group", "file_id", "line_no", F.col("detail_description").alias("description"),
         "category", "signed_amount", AU.source_path().alias("_path"),
-    ), order_col="_path")
+    ), order_col="_path", keep_order=True)
     cat_summary = R.group_category_summary(ledger)
     K.write_by_group(detail, cat_summary, os.path.join(out_dir, "grouped_tables"))
 
@@ -88,7 +88,7 @@ def enriched_report_job(labelled: DataFrame, out_dir: str) -> DataFrame:
     detail = R.group_detail(grouped.select(
         "category_group", F.lit(None).cast("bigint").alias("file_id"), F.lit(None).cast("bigint").alias("line_no"),
         "description", F.col("category_original").alias("category"), "signed_amount",
-    ), order_col=None)
+    ), order_col=None, keep_order=True)
     K.write_by_group(detail, EN.enriched_group_summary(typed), os.path.join(out_dir, "grouped_tables"))
     K.write_report(EN.enriched_monthly_totals(typed), os.path.join(out_dir, "monthly_categorygroup_totals_long"))
     return summary

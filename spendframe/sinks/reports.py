@@ -7,7 +7,6 @@ cheap; per-group tables are one partitioned write, never a loop over groups.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +14,17 @@ from pyspark.sql import functions as F
 
 from spendframe.functions.text import group_slug
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "encoding": "UTF-8"}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "encoding": "UTF-8",
+               "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for a job's outputs under the cluster's shared checkpoint folder.
+    """A new folder for a job's outputs in storage that all executors share.
 
-    Only a session with no checkpoint folder configured (a local run) falls
-    back to a fresh temporary folder.
+    It lies under the checkpoint folder, or in the warehouse where none is set.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="spendframe-")
+    base = base or spark.conf.get("spark.sql.warehouse.dir")
     return os.path.join(base, "spendframe-jobs", f"{name}-{uuid.uuid4().hex}")
 
 
@@ -56,13 +54,21 @@ def write_by_group(detail: DataFrame, summary: DataFrame, path: str) -> None:
     """Write each group's detail and category summary tables under the group's slug.
 
     One partitioned write per table. The group column stays in the files, so
-    groups whose names share a slug keep their rows apart.
+    groups whose names share a slug keep their rows apart. Rows keep the order
+    of the reports, with totals last; a large group is spread over several
+    files in that order. detail comes from group_detail with keep_order.
     """
+    subtotal = F.col("category") == F.lit("__GROUP_SUBTOTAL__")
+    order = {
+        "detail": ["_is_total", "_order", "file_id", "line_no"],
+        "category_summary": [F.coalesce(subtotal, F.lit(False)), F.desc("total_amount"), F.asc_nulls_last("category")],
+    }
     for name, table in (("detail", detail), ("category_summary", summary)):
         out = table.filter(F.col("category_group").isNotNull()).withColumn(
             "group_slug", group_slug("category_group")
         )
-        out.repartition("group_slug").sortWithinPartitions("group_slug").write.mode("overwrite") \
+        out = out.orderBy("group_slug", "category_group", *order[name]).drop("_is_total", "_order")
+        out.write.mode("overwrite") \
             .options(**CSV_OPTIONS).partitionBy("group_slug").csv(os.path.join(path, name))
 
 
