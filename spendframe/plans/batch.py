@@ -450,17 +450,19 @@ def ledger_upsert_by_file(spark, data_dir):
 
 
 def resume_after_stop(spark, data_dir):
-    """Ledger built day by day, stopped halfway and resumed from its recorded progress."""
+    """Ledger built in landing order, stopped halfway and resumed from its recorded progress."""
     staged = _staged(spark, data_dir)
     root = K.scratch_dir(spark, "resume_after_stop")
-    days = len(INC.batch_keys(staged, INC.landing_day()))
-    INC.resume_after_stop(staged, root, stop_after=days // 2)
-    return INC.resumed_ledger_columns(INC.resume_after_stop(staged, root))
+    size = INC.DAYS_PER_BATCH
+    batches = -(-len(INC.batch_keys(staged, INC.landing_day())) // size)
+    INC.resume_after_stop(staged, root, stop_after=batches // 2, days_per_batch=size)
+    return INC.resumed_ledger_columns(INC.resume_after_stop(staged, root, days_per_batch=size))
 
 
 def monthly_totals_upsert(spark, data_dir):
     """Monthly group totals kept current day by day, touched months only."""
-    return INC.monthly_totals_upsert(_staged(spark, data_dir), K.scratch_dir(spark, "monthly_totals_upsert"))
+    return INC.monthly_totals_upsert(_staged(spark, data_dir), K.scratch_dir(spark, "monthly_totals_upsert"),
+                                     days_per_batch=INC.DAYS_PER_BATCH)
 
 
 def stream_expense_ledger(spark, data_dir):
