@@ -5,19 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Above this many rows a side table is no longer broadcast; the join then
+# Above this size a side table is no longer broadcast; the join then
 # shuffles and relies on adaptive execution to split skewed partitions.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 128 << 20
+FIXED_CELL_BYTES = 16
 
 
-def bounded_rows(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when the table has at most max_rows rows (counts at most max_rows + 1)."""
-    return small.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(small: DataFrame, extra_bytes=None, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when the table's cells (texts at their length, with room for headers) take at most max_bytes.
+
+    extra_bytes, a column or name, is added to the size of each row.
+    """
+    size = F.lit(FIXED_CELL_BYTES * len(small.columns)).cast("bigint")
+    if extra_bytes is not None:
+        size = size + F.coalesce(extra_bytes, F.lit(0))
+    for name, kind in small.dtypes:
+        if kind == "string":
+            size = size + F.coalesce(F.octet_length(name), F.lit(0))
+    return (small.agg(F.sum(size)).first()[0] or 0) <= max_bytes
 
 
 def join_side(big: DataFrame, small: DataFrame, on, how: str = "inner",
               small_is_bounded: bool | None = None) -> DataFrame:
     """Join a side table, broadcasting it only when its size has been checked."""
     if small_is_bounded is None:
-        small_is_bounded = bounded_rows(small)
+        small_is_bounded = fits_broadcast(small)
     return big.join(F.broadcast(small) if small_is_bounded else small, on, how)

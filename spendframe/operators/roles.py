@@ -29,14 +29,16 @@ def _alias_columns() -> list[str]:
 
 
 def file_facts(staged: DataFrame) -> DataFrame:
-    """Per file: the column chosen for each role and the file's first line_no.
+    """Per file: the column chosen for each role, its first line_no and its source's names.
 
-    A column is present in a file when some row of it has a non-null cell.
+    source_bytes is the length of the source's directory and file name. A column is present in a file when some row of it has a non-null cell.
     One partial aggregation over the raw rows, so copies of a line and skewed
     files cost nothing extra.
     """
     present = [F.max(F.col(c).isNotNull()).alias(f"has_{c}") for c in _alias_columns()]
-    agg = staged.groupBy("file_id").agg(F.min("line_no").alias("first_line_no"), *present)
+    source = F.concat_ws("/", "source_dir", "source_file")
+    agg = staged.groupBy("file_id").agg(
+        F.min("line_no").alias("first_line_no"), F.max(F.octet_length(source)).alias("source_bytes"), *present)
     chosen = {}
     for role, aliases in ROLE_ALIASES.items():
         expr = None
@@ -44,7 +46,7 @@ def file_facts(staged: DataFrame) -> DataFrame:
             test = F.col(f"has_{a}")
             expr = F.when(test, F.lit(a)) if expr is None else expr.when(test, F.lit(a))
         chosen[f"{role}_col"] = expr
-    return agg.select("file_id", "first_line_no", *[v.alias(k) for k, v in chosen.items()])
+    return agg.select("file_id", "first_line_no", "source_bytes", *[v.alias(k) for k, v in chosen.items()])
 
 
 def bind_roles(staged: DataFrame) -> DataFrame:

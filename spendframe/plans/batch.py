@@ -98,8 +98,9 @@ def filter_expenses(spark, data_dir):
 
 
 def expense_ledger(spark, data_dir):
-    """The labelled expense ledger."""
-    return _ledger(spark, data_dir)
+    """The labelled expense ledger, written as a table beside the files left out of it."""
+    ledger = J.write_ledger(_staged(spark, data_dir), K.scratch_dir(spark, "expense_ledger"))
+    return ledger.select(*LG.LEDGER_COLUMNS)
 
 
 # ---------------------------------------------------------------- reports
@@ -387,9 +388,9 @@ def discover_files(spark, data_dir):
 
 
 def load_with_rejects(spark, data_dir):
-    listing = read_table(spark, data_dir, "export_files")
-    discovered = LS.discover_files(read_table(spark, data_dir, "run_requests"), listing)
-    return LS.load_rejects(discovered, listing)
+    """Paths that cannot be loaded, with the reason; runs left without input are recorded beside them."""
+    return RN.load_with_rejects(_listing(spark, data_dir), read_table(spark, data_dir, "run_requests"),
+                                K.scratch_dir(spark, "load_with_rejects"))
 
 
 # ---------------------------------------------------------------- sinks and whole jobs

@@ -18,6 +18,8 @@ from spendframe.functions.text import strip_ws
 from spendframe.operators import audit as AU
 from spendframe.operators import enriched as EN
 from spendframe.operators import reports as R
+from spendframe.operators.lines import with_data_columns
+from spendframe.operators.roles import file_facts
 from spendframe.plans import ledger as LG
 from spendframe.sinks import reports as K
 
@@ -31,6 +33,8 @@ def write_ledger(staged: DataFrame, out_dir: str, rules: KeywordRules = DEFAULT_
     Files with no merchant column are written beside it as rejects.
     """
     spark = staged.sparkSession
+    K.write_report(LG.description_rejects(file_facts(with_data_columns(staged))).orderBy("file_id"),
+                   os.path.join(out_dir, "rejects"))
     rows = LG.expense_rows(staged, rules, groups)
     table = rows.withColumn("detail_description", strip_ws("description_cell")).select(*LEDGER_TABLE_COLUMNS)
     path = os.path.join(out_dir, "ledger")
@@ -42,10 +46,7 @@ def landed_report_job(staged: DataFrame, out_dir: str, rules: KeywordRules = DEF
                       groups: GroupMap = DEFAULT_GROUPS) -> DataFrame:
     """Ledger, then the summary, group tables, monthly totals and matrix, source
     totals and rule audits, all written under out_dir. Returns the summary."""
-    spark = staged.sparkSession
     ledger = write_ledger(staged, out_dir, rules, groups)
-    landed = LG.landed_lines(staged)
-    K.write_report(LG.description_rejects(landed.facts).orderBy("file_id"), os.path.join(out_dir, "rejects"))
 
     summary = R.spend_summary(ledger)
     K.write_report(summary, os.path.join(out_dir, "summary_expenses"))
@@ -63,10 +64,10 @@ def landed_report_job(staged: DataFrame, out_dir: str, rules: KeywordRules = DEF
     K.write_report(R.source_totals(ledger), os.path.join(out_dir, "per_source_debug"))
 
     indexed = AU.index_expenses(ledger.select(*LG.LEDGER_COLUMNS))
-    K.write_report(AU.rule_matches(indexed).orderBy("row_index"), os.path.join(out_dir, "category_rule_matches"))
-    K.write_report(AU.rule_misses(indexed).orderBy("row_index"), os.path.join(out_dir, "category_rule_misses"))
+    K.write_rows(AU.rule_matches(indexed).orderBy("row_index"), os.path.join(out_dir, "category_rule_matches"))
+    K.write_rows(AU.rule_misses(indexed).orderBy("row_index"), os.path.join(out_dir, "category_rule_misses"))
     K.write_report(AU.rule_coverage(ledger, rules), os.path.join(out_dir, "category_rule_summary"))
-    return spark.read.parquet(os.path.join(out_dir, "ledger")).transform(R.spend_summary)
+    return summary
 
 
 def enriched_report_job(labelled: DataFrame, out_dir: str) -> DataFrame:

@@ -3,13 +3,14 @@
 Plan shape, for any size of input:
 
 1. file facts: one partial aggregation per file (first line, roles);
-   cached, and broadcast when its row count is within bounds.
+   cached, and broadcast when its size is within bounds.
 2. blank and title lines go and files without a merchant column are
    rejected, row by row, before anything is shuffled.
 3. one hash distinct over the needed cells drops re-landed copies.
-4. sign conventions: one partial aggregation per source over those
-   distinct lines, broadcast back (sources never outnumber files, and the
-   file bound covers them); both sides reuse the same shuffle.
+4. sign conventions: one partial aggregation per source, broadcast back
+   (sources never outnumber files, and the file bound covers them). They
+   drop copies among the keys and money cells alone, so only the lines
+   themselves are shuffled at full width.
 5. the spending filter and the labels are projections after that shuffle.
 """
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from spendframe.functions.dates import parse_date
 from spendframe.functions.text import strip_ws
 from spendframe.functions.rules import DEFAULT_GROUPS, DEFAULT_RULES, GroupMap, KeywordRules
-from spendframe.operators.joins import bounded_rows, join_side
+from spendframe.operators.joins import fits_broadcast, join_side
 from spendframe.operators.labels import existing_category, with_labels
 from spendframe.operators.lines import (
     LINE_KEY, SOURCE_KEY, drop_blank_rows, drop_title_rows, with_data_columns,
@@ -61,6 +62,7 @@ class LandedLines:
     blank and title lines removed, narrowed to LINE_CELLS."""
 
     lines: DataFrame        # LINE_CELLS, one row per (file_id, line_no)
+    copies: DataFrame       # the same lines before copies are dropped
     facts: DataFrame        # per file: first_line_no and <role>_col
     bounded: bool           # file facts (and so sources) are small enough to broadcast
     group_cols: tuple = ()  # extra key columns in front of every source and line key
@@ -74,7 +76,8 @@ def landed_lines(staged: DataFrame, check_size: bool = True, group_cols=()) -> L
     staged = with_data_columns(staged)
     if check_size:
         facts = file_facts(staged).cache()
-        bounded = bounded_rows(facts)
+        # counts source names too, so that the per-source table is covered
+        bounded = fits_broadcast(facts, extra_bytes="source_bytes")
     else:
         facts, bounded = file_facts(staged), False
     # Per-row work that shrinks the data (role binding against the broadcast
@@ -84,8 +87,8 @@ def landed_lines(staged: DataFrame, check_size: bool = True, group_cols=()) -> L
     lines = join_side(staged, facts, "file_id", small_is_bounded=bounded)
     lines = drop_title_rows(drop_blank_rows(lines))
     lines = lines.filter(F.col("description_col").isNotNull())
-    lines = with_role_cells(lines).select(*group_cols, *LINE_CELLS).distinct()
-    return LandedLines(lines, facts, bounded, tuple(group_cols))
+    lines = with_role_cells(lines).select(*group_cols, *LINE_CELLS)
+    return LandedLines(lines.distinct(), lines, facts, bounded, tuple(group_cols))
 
 
 def description_rejects(facts: DataFrame) -> DataFrame:
@@ -99,14 +102,14 @@ def conventions_of(landed: LandedLines, source_key=None) -> DataFrame:
     """Sign convention per source over the distinct lines (one partial
     aggregation per source, so a hot source is combined inside each task)."""
     key = [*landed.group_cols, *(SOURCE_KEY if source_key is None else source_key)]
-    return sign_conventions(landed.lines, key)
+    cells = dict.fromkeys([*key, *LINE_KEY, "raw_debit", "raw_credit", "raw_amount"])
+    return sign_conventions(landed.copies.select(*cells).distinct(), key)
 
 
 def signed_lines(landed: LandedLines, source_key=None) -> DataFrame:
     """Every kept line with its source's mode and its signed amount.
 
-    The conventions and the lines read the same de-duplicated exchange;
-    the per-source table is broadcast back.
+    The per-source table is broadcast back to the lines when it is small.
     """
     key = [*landed.group_cols, *(SOURCE_KEY if source_key is None else source_key)]
     conventions = conventions_of(landed, source_key).select(*key, "mode")

@@ -23,23 +23,43 @@ from spendframe.sources import csv_files as C
 from spendframe.sources import listing as LS
 
 
+def load_with_rejects(listing: DataFrame, requests: DataFrame, out_dir: str) -> DataFrame:
+    """Quarantine the paths that cannot be loaded, and record the runs that fail for want of input.
+
+    Writes the tables rejects (run_id, path, reason) and failed_runs (run_id)
+    under out_dir and returns the written rejects.
+    """
+    discovered = LS.discover_files(requests, listing)
+    rejects_path = os.path.join(out_dir, "rejects")
+    LS.load_rejects(discovered, listing).write.mode("overwrite").parquet(rejects_path)
+    rejects = listing.sparkSession.read.parquet(rejects_path)
+    LS.runs_without_input(requests, discovered, rejects).write.mode("overwrite") \
+        .parquet(os.path.join(out_dir, "failed_runs"))
+    return rejects
+
+
+def _write_parse_failures(files: DataFrame, out_dir: str) -> None:
+    failures = C.profile_files(files).filter(F.col("error").isNotNull()).select("file_id", "path", "error")
+    K.write_report(failures, os.path.join(out_dir, "parse_failures"))
+
+
 def expense_report_job(listing: DataFrame, requests: DataFrame, out_dir: str) -> DataFrame:
     """Every CSV input of every run, parsed once, into one ledger and every report.
 
-    Returns the spend summary. Rejected paths are written beside the reports.
+    Returns the spend summary. Rejected paths and files that fail to parse are
+    written beside the reports. Fails when no file gives any row.
     """
+    load_with_rejects(listing, requests, out_dir)
     discovered = LS.discover_files(requests, listing)
-    rejects = LS.load_rejects(discovered, listing)
-    K.write_report(rejects, os.path.join(out_dir, "rejects"))
     wanted = discovered.select("path").distinct()
     files = listing.join(wanted, "path", "left_semi")
     staged = C.scan_csv(files)
     table_path = os.path.join(out_dir, "landed")
     staged.write.mode("overwrite").parquet(table_path)
     staged = listing.sparkSession.read.parquet(table_path)
-    profiles = C.profile_files(files)
-    K.write_report(profiles.filter(F.col("error").isNotNull()).select("file_id", "path", "error"),
-                   os.path.join(out_dir, "parse_failures"))
+    _write_parse_failures(files, out_dir)
+    if staged.isEmpty():
+        raise ValueError("no requested file could be loaded")
     return J.landed_report_job(staged, os.path.join(out_dir, "reports"))
 
 
@@ -52,10 +72,7 @@ def run_request_job(listing: DataFrame, requests: DataFrame, out_dir: str) -> Da
     """
     spark = listing.sparkSession
     discovered = LS.discover_files(requests, listing)
-    rejects = LS.load_rejects(discovered, listing)
-    failed = LS.runs_without_input(requests, discovered, rejects)
-    K.write_report(rejects, os.path.join(out_dir, "rejects"))
-    K.write_report(failed.orderBy("run_id"), os.path.join(out_dir, "failed_runs"))
+    rejects = load_with_rejects(listing, requests, out_dir)
 
     manifest = requests.groupBy("run_id").agg(
         F.first("owner_id").alias("owner_id"), F.first("output_dir", ignorenulls=True).alias("output_dir"))
@@ -64,6 +81,7 @@ def run_request_job(listing: DataFrame, requests: DataFrame, out_dir: str) -> Da
     loadable = discovered.join(rejects, ["run_id", "path"], "left_anti")
     members = loadable.join(listing.select("path", "file_id"), "path").select("run_id", "file_id").distinct()
     files = listing.join(members.select("file_id").distinct(), "file_id", "left_semi")
+    _write_parse_failures(files, out_dir)
     parsed_path = os.path.join(out_dir, "landed")
     C.scan_csv(files).write.mode("overwrite").parquet(parsed_path)
     staged = spark.read.parquet(parsed_path).join(members, "file_id")
@@ -73,28 +91,30 @@ def run_request_job(listing: DataFrame, requests: DataFrame, out_dir: str) -> Da
     rows.select("run_id", *LG.LEDGER_COLUMNS).write.mode("overwrite").partitionBy("run_id").parquet(ledger_path)
     ledger = spark.read.parquet(ledger_path)
 
-    summary = run_summaries(ledger)
-    summary.write.mode("overwrite").partitionBy("run_id").options(**K.CSV_OPTIONS) \
-        .csv(os.path.join(out_dir, "summary_expenses"))
-    monthly = ledger.filter(F.col("posted_date").isNotNull()).groupBy(
-        "run_id", R.month_of().alias("month"), "category_group").agg(R.money_sum().alias("total_amount"))
-    monthly.write.mode("overwrite").partitionBy("run_id").options(**K.CSV_OPTIONS) \
-        .csv(os.path.join(out_dir, "monthly_categorygroup_totals_long"))
-    sources = ledger.groupBy("run_id", "source_dir", "source_file").agg(
-        F.count(F.lit(1)).alias("rows"), R.money_sum().alias("total_amount"))
-    sources.write.mode("overwrite").partitionBy("run_id").options(**K.CSV_OPTIONS) \
-        .csv(os.path.join(out_dir, "per_source_debug"))
+    summary = run_summaries(ledger, members.select("run_id").distinct())
+    dated = ledger.filter(F.col("posted_date").isNotNull())
+    amounts = [F.count(F.lit(1)).alias("count"), R.money_sum().alias("total_amount")]
+    reports = {
+        "summary_expenses": summary,
+        "category_summary": ledger.groupBy("run_id", "category_group", "category").agg(*amounts),
+        "monthly_categorygroup_totals_long": dated.groupBy(
+            "run_id", R.month_of().alias("month"), "category_group").agg(R.money_sum().alias("total_amount")),
+        "per_source_debug": ledger.groupBy("run_id", "source_dir", "source_file").agg(*amounts),
+        "category_rule_summary": ledger.groupBy("run_id", "matched_category").agg(*amounts),
+    }
+    for name, report in reports.items():
+        report.write.mode("overwrite").partitionBy("run_id").options(**K.CSV_OPTIONS).csv(os.path.join(out_dir, name))
     return summary
 
 
-def run_summaries(ledger: DataFrame) -> DataFrame:
-    """spend_summary per run: rows per (run, group, category, merchant) plus each run's total row."""
-    detail = ledger.groupBy("run_id", "category_group", "category", "description_clean").agg(
-        F.count(F.lit(1)).alias("count"), R.money_sum().alias("total_amount")
-    ).select("run_id", "category_group", "category", F.col("description_clean").alias("description"),
-             "count", "total_amount")
-    totals = ledger.groupBy("run_id").agg(F.count(F.lit(1)).alias("count"), R.money_sum().alias("total_amount")) \
-        .select("run_id", F.lit(R.ALL).alias("category_group"), F.lit(R.ALL).alias("category"),
-                F.lit(R.TOTAL).alias("description"), "count", "total_amount")
+def run_summaries(ledger: DataFrame, runs: DataFrame) -> DataFrame:
+    """spend_summary per run: rows per (run, group, category, merchant) plus each run's total
+    row, which is zero for a run of `runs` (run_id) without spending."""
+    amounts = [F.count(F.lit(1)).alias("count"), R.money_sum().alias("total_amount")]
+    detail = ledger.groupBy("run_id", "category_group", "category", "description_clean").agg(*amounts) \
+        .withColumnRenamed("description_clean", "description")
+    totals = runs.join(ledger.groupBy("run_id").agg(*amounts), "run_id", "left").select(
+        "run_id", F.lit(R.ALL).alias("category_group"), F.lit(R.ALL).alias("category"),
+        F.lit(R.TOTAL).alias("description"), F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        F.coalesce("total_amount", F.lit(0)).cast(R.TOTAL_TYPE).alias("total_amount"))
     return detail.unionByName(totals)
-

@@ -37,6 +37,11 @@ def write_report(report: DataFrame, path: str) -> None:
     report.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def write_rows(rows: DataFrame, path: str) -> None:
+    """Write row-level results as headed CSV files, as many as there are tasks; names follow the order."""
+    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
 def read_report(spark: SparkSession, path: str, columns: list[str], empty_is_null: bool = True) -> DataFrame:
     """Read a written report back as text columns.
 

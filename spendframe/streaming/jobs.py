@@ -34,6 +34,8 @@ def stage_landing_files(staged: DataFrame, folder: str, days_per_file: int = DAY
     """
     staged = L.with_data_columns(staged)
     days = batch_keys(staged, F.to_date("landed_at"))
+    if not days:
+        staged.limit(0).write.mode("append").parquet(folder)  # a landing folder must exist to be watched
     for i in range(0, len(days), days_per_file):
         chunk = days[i:i + days_per_file]
         part = staged.filter(F.to_date("landed_at").isin(chunk))
@@ -42,13 +44,18 @@ def stage_landing_files(staged: DataFrame, folder: str, days_per_file: int = DAY
 
 
 def run_stream(spark: SparkSession, landing: str, schema, root: str,
-               partials=("summary", "monthly", "sources", "rules")) -> IncrementalLedger:
-    """Consume everything in the landing folder into the ledger state under root."""
+               partials=("summary", "monthly", "sources", "rules"), after_batch=None) -> IncrementalLedger:
+    """Consume everything in the landing folder into the ledger state under root.
+
+    after_batch, if given, is called with the state after every micro-batch.
+    """
     state = IncrementalLedger(spark, os.path.join(root, "state"), partials=partials)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         state.apply(batch)
+        if after_batch is not None:
+            after_batch(state)
 
     query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", os.path.join(root, "checkpoint"))
@@ -57,11 +64,11 @@ def run_stream(spark: SparkSession, landing: str, schema, root: str,
     return state
 
 
-def _streamed(staged: DataFrame, root: str, partials) -> IncrementalLedger:
+def _streamed(staged: DataFrame, root: str, partials, after_batch=None) -> IncrementalLedger:
     spark = staged.sparkSession
     staged = L.with_data_columns(staged)
     landing = stage_landing_files(staged, os.path.join(root, "landing"))
-    return run_stream(spark, landing, staged.schema, root, partials)
+    return run_stream(spark, landing, staged.schema, root, partials, after_batch)
 
 
 def stream_expense_ledger(staged: DataFrame, root: str) -> DataFrame:
@@ -71,7 +78,15 @@ def stream_expense_ledger(staged: DataFrame, root: str) -> DataFrame:
 
 
 def stream_spend_summary(staged: DataFrame, root: str) -> DataFrame:
-    return _streamed(staged, root, ("summary",)).spend_summary()
+    """The summary table under root, replaced after every micro-batch."""
+    table = os.path.join(root, "spend_summary")
+
+    def update(state: IncrementalLedger) -> None:
+        state.spend_summary().write.mode("overwrite").parquet(table)
+
+    state = _streamed(staged, root, ("summary",), update)
+    update(state)  # an input without rows has its zero total too
+    return staged.sparkSession.read.parquet(table)
 
 
 def stream_monthly_totals(staged: DataFrame, root: str) -> DataFrame:

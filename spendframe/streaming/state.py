@@ -144,6 +144,8 @@ class IncrementalLedger:
 
     def partial(self, name: str) -> DataFrame:
         df = self._read(f"partial_{name}")
+        if df is None:  # nothing has landed yet
+            return PARTIALS[name](self.spark.createDataFrame([], f"{LG.LEDGER_SCHEMA}, {BUCKET} int"))
         return df.filter(F.col(_MARKER_KEY[name]).isNotNull())
 
     # ---- reports from the partials

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from spendframe.plans import runs as RN
 from spendframe.sources import csv_files as C
 from spendframe.sources import listing as LS
 
@@ -121,3 +122,45 @@ def test_provenance_split(spark):
     lst = listing(spark, [("/up/my dir+x/a b.csv", b"x")])
     r = LS.with_provenance(lst).first()
     assert (r.source_dir, r.source_file) == ("/up/my dir+x", "a b.csv")
+
+
+def test_dialect_fits_the_whole_file(spark):
+    """Made-up exports: a long preamble of quoted commas, apostrophe quotes, one very long cell."""
+    rows = "".join(f'"{i}, a, b, c";SHOP {i};-1,20\n' for i in range(2000))
+    late = ("Memo;Payee;Amount\n" + rows).encode()
+    apostrophes = b"Date,Payee,Amount\n1/2/2024,'A, B, C',-1\n1/3/2024,'D, E',-2\n"
+    long_cell = ("Date,Payee,Amount\n1/2/2024," + "x" * 200_000 + ",-3\n").encode()
+    lst = listing(spark, [("/up/late.csv", late), ("/up/apostrophes.csv", apostrophes), ("/up/long.csv", long_cell)])
+    found = {r.path: (r.delimiter, r.quote, r.has_header, r.columns, r.error) for r in C.profile_files(lst).collect()}
+    assert found == {"/up/late.csv": (";", '"', True, 3, None), "/up/apostrophes.csv": (",", "'", True, 3, None),
+                     "/up/long.csv": (",", '"', True, 3, None)}
+    scanned = {(r.source_file, r.line_no): (len(r.payee), r.amount) for r in C.scan_csv(lst).collect()}
+    assert len(scanned) == 2003
+    assert scanned[("late.csv", 2000)] == (9, "-1,20")
+    assert scanned[("long.csv", 1)] == (200_000, "-3")
+
+
+def test_file_report_keeps_spending_and_other_columns(spark, tmp_path):
+    """A made-up export with a 'Transaction Amount' header reaches the summary with its right total."""
+    data = b"Date,Description,Transaction Amount,Branch\n1/2/2024,SHOP,-4.50,N/A\n1/3/2024,CAFE,-5.50,North\n"
+    lst = listing(spark, [("/up/a/card.csv", data), ("/up/b/empty.csv", b"")])
+    schema = "run_id bigint, arg_no int, owner_id bigint, input_path string, output_dir string, requested_at timestamp_ntz"
+    when = dt.datetime(2024, 1, 1)
+    requests = spark.createDataFrame([(1, 1, 1, "/up/a", None, when), (2, 1, 1, "/up/b", None, when)], schema)
+    assert [r.other_columns for r in C.scan_csv(lst).orderBy("line_no").collect()] == [{"branch": None}, {"branch": "North"}]
+    summary = RN.expense_report_job(lst, requests, str(tmp_path / "job")).collect()
+    assert (summary[-1].description, summary[-1]["count"], float(summary[-1].total_amount)) == ("__TOTAL__", 2, -10.0)
+    assert [r.run_id for r in spark.read.parquet(str(tmp_path / "job" / "failed_runs")).collect()] == [2]
+    with pytest.raises(ValueError):
+        RN.expense_report_job(lst, requests.filter("run_id = 2"), str(tmp_path / "nothing"))
+
+
+def test_runs_without_spending_get_a_zero_total(spark, tmp_path):
+    """Made-up runs: one with spending, one whose only line is money received."""
+    lst = listing(spark, [("/up/a/x.csv", b"Date,Description,Debit\n1/2/2024,SHOP,4\n"),
+                          ("/up/b/y.csv", b"Date,Description,Credit\n1/2/2024,PAY,9\n")])
+    schema = "run_id bigint, arg_no int, owner_id bigint, input_path string, output_dir string, requested_at timestamp_ntz"
+    when = dt.datetime(2024, 1, 1)
+    requests = spark.createDataFrame([(1, 1, 1, "/up/a", None, when), (2, 1, 1, "/up/b", None, when)], schema)
+    rows = RN.run_request_job(lst, requests, str(tmp_path)).filter("description = '__TOTAL__'").collect()
+    assert {r.run_id: (r["count"], float(r.total_amount)) for r in rows} == {1: (1, -4.0), 2: (0, 0.0)}

@@ -85,3 +85,23 @@ def test_streams_equal_batch(spark):
         rows_of(R.source_totals(ledger), ["source_dir", "source_file", "rows", "total_amount"])
     cov_cols = ["category", "rule_hits", "total_rows", "rule_coverage_pct"]
     assert rows_of(state.rule_coverage(), cov_cols) == rows_of(AU.rule_coverage(ledger), cov_cols)
+
+
+def test_monthly_totals_mend_after_a_stop(spark):
+    """A run that stops after the ledger changed, but before the totals did, is mended by the next one."""
+    staged = landed(spark)
+    root = tempfile.mkdtemp(prefix="run-stopped-")
+    INC.monthly_totals_upsert(staged.filter("landed_at < '2024-01-03'"), root)
+    # the third day empties October 2023: apply it to the state alone, as a stopped run leaves it
+    state = INC.IncrementalLedger(spark, f"{root}/state", partials=("monthly",))
+    state.apply(staged.filter("landed_at >= '2024-01-03'"))
+    got = INC.monthly_totals_upsert(staged, root)
+    want = R.monthly_totals(LG.expense_ledger(staged))
+    cols = ["month", "category_group", "total_amount"]
+    assert rows_of(got, cols) == rows_of(want, cols)
+    assert "2023-10" not in {r.month for r in got.collect()}
+
+
+def test_streamed_summary_of_nothing_is_zero(spark):
+    rows = ST.stream_spend_summary(landed(spark).limit(0), tempfile.mkdtemp(prefix="run-nothing-")).collect()
+    assert [(r.description, r["count"], float(r.total_amount)) for r in rows] == [("__TOTAL__", 0, 0.0)]
