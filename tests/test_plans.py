@@ -1,7 +1,10 @@
 """Plan checks: the transaction path stays in the JVM and never funnels into one partition."""
 
+import re
+
 from spendframe.operators import audit as AU
-from spendframe.plans import batch
+from spendframe.plans import ledger as LG
+from spendframe.sources.tables import read_table
 
 
 def plan_text(df):
@@ -9,8 +12,12 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def ledger_of(spark, data_dir):
+    return LG.expense_ledger(read_table(spark, data_dir, "staged_rows"))
+
+
 def test_ledger_has_no_python_and_pushes_filters(spark, sf_small):
-    df = batch.expense_ledger(spark, sf_small)
+    df = ledger_of(spark, sf_small)
     text = plan_text(df)
     assert "EvalPython" not in text and "MapInPandas" not in text and "FlatMapGroupsInPandas" not in text
     formatted = df._jdf.queryExecution().explainString(
@@ -18,7 +25,15 @@ def test_ledger_has_no_python_and_pushes_filters(spark, sf_small):
     assert "PushedFilters: [IsNotNull(file_id)" in formatted
 
 
+def test_ledger_shuffles_whole_lines_once(spark, sf_small):
+    """Only the lines themselves carry merchant and category cells through a shuffle."""
+    text = plan_text(ledger_of(spark, sf_small)).split("== Initial Plan ==")[0]
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
+    assert len([keys for keys in shuffles if "memo#" in keys]) == 1
+
+
 def test_row_positions_do_not_use_a_single_partition(spark, sf_small):
-    text = plan_text(AU.index_expenses(batch.expense_ledger(spark, sf_small)))
+    """Numbered rows come from a checkpoint of a sort; only its per-partition counts meet in one task."""
+    text = plan_text(AU.index_expenses(ledger_of(spark, sf_small)))
     assert "Exchange SinglePartition" not in text.split("Window [sum(_n#")[0]
-    assert "rangepartitioning" in text or "RangePartitioning" in text or "LogicalRDD" in text or "Scan ExistingRDD" in text
+    assert "ExistingRDD" in text
