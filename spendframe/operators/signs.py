@@ -17,38 +17,54 @@ from spendframe.operators.lines import SOURCE_KEY
 
 MODES = ["debit", "amount_negative", "amount_positive", "credit_only", "unknown"]
 
+# The conventions under which a line can be spending at all.
+SPENDING_MODES = ["debit", "amount_negative", "amount_positive"]
+
 # An amount column is spending-negative when negatives reach this share of
 # positives (at least one negative, and at least floor(pos / 5)).
 POSITIVES_PER_NEGATIVE = 5
 
 
-def sign_conventions(lines: DataFrame, source_key=None) -> DataFrame:
-    """One row per source: role evidence, negative/positive counts and the mode.
+def source_evidence(lines: DataFrame, key=None) -> DataFrame:
+    """Per source: which roles hold data, and how many amounts are negative or positive.
 
     Input: lines with raw_debit, raw_credit and raw_amount. A role 'has data'
     when any line has a non-blank cell in it, parseable or not.
     """
-    key = SOURCE_KEY if source_key is None else source_key
     amount = parse_money("raw_amount")
-    agg = lines.groupBy(*key).agg(
+    return lines.groupBy(*(key or SOURCE_KEY)).agg(
         F.max(has_text("raw_debit")).alias("has_debit"),
         F.max(has_text("raw_amount")).alias("has_amount"),
         F.max(has_text("raw_credit")).alias("has_credit"),
-        F.count_if(amount < 0).alias("neg"),
-        F.count_if(amount > 0).alias("pos"),
+        F.count_if(amount < 0).cast("bigint").alias("neg"),
+        F.count_if(amount > 0).cast("bigint").alias("pos"),
+    )
+
+
+def merge_evidence(evidence: DataFrame, key=None) -> DataFrame:
+    """Evidence gathered from separate sets of lines, as if gathered from all of them."""
+    return evidence.groupBy(*(key or SOURCE_KEY)).agg(
+        *[F.max(c).alias(c) for c in ["has_debit", "has_amount", "has_credit"]],
+        *[F.sum(c).alias(c) for c in ["neg", "pos"]],
     )
+
+
+def with_mode(evidence: DataFrame) -> DataFrame:
+    """Add the sign convention that a source's evidence speaks for."""
     threshold = F.greatest(F.lit(1), F.floor(F.col("pos") / POSITIVES_PER_NEGATIVE))
-    mode = (
+    return evidence.withColumn(
+        "mode",
         F.when(F.col("has_debit"), F.lit("debit"))
         .when(F.col("has_amount") & (F.col("neg") >= threshold), F.lit("amount_negative"))
         .when(F.col("has_amount"), F.lit("amount_positive"))
         .when(F.col("has_credit"), F.lit("credit_only"))
-        .otherwise(F.lit("unknown"))
+        .otherwise(F.lit("unknown")),
     )
-    return agg.select(*key, "has_debit", "has_amount", "has_credit",
-                      F.col("neg").cast("bigint").alias("neg"),
-                      F.col("pos").cast("bigint").alias("pos"),
-                      mode.alias("mode"))
+
+
+def sign_conventions(lines: DataFrame, source_key=None) -> DataFrame:
+    """One row per source: role evidence, negative/positive counts and the mode."""
+    return with_mode(source_evidence(lines, source_key))
 
 
 def signed_amount(mode: Column | str = "mode") -> Column:

@@ -30,7 +30,7 @@ from spendframe.operators.lines import (
     LINE_KEY, SOURCE_KEY, drop_blank_rows, drop_title_rows, with_data_columns,
 )
 from spendframe.operators.roles import EXISTING_CATEGORY_ALIASES, file_facts, with_role_cells
-from spendframe.operators.signs import sign_conventions, signed_amount
+from spendframe.operators.signs import signed_amount, source_evidence, with_mode
 
 LEDGER_COLUMNS = [
     "file_id", "line_no", "owner_id", "source_dir", "source_file", "posted_date",
@@ -68,18 +68,14 @@ class LandedLines:
     group_cols: tuple = ()  # extra key columns in front of every source and line key
 
 
-def landed_lines(staged: DataFrame, check_size: bool = True, group_cols=()) -> LandedLines:
-    """Landed lines of `staged`. check_size=False skips the (cached, counted)
-    size check of the file facts and leaves the join strategy to adaptive
-    execution, for small incremental batches. group_cols are carried along
-    (for example a run id when one table holds several runs' inputs)."""
+def landed_lines(staged: DataFrame, group_cols=()) -> LandedLines:
+    """Landed lines of `staged`. group_cols are carried along (for example a
+    run id when one table holds several runs' inputs). The file facts are
+    cached; a job that handles many batches unpersists them after each."""
     staged = with_data_columns(staged)
-    if check_size:
-        facts = file_facts(staged).cache()
-        # counts source names too, so that the per-source table is covered
-        bounded = fits_broadcast(facts, extra_bytes="source_bytes")
-    else:
-        facts, bounded = file_facts(staged), False
+    facts = file_facts(staged).cache()
+    # counts source names too, so that the per-source table is covered
+    bounded = fits_broadcast(facts, extra_bytes="source_bytes")
     # Per-row work that shrinks the data (role binding against the broadcast
     # file facts, blank and title checks) runs in the scan tasks; copies of
     # re-landed lines are identical, so they are dropped afterwards with one
@@ -98,12 +94,17 @@ def description_rejects(facts: DataFrame) -> DataFrame:
     )
 
 
-def conventions_of(landed: LandedLines, source_key=None) -> DataFrame:
-    """Sign convention per source over the distinct lines (one partial
+def evidence_of(landed: LandedLines, source_key=None) -> DataFrame:
+    """Sign evidence per source over the distinct lines (one partial
     aggregation per source, so a hot source is combined inside each task)."""
     key = [*landed.group_cols, *(SOURCE_KEY if source_key is None else source_key)]
     cells = dict.fromkeys([*key, *LINE_KEY, "raw_debit", "raw_credit", "raw_amount"])
-    return sign_conventions(landed.copies.select(*cells).distinct(), key)
+    return source_evidence(landed.copies.select(*cells).distinct(), key)
+
+
+def conventions_of(landed: LandedLines, source_key=None) -> DataFrame:
+    """Sign convention per source."""
+    return with_mode(evidence_of(landed, source_key))
 
 
 def signed_lines(landed: LandedLines, source_key=None) -> DataFrame:

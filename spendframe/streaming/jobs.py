@@ -1,13 +1,11 @@
 """Structured Streaming jobs over landing rows.
 
 Landed rows are read as a file stream in landing order; every micro-batch
-is applied to the bucketed ledger state with foreachBatch (see state.py),
-which re-signs and relabels every source the batch touches and replaces
-that source's partial aggregates. Stream progress lives in the query's
-checkpoint folder; the state tables are rewritten by whole partitions, so
-a micro-batch replayed after a failure leaves the same state. Lines landed
-twice collapse, and late rows simply update their month's partials: no
-watermark ever drops them.
+is added to the ledger state with foreachBatch (see state.py). Stream
+progress lives in the query's checkpoint folder; a micro-batch has its own
+part of the state, so one that is replayed after a failure leaves the same
+state. Late rows simply add to their month's totals: no watermark ever drops
+them.
 """
 
 from __future__ import annotations
@@ -53,7 +51,7 @@ def run_stream(spark: SparkSession, landing: str, schema, root: str,
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state.apply(batch)
+        state.apply(batch, batch_id)
         if after_batch is not None:
             after_batch(state)
 

@@ -1,22 +1,23 @@
 """Incrementally maintained ledger state, shared by the resumable batch jobs
 and the streaming jobs.
 
-Landed rows arrive in batches. A source's sign convention depends on all of
-its lines, so a new file can re-sign a source's earlier rows. The state is
-therefore kept per source bucket (a hash of directory and file name):
-
-* lines/    the distinct raw lines, partitioned by bucket;
-* ledger/   the expense ledger of those lines, partitioned by bucket;
-* partial_<name>/  per-bucket partial aggregates of a report.
-
-Applying a batch rewrites only the buckets its sources fall in: their lines
-are merged, their ledger rows recomputed from all of their lines (so
-convention changes revise earlier rows), and their partial aggregates
-replaced. Reports are then a small aggregation over the partials. Every
-bucket rewrite is an idempotent overwrite of whole partitions, so replaying
-a batch after a failure gives the same state. Each rewritten bucket also
-gets one marker row (null file_id) so a bucket that loses all its rows is
-still overwritten; readers drop markers.
+A source's sign convention depends on all of its lines, so a new file can
+turn a source's earlier income into spending, and the other way round. To
+keep earlier batches untouched even then, nothing is stored under one
+convention only. Each batch adds:
+
+* entries/   its labelled lines, one row per convention under which the line
+  is spending, with the amount it has there (most lines have one or two);
+* evidence/  per source, what the batch's lines say about the convention;
+* partial_<name>/  totals of the entries per source, convention and report key.
+
+Readers add up the evidence, which settles each source's convention, and keep
+the entries or totals that belong to it. A batch costs as much as its own
+lines, however long the history is.
+
+Every table has one folder per batch, and a batch overwrites its own folders
+only, so replaying it after a failure gives the same state. Copies of a line
+have its landing time, so they arrive in one batch and collapse there.
 """
 
 from __future__ import annotations
@@ -29,153 +30,109 @@ from pyspark.sql import functions as F
 from spendframe.functions.rules import DEFAULT_GROUPS, DEFAULT_RULES, GroupMap, KeywordRules
 from spendframe.operators import audit as AU
 from spendframe.operators import reports as R
-from spendframe.operators.lines import with_data_columns
+from spendframe.operators.joins import join_side
+from spendframe.operators.lines import SOURCE_KEY
+from spendframe.operators.signs import SPENDING_MODES, merge_evidence, signed_amount, with_mode
 from spendframe.plans import ledger as LG
 
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 16
-
-
-def source_bucket(buckets: int):
-    return F.pmod(F.xxhash64("source_dir", "source_file"), F.lit(buckets)).cast("int")
-
-
-def _partial_summary(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy(BUCKET, "category_group", "category", "description_clean").agg(
-        F.count(F.lit(1)).alias("count"), F.sum("signed_amount").alias("total_amount"))
-
-
-def _partial_monthly(ledger: DataFrame) -> DataFrame:
-    dated = ledger.filter(F.col("posted_date").isNotNull())
-    return dated.groupBy(BUCKET, R.month_of().alias("month"), "category_group").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("signed_amount").alias("total_amount"))
-
-
-def _partial_sources(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy(BUCKET, "source_dir", "source_file").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("signed_amount").alias("total_amount"))
+# Report keys of the partial totals kept beside source and convention.
+PARTIALS = {
+    "summary": ["category_group", "category", "description_clean"],
+    "monthly": ["month", "category_group"],
+    "sources": [],
+    "rules": ["matched_category"],
+}
 
+ENTRY_SCHEMA = f"{LG.LEDGER_SCHEMA}, mode string"
+EVIDENCE_SCHEMA = ("source_dir string, source_file string, has_debit boolean, has_amount boolean, "
+                   "has_credit boolean, neg bigint, pos bigint")
 
-def _partial_rules(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy(BUCKET, "matched_category").agg(F.count(F.lit(1)).alias("n"))
 
+def _partial_schema(name: str) -> str:
+    keys = ", ".join(f"{c} string" for c in [*SOURCE_KEY, "mode", *PARTIALS[name]])
+    return f"{keys}, rows bigint, total_amount decimal(28,4)"
 
-PARTIALS = {
-    "summary": _partial_summary,
-    "monthly": _partial_monthly,
-    "sources": _partial_sources,
-    "rules": _partial_rules,
-}
 
-_MARKER_KEY = {"summary": "count", "monthly": "rows", "sources": "rows", "rules": "n"}
+def spending_entries(lines: DataFrame) -> DataFrame:
+    """One row per line and convention under which the line is spending."""
+    options = F.array(*[F.struct(F.lit(m).alias("mode"), signed_amount(F.lit(m)).alias("signed_amount"))
+                        for m in SPENDING_MODES])
+    return lines.select("*", F.inline(F.filter(options, lambda o: o["signed_amount"] < 0)))
 
 
 class IncrementalLedger:
-    """Bucketed ledger state under `root` (a shared folder)."""
+    """Ledger state under `root` (a shared folder)."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS,
-                 partials=("summary", "monthly", "sources", "rules"),
+    def __init__(self, spark: SparkSession, root: str, partials=tuple(PARTIALS),
                  rules: KeywordRules = DEFAULT_RULES, groups: GroupMap = DEFAULT_GROUPS):
         self.spark = spark
         self.root = root
-        self.buckets = buckets
         self.partials = list(partials)
         self.rules = rules
         self.groups = groups
-        AU.ensure_checkpoint_dir(spark)
 
-    def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
-
-    def _exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+    def _read(self, name: str, schema: str) -> DataFrame:
+        path = os.path.join(self.root, name)
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
-
-    def _read(self, name: str, touched=None) -> DataFrame | None:
-        if not self._exists(name):
-            return None
-        df = self.spark.read.parquet(self.path(name))
-        return df if touched is None else df.filter(F.col(BUCKET).isin(touched))
-
-    def _overwrite(self, df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(BUCKET).parquet(self.path(name))
-
-    def _markers(self, touched, like: DataFrame) -> DataFrame:
-        marks = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
-        return like.unionByName(marks, allowMissingColumns=True)
-
-    def apply(self, batch: DataFrame) -> list[int]:
-        """Merge a batch of landed rows; returns the buckets it rewrote.
-
-        Lines are an append-only log per bucket (copies collapse when the
-        ledger is built, as landed lines are de-duplicated there), so adding
-        a batch never rewrites earlier lines; the ledger and partials of the
-        touched buckets are recomputed from their whole log and overwrite
-        their partitions.
-        """
-        batch = with_data_columns(batch).withColumn(BUCKET, source_bucket(self.buckets))
-        touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
-        if not touched:
-            return touched
-        batch.write.mode("append").partitionBy(BUCKET).parquet(self.path("lines"))
-
-        lines = self._read("lines", touched).drop(BUCKET)
-        landed = LG.landed_lines(lines, check_size=False)
-        signed = LG.signed_lines(landed)
-        spending = signed.filter(F.col("signed_amount") < 0)
-        ledger = LG.label_lines(spending, self.rules, self.groups).select(*LG.LEDGER_COLUMNS) \
-            .withColumn(BUCKET, source_bucket(self.buckets))
-        self._overwrite(self._markers(touched, ledger), "ledger")
-
-        fresh = self._read("ledger", touched).filter(F.col("file_id").isNotNull())
+        if not fs.exists(hadoop_path):  # nothing has landed yet
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _write(self, df: DataFrame, name: str, batch_id) -> str:
+        folder = os.path.join(self.root, name, f"_batch={batch_id}")
+        df.write.mode("overwrite").parquet(folder)
+        return folder
+
+    def apply(self, batch: DataFrame, batch_id) -> None:
+        """Add a batch of landed rows, or replace the batch of the same id."""
+        landed = LG.landed_lines(batch)
+        entries = LG.label_lines(spending_entries(landed.lines), self.rules, self.groups)
+        written = self._write(entries.select(*LG.LEDGER_COLUMNS, "mode"), "entries", batch_id)
+        self._write(LG.evidence_of(landed), "evidence", batch_id)
+        landed.facts.unpersist()
+
+        fresh = self.spark.read.schema(ENTRY_SCHEMA).parquet(written).withColumn("month", R.month_of())
         for name in self.partials:
-            part = PARTIALS[name](fresh)
-            self._overwrite(self._markers(touched, part), f"partial_{name}")
-        return touched
+            rows = fresh.filter(F.col("month").isNotNull()) if name == "monthly" else fresh
+            totals = rows.groupBy(*SOURCE_KEY, "mode", *PARTIALS[name]).agg(
+                F.count(F.lit(1)).alias("rows"), F.sum("signed_amount").alias("total_amount"))
+            self._write(totals, f"partial_{name}", batch_id)
+
+    def conventions(self) -> DataFrame:
+        """Each source's sign convention after all batches so far."""
+        return with_mode(merge_evidence(self._read("evidence", EVIDENCE_SCHEMA))).select(*SOURCE_KEY, "mode")
+
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        return join_side(rows, self.conventions(), [*SOURCE_KEY, "mode"])
 
     def ledger(self) -> DataFrame:
-        df = self._read("ledger")
-        if df is None:
-            return self.spark.createDataFrame([], LG.LEDGER_SCHEMA)
-        return df.filter(F.col("file_id").isNotNull()).drop(BUCKET)
+        return self._settled(self._read("entries", ENTRY_SCHEMA)).select(*LG.LEDGER_COLUMNS)
 
-    def partial(self, name: str) -> DataFrame:
-        df = self._read(f"partial_{name}")
-        if df is None:  # nothing has landed yet
-            return PARTIALS[name](self.spark.createDataFrame([], f"{LG.LEDGER_SCHEMA}, {BUCKET} int"))
-        return df.filter(F.col(_MARKER_KEY[name]).isNotNull())
+    def totals(self, name: str) -> DataFrame:
+        """Rows and total amount per report key (and source, for "sources")."""
+        keys = PARTIALS[name] or SOURCE_KEY
+        return self._settled(self._read(f"partial_{name}", _partial_schema(name))).groupBy(*keys).agg(
+            F.sum("rows").alias("rows"), F.sum("total_amount").cast(R.TOTAL_TYPE).alias("total_amount"))
 
-    # ---- reports from the partials
+    # ---- reports from the partial totals
 
     def spend_summary(self) -> DataFrame:
-        p = self.partial("summary")
-        ledger_like = p.groupBy("category_group", "category", "description_clean").agg(
-            F.sum("count").alias("count"), F.sum("total_amount").alias("total_amount"))
-        detail = ledger_like.select(
-            "category_group", "category", F.col("description_clean").alias("description"),
-            F.col("count").cast("bigint"), F.col("total_amount").cast(R.TOTAL_TYPE))
-        total = p.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("count"),
-                      R.money_sum("total_amount").alias("total_amount")).select(
+        totals = self.totals("summary")
+        detail = totals.select("category_group", "category", F.col("description_clean").alias("description"),
+                               F.col("rows").alias("count"), "total_amount")
+        total = totals.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("count"),
+                           R.money_sum("total_amount").alias("total_amount")).select(
             F.lit(R.ALL).alias("category_group"), F.lit(R.ALL).alias("category"),
             F.lit(R.TOTAL).alias("description"), "count", "total_amount")
         return detail.unionByName(total)
 
     def monthly_totals(self) -> DataFrame:
-        p = self.partial("monthly")
-        return p.groupBy("month", "category_group").agg(
-            F.sum("rows").alias("rows"), F.sum("total_amount").cast(R.TOTAL_TYPE).alias("total_amount")
-        ).filter(F.col("rows") > 0).select("month", "category_group", "total_amount")
+        return self.totals("monthly").select("month", "category_group", "total_amount")
 
     def source_totals(self) -> DataFrame:
-        p = self.partial("sources")
-        return p.groupBy("source_dir", "source_file").agg(
-            F.sum("rows").cast("bigint").alias("rows"), F.sum("total_amount").cast(R.TOTAL_TYPE).alias("total_amount")
-        ).filter(F.col("rows") > 0)
+        return self.totals("sources")
 
     def rule_coverage(self) -> DataFrame:
-        p = self.partial("rules")
-        per_label = p.groupBy("matched_category").agg(F.sum("n").alias("n"))
+        per_label = self.totals("rules").select("matched_category", F.col("rows").alias("n"))
         return AU.rule_coverage_from_counts(per_label, self.rules)

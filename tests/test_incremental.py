@@ -94,7 +94,7 @@ def test_monthly_totals_mend_after_a_stop(spark):
     INC.monthly_totals_upsert(staged.filter("landed_at < '2024-01-03'"), root)
     # the third day empties October 2023: apply it to the state alone, as a stopped run leaves it
     state = INC.IncrementalLedger(spark, f"{root}/state", partials=("monthly",))
-    state.apply(staged.filter("landed_at >= '2024-01-03'"))
+    state.apply(staged.filter("landed_at >= '2024-01-03'"), "2024-01-03")
     got = INC.monthly_totals_upsert(staged, root)
     want = R.monthly_totals(LG.expense_ledger(staged))
     cols = ["month", "category_group", "total_amount"]
