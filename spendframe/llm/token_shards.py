@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,35 +15,21 @@ from spendframe.llm.common import staged
 
 #: How byte-level vocabularies split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: No piece of PATTERN goes on from a visible character to white space, so these parts can be encoded alone.
-PART = re.compile(r"\s*\S+|\s+")
-#: Encoded parts a task remembers; it starts anew beyond.
-REMEMBERED = 1 << 18
 ROUNDS = 6
 
 
 class Tokenizer:
-    """Byte-level tokenizer that reuses the ids of repeated words."""
+    """Byte-level tokenizer with an id of its own for the end of a text."""
 
     def __init__(self, ranks: dict[bytes, int]):
         import tiktoken
 
         self.end = max(ranks.values(), default=-1) + 1
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        for part in PART.findall(text):
-            ids = self.known.get(part)
-            if ids is None:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                ids = self.encoding.encode_ordinary(part)
-                if len(part) < 64:
-                    self.known[part] = ids
-            out += ids
-        return out
+
+    def encode(self, text: str) -> np.ndarray:
+        """The whole text's ids and the end id."""
+        return np.append(self.encoding.encode_to_numpy(text, disallowed_special=()), np.uint32(self.end))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -69,7 +54,7 @@ def token_sequences(docs: DataFrame, ranks: dict[bytes, int], length: int = 1024
             for start in range(0, batch.num_rows, 256):  # what is held at once stays small
                 rows = []
                 for doc, text in zip(*(c.to_pylist() for c in batch.slice(start, 256).columns), strict=True):
-                    ids = np.array([*tokenizer.encode(text or ""), tokenizer.end], dtype=kind)
+                    ids = tokenizer.encode(text or "").astype(kind)
                     for piece, at in enumerate(range(0, len(ids), length)):
                         own = ids[at : at + length]
                         full = np.full(length, tokenizer.end, dtype=kind)
