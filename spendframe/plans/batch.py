@@ -461,7 +461,7 @@ def resume_after_stop(spark, data_dir):
 
 
 def monthly_totals_upsert(spark, data_dir):
-    """Monthly group totals kept current day by day, touched months only."""
+    """Monthly group totals kept current batch by batch, changed months only."""
     return INC.monthly_totals_upsert(_staged(spark, data_dir), K.scratch_dir(spark, "monthly_totals_upsert"),
                                      days_per_batch=INC.DAYS_PER_BATCH)
 
