@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import html as entities
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -95,6 +96,11 @@ def branches(path: str) -> list[str]:
     return [path[: m.end()] for m in re.finditer(r"\[[^\]]*\]", path)]
 
 
+def digest(lines: Iterable[str]) -> int:
+    """64-bit hash of lines of text."""
+    return int.from_bytes(hashlib.blake2b("\n".join(lines).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 def host_of(url: Column) -> Column:
     """Lower-case host of a url; empty without one."""
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#:]+)", 1)), F.lit(""))
@@ -106,25 +112,31 @@ def dull_branches(pages: DataFrame, least_pages: int = 8, importance: float = 0.
     The pages of a host are merged into a tree of branches. A branch's
     importance is the entropy of its texts over the pages that have it, as a
     share of the most it could be: 0 if all say the same, 1 if all differ.
+    Pages with the same text count once, so an article that a site serves many
+    times isn't taken for decoration.
     Branches on least_pages pages or more and below `importance` are dull.
     Only elements with class, id or role count: plain paragraphs are never dull.
     """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            hosts, names, texts = [], [], []
+            hosts, contents, names, texts = [], [], [], []
             for host, page in zip(b.column(0).to_pylist(), b.column(1), strict=True):
                 inside: dict[str, list[str]] = {}
-                for path, aside, text in blocks(page.as_py()):
+                found = blocks(page.as_py())
+                for path, aside, text in found:
                     for up in () if aside else branches(path):
                         inside.setdefault(up, []).append(text)
                 hosts += [host] * len(inside)
+                contents += [digest(text for _, aside, text in found if not aside)] * len(inside)
                 names += inside
-                texts += ["\n".join(t) for t in inside.values()]
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in (hosts, names, texts)], ["host", "branch", "text"])
+                texts += map(digest, inside.values())
+            cols = [pa.array(hosts, pa.string()), pa.array(contents, pa.int64()), pa.array(names, pa.string()), pa.array(texts, pa.int64())]
+            yield pa.RecordBatch.from_arrays(cols, ["host", "content", "branch", "text"])
 
-    said = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(each, "host string, branch string, text string")
-    said = said.groupBy("host", "branch", F.xxhash64("text").alias("text")).agg(F.count("*").alias("n"))
+    said = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(each, "host string, content bigint, branch string, text bigint")
+    said = said.groupBy("host", "branch", "content").agg(F.min("text").alias("text"))
+    said = said.groupBy("host", "branch", "text").agg(F.count("*").alias("n"))
     total = said.groupBy("host", "branch").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("s"))
     entropy = (F.log("all") - F.col("s") / F.col("all")) / F.log("all")
     return total.where((F.col("all") >= least_pages) & (entropy < importance)).groupBy("host").agg(F.collect_list("branch").alias("dull"))

@@ -247,3 +247,11 @@ def test_page_texts(spark):
     assert got[3] == "Title 3\nOne & two three\nNext 3"
     assert got[99].endswith("Next 99\nPrinted by Velm Press")  # one page doesn't show what its site repeats
     assert (got[100], got[101], got[102]) == ("", "", "plain text")
+
+
+def test_copies_of_an_article_are_not_decoration(spark):
+    rows = [(i, "http://c.example/x", f"""<body><div class="ad">Buy {i}</div><{tag} class="post"><p>Story {max(i, 7)} of the day</{tag}>
+            <div class="stamp">Printed by Velm Press</div></body>""") for tag in ("article", "div") for i in range(10)]
+    for part in (rows[:10], rows[10:]):
+        got = page_text.page_texts(spark.createDataFrame(part, "page_id bigint, url string, html string")).collect()
+        assert {r.page_id: r.text.split("\n")[0] for r in got} == {i: f"Story {max(i, 7)} of the day" for i in range(10)}
