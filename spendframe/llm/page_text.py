@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import html as entities
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,38 +20,41 @@ MARK = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)
 SPACES = re.compile(r"\s+")
 #: Elements whose content is never text of the page.
 RAW = frozenset("script style template noscript textarea title iframe object svg math canvas".split())
-#: Elements that hold no content.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that begin a block of their own.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 header hgroup html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements that stand beside the text, and words in class, id or role that say so.
-ASIDE = frozenset("nav footer aside form head button select dialog menu".split())
+#: Elements of text: without class, id or role they are no branch of their own in a site's tree.
+TEXT = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th tbody thead tfoot pre blockquote caption figcaption summary center address".split())
+#: Elements that HTML itself sets beside the text.
+ASIDE = frozenset("nav footer aside head button select dialog menu".split())
+#: Words in class, id or role that hint at it.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo"
     " promoted related reply replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN = frozenset(["article", "main"])
+#: Signs in class, id or role that would read as parts of a path.
+PATH_SIGNS = re.compile(r"[/\[\]]")
 
 
-def blocks(html: str | None) -> list[tuple[str, bool, str]]:
-    """(branch, aside, text) of a page's blocks in order.
+def blocks(html: str | None) -> tuple[list[tuple[str, str]], dict[str, list[str]]]:
+    """(branch, text) of a page's blocks in order, and the child elements of each branch.
 
-    branch is the path of elements with their class, id and role; aside tells
-    that one of them stands beside the text by its name.
+    branch is the path of elements with their class, id and role.
     """
     html = html or ""
-    out: list[tuple[str, bool, str]] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    out: list[tuple[str, str]] = []
+    children: dict[str, list[str]] = defaultdict(list)
+    stack: list[tuple[str, str]] = [("", "")]
     text: list[str] = []
 
     def close() -> None:
         line = SPACES.sub(" ", entities.unescape("".join(text))).strip()
         if line:
-            out.append((stack[-1][1], stack[-1][2], line))
+            out.append((stack[-1][1], line))
         text.clear()
 
     at = 0
@@ -66,6 +71,7 @@ def blocks(html: str | None) -> list[tuple[str, bool, str]]:
                     while stack.pop()[0] != tag:
                         pass
             continue
+        name = tag
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
@@ -76,24 +82,93 @@ def blocks(html: str | None) -> list[tuple[str, bool, str]]:
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th") and stack[-1][0] == tag or stack[-1][0] == "p":
                 stack.pop()
             marks = " ".join(sorted(a or b or c for _, a, b, c in MARK.findall(m[3]))) if m[3] else ""
-            words = set(re.split(r"[^a-z]+", marks.lower())) if marks else set()
-            aside = stack[-1][2] or tag in ASIDE or bool(words & ASIDE_WORDS) or tag == "header" and "article" not in stack[-1][1]
-            stack.append((tag, f"{stack[-1][1]}/{tag}" + (f"[{marks}]" if marks else ""), aside))
+            name += f"[{PATH_SIGNS.sub('.', marks)}]" if marks else ""
+            children[stack[-1][1]].append(name)
+            stack.append((tag, f"{stack[-1][1]}/{name}"))
+            continue
+        children[stack[-1][1]].append(name)
     text.append(html[at:])
     close()
-    return out
+    return out, children
+
+
+@lru_cache(1 << 14)
+def branches(path: str) -> tuple[str, ...]:
+    """The branches that a path lies in from the root on, itself included."""
+    return tuple(path[: m.end()] for m in re.finditer(r"/[^/]*", path))
+
+
+@lru_cache(1 << 14)
+def element(branch: str) -> str:
+    """Name of a branch's last element."""
+    return branch.rpartition("/")[2].partition("[")[0]
+
+
+@lru_cache(1 << 14)
+def beside(branch: str) -> str:
+    """Whether a branch's last element stands beside the text: "surely", "maybe" or not at all ("")."""
+    up, _, last = branch.rpartition("/")
+    tag, _, marks = last.partition("[")
+    if tag in ASIDE:
+        return "surely"
+    if tag in ("html", "body"):
+        return ""
+    hint = tag == "form" or tag == "header" and "article" not in map(element, branches(up))
+    return "maybe" if hint or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", marks.lower())) else ""
+
+
+@lru_cache(1 << 14)
+def sections(path: str) -> tuple[str, ...]:
+    """The branches of a path that a site's tree judges; none inside elements that are surely beside the text."""
+    ups = branches(path)
+    if any(beside(up) == "surely" for up in ups):
+        return ()
+    return tuple(up for up in ups if element(up) not in ("html", "body") and (up.endswith("]") or element(up) not in TEXT))
 
 
-def main_blocks(html: str | None, dull: frozenset[str] = frozenset()) -> list[str]:
-    """Texts of the blocks that make up the article; dull branches go with all they hold."""
-    own = [(b, t) for b, aside, t in blocks(html) if not aside]
-    inside = [(b, t) for b, t in own if not MAIN.isdisjoint(re.split(r"[/\[]", b))]
-    return [t for b, t in inside or own if not (dull and any(up in dull for up in branches(b)))]
+def article_branches(paths: Iterable[str]) -> frozenset[str]:
+    """The page's main element, else its first article, with all that they lie in."""
+    found = []
+    for path in paths:
+        ups = sections(path)
+        for up in ups:
+            if element(up) in MAIN:
+                found.append((element(up) != "main", any(beside(b) for b in branches(up)), len(found), branches(up)))
+    return frozenset(min(found)[3]) if found else frozenset()
 
 
-def branches(path: str) -> list[str]:
-    """The marked branches that a path lies in: those that end in an element with class, id or role."""
-    return [path[: m.end()] for m in re.finditer(r"\[[^\]]*\]", path)]
+def wrappers(found: list[tuple[str, str]]) -> set[str]:
+    """Branches that divide into others and hold over half of the text that isn't surely beside it."""
+    size, split, total = Counter(), set(), 0
+    for path, text in found:
+        if ups := sections(path):
+            split.update(ups[:-1])
+            for up in ups:
+                size[up] += len(text)
+        if not any(beside(up) == "surely" for up in branches(path)):
+            total += len(text)
+    return {up for up in split if 2 * size[up] > total}
+
+
+def main_blocks(found: list[tuple[str, str]], dull: frozenset[str] = frozenset(), telling: frozenset[str] = frozenset()) -> list[str]:
+    """Texts of the blocks that make up the article; a branch that is left out goes with all it holds.
+
+    What a site's tree found dull is left out, and what it found telling stays.
+    Of other branches, class, id and role decide. A branch that holds the
+    article always stays.
+    """
+    paths = dict.fromkeys(path for path, _ in found)
+    article = article_branches(paths)
+    stay = article or wrappers(found)
+
+    def left_out(b: str) -> bool:
+        if b in article:
+            return False
+        return b in dull or beside(b) == "surely" or beside(b) == "maybe" and b not in telling and b not in stay
+
+    own = {path for path in paths if not any(map(left_out, branches(path)))}
+    inside = {path for path in own if not MAIN.isdisjoint(map(element, branches(path)))}
+    return [text for path, text in found if path in (inside or own)]
 
 
 def digest(lines: Iterable[str]) -> int:
@@ -106,61 +181,84 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#:]+)", 1)), F.lit(""))
 
 
-def dull_branches(pages: DataFrame, least_pages: int = 8, importance: float = 0.3) -> DataFrame:
-    """(host, dull): branches of each site that say much the same on all pages.
+def judged_branches(pages: DataFrame, least_pages: int = 8, importance: float = 0.3) -> DataFrame:
+    """(host, dull, telling): branches of each site that say much the same on all pages, and those that don't.
 
-    The pages of a host are merged into a tree of branches. A branch's
+    The pages of a host are merged into a tree of branches. A branch's content
     importance is the entropy of its texts over the pages that have it, as a
-    share of the most it could be: 0 if all say the same, 1 if all differ.
-    Pages with the same text count once, so an article that a site serves many
-    times isn't taken for decoration.
-    Branches on least_pages pages or more and below `importance` are dull.
-    Only elements with class, id or role count: plain paragraphs are never dull.
+    share of the most it could be: 0 if all say the same, 1 if all differ. Its
+    presentation importance is the same for the order of its child elements,
+    and weighs the more, the more such layouts there are. A branch is dull if
+    its content, and content and presentation together, stay below
+    `importance`. Pages with the same article count once, so an article that a
+    site serves many times isn't taken for decoration. Branches on fewer than
+    least_pages such pages are not judged, nor are those that hold the article
+    and plain paragraphs, headings and cells.
     """
+    names = ["host", "content", "branch", "text", "layout"]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            hosts, contents, names, texts = [], [], [], []
+            rows = []
             for host, page in zip(b.column(0).to_pylist(), b.column(1), strict=True):
-                inside: dict[str, list[str]] = {}
-                found = blocks(page.as_py())
-                for path, aside, text in found:
-                    for up in () if aside else branches(path):
-                        inside.setdefault(up, []).append(text)
-                hosts += [host] * len(inside)
-                contents += [digest(text for _, aside, text in found if not aside)] * len(inside)
-                names += inside
-                texts += map(digest, inside.values())
-            cols = [pa.array(hosts, pa.string()), pa.array(contents, pa.int64()), pa.array(names, pa.string()), pa.array(texts, pa.int64())]
-            yield pa.RecordBatch.from_arrays(cols, ["host", "content", "branch", "text"])
-
-    said = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(each, "host string, content bigint, branch string, text bigint")
-    said = said.groupBy("host", "branch", "content").agg(F.min("text").alias("text"))
-    said = said.groupBy("host", "branch", "text").agg(F.count("*").alias("n"))
-    total = said.groupBy("host", "branch").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("s"))
-    entropy = (F.log("all") - F.col("s") / F.col("all")) / F.log("all")
-    return total.where((F.col("all") >= least_pages) & (entropy < importance)).groupBy("host").agg(F.collect_list("branch").alias("dull"))
+                found, children = blocks(page.as_py())
+                article = article_branches(dict.fromkeys(path for path, _ in found))
+                inside: dict[str, list[str]] = defaultdict(list)
+                for path, text in found:
+                    for up in sections(path):
+                        if up not in article:
+                            inside[up].append(text)
+                content = digest(main_blocks(found)) if inside else 0
+                rows += [(host, content, up, digest(texts), digest(children[up])) for up, texts in inside.items()]
+            kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
+            cols = zip(*rows, strict=True) if rows else [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cols, kinds, strict=True)], names)
+
+    schema = "host string, content bigint, branch string, text bigint, layout bigint"
+    seen = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(each, schema)
+    seen = seen.groupBy("host", "branch", "content").agg(F.min("text").alias("text"), F.min("layout").alias("layout"))
+    seen = seen.select("host", "branch", F.posexplode(F.array("text", "layout")).alias("side", "value"))
+    seen = seen.groupBy("host", "branch", "side", "value").agg(F.count("*").alias("n"))
+
+    def entropy(side: int) -> Column:
+        spread = F.sum(F.when(F.col("side") == side, F.col("n") * F.log("n")).otherwise(0.0))
+        n = F.sum(F.when(F.col("side") == side, F.col("n")).otherwise(0))
+        return 1 - spread / (n * F.log(F.greatest(n, F.lit(2))))
+
+    tree = seen.groupBy("host", "branch").agg(
+        F.sum(F.when(F.col("side") == 0, F.col("n"))).alias("pages"),
+        entropy(0).alias("content"),
+        entropy(1).alias("presentation"),
+        F.pow(F.lit(0.9), F.sum("side")).alias("rest"),
+    )
+    both = (1 - F.col("rest")) * F.col("presentation") + F.col("rest") * F.col("content")
+    dull = F.greatest("content", both) < importance
+    return tree.where(F.col("pages") >= least_pages).groupBy("host").agg(
+        F.collect_list(F.when(dull, F.col("branch"))).alias("dull"), F.collect_list(F.when(~dull, F.col("branch"))).alias("telling")
+    )
 
 
 def page_texts(pages: DataFrame, **options) -> DataFrame:
     """(page_id, url, text, n_chars) of every page: the article, one block a line.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and comments are left out by their elements' names and, where a site shows
-    it, as dull branches. A page without article or main element gives all that
-    is left. Null and empty pages, and pages of such parts alone, have an empty
-    text. A null url belongs to a site of its own.
+    Scripts, styles, navigation, footers and asides are left out, and what the
+    site's pages show to be decoration. Where a site has too few pages to show
+    it, names of classes, ids and roles tell adverts, notices, comments and the
+    like. A page without article or main element gives all that is left. Null
+    and empty pages, and pages of such parts alone, have an empty text. A null
+    url belongs to a site of its own.
     """
-    dull = broadcast_if_small(staged(dull_branches(pages, **options)))
-    rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host")).join(dull, "host", "left")
+    judged = broadcast_if_small(staged(judged_branches(pages, **options)))
+    rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host")).join(judged, "host", "left")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             texts = [
-                "\n".join(main_blocks(page.as_py(), frozenset(d.as_py() or ()))) for page, d in zip(b.column(2), b.column(3), strict=True)
+                "\n".join(main_blocks(blocks(page.as_py())[0], frozenset(dull.as_py() or ()), frozenset(telling.as_py() or ())))
+                for page, dull, telling in zip(*b.columns[2:], strict=True)
             ]
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    out = rows.select("page_id", "url", "html", "dull").mapInArrow(each, f"page_id {kind}, url string, text string")
+    out = rows.select("page_id", "url", "html", "dull", "telling").mapInArrow(each, f"page_id {kind}, url string, text string")
     return out.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -255,3 +255,23 @@ def test_copies_of_an_article_are_not_decoration(spark):
     for part in (rows[:10], rows[10:]):
         got = page_text.page_texts(spark.createDataFrame(part, "page_id bigint, url string, html string")).collect()
         assert {r.page_id: r.text.split("\n")[0] for r in got} == {i: f"Story {max(i, 7)} of the day" for i in range(10)}
+
+
+def test_names_do_not_remove_the_article(spark):
+    story = "<p>A long story of the old town of Velm and its river</p>"
+    pages = [
+        f'<body class="has-sidebar"><div class="content">{story}</div><div class="sidebar"><p>Links</p></div>',
+        f'<body><div class="layout no-sidebar"><div class="content">{story}</div><div class="share">Send</div></div>',
+        f'<body><form id="page"><main class="with-comments w-1/2">{story}<div class="comments">First!</div></main></form>',
+        '<body><div class="cookie"><p>We use them</p></div>',
+    ]
+    rows = [(i, f"http://{i}.example/", html) for i, html in enumerate(pages)]
+    got = {r.page_id: r.text for r in page_text.page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {0: story[3:-4], 1: story[3:-4], 2: story[3:-4], 3: ""}
+
+
+def test_site_tree_overrules_names_and_weighs_layouts(spark):
+    rows = [(i, "http://d.example/", f"""<body><article><p>Story {i}</p><div class="notice">Road {i} is closed</div><div class="share">Send</div>
+            <div class="plain">Printed by Velm Press</div><div class="figures">Figures{'<img src=x>' * i}</div></article>""") for i in range(10)]
+    got = {r.page_id: r.text for r in page_text.page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: f"Story {i}\nRoad {i} is closed\nFigures" for i in range(10)}
