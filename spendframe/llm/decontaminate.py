@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import repeat
@@ -19,13 +18,6 @@ from spendframe.llm.toxicity import tokens
 INDEX_BYTES = 32 << 20
 #: Postings whose largest weight is kept together.
 BLOCK = 64
-SENTENCE_END = re.compile(r"[.!?](?=\s+\S)|\n(?=\s*\S)")
-
-
-def question_and_answer(text: str) -> tuple[str, str]:
-    """An item's last sentence is its answer, what stands before it the question."""
-    ends = [m.end() for m in SENTENCE_END.finditer(text)]
-    return (text[: ends[-1]], text[ends[-1] :]) if ends else (text, "")
 
 
 def shingles(words: list[bytes], n: int) -> set[tuple[bytes, ...]]:
@@ -35,18 +27,19 @@ def shingles(words: list[bytes], n: int) -> set[tuple[bytes, ...]]:
 class ItemIndex:
     """Inverted index of test items; an item's BM25 weights are scaled to add up to 1.
 
+    An item is its id and text, with its answer after them if it has one.
     A passage's score for an item is the weight of the item's words that it
     has: 1 if it has all of them.
     """
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float = 0.6, overlap: float = 0.8, shingle: int = 5):
+    def __init__(self, items: list[tuple], threshold: float = 0.6, overlap: float = 0.8, shingle: int = 5):
         self.threshold, self.overlap, self.shingle = threshold, overlap, shingle
         self.items = []
-        for item_id, text in items:
-            question, answer = question_and_answer(text)
-            words = tokens(text)
+        for item_id, text, *answers in items:
+            answer = " ".join(a for a in answers if a)
+            words = tokens(f"{text} {answer}")
             if words:
-                self.items.append((item_id, words, tokens(question), set(tokens(answer))))
+                self.items.append((item_id, words, tokens(text), set(tokens(answer))))
         self.stride = max((len(x[1]) for x in self.items), default=1)
         postings = defaultdict(list)
         rare = defaultdict(list)
@@ -175,21 +168,23 @@ class ItemIndex:
 
 
 def item_indexes(items: DataFrame, **options) -> Iterator[ItemIndex]:
-    """Indexes of bounded size that together hold every item of (item_id, text)."""
-    items = items.where("text IS NOT NULL").select("item_id", "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    """Indexes of bounded size that together hold every item of (item_id, text) or (item_id, text, answer)."""
+    answer = F.col("answer") if "answer" in items.columns else F.lit(None)
+    items = items.where("text IS NOT NULL").select("item_id", "text", F.coalesce(answer.cast("string"), F.lit("")).alias("answer"))
+    size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer"))).first()[0] or 0
     parts = -(-size // INDEX_BYTES)
     for k in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).collect()
-        yield ItemIndex(sorted((r.item_id, r.text) for r in rows if r.item_id is not None), **options)
+        yield ItemIndex(sorted((r.item_id, r.text, r.answer) for r in rows if r.item_id is not None), **options)
 
 
 def contamination(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """(doc_id, item_id, word, score, question_overlap, answer_overlap): test items found in docs.
 
     An item is found where a passage holds `overlap` (0.8) of its five-word
-    shingles and of its answer's words; a text shorter than a shingle is one
-    shingle. Case and ASCII punctuation don't count. A document has one row
+    shingles; a text shorter than a shingle is one shingle. If items have a
+    column `answer` beside the question in `text`, both make up the item, and
+    the passage must hold as much of the answer's words too. Case and ASCII punctuation don't count. A document has one row
     for each item, that of its best passage from word `word` on. Null and
     empty texts and items have no row; without items the result is empty.
     """

@@ -148,13 +148,22 @@ def test_contamination(spark, docs, empty):
     fill = " ".join(f"filler{i}" for i in range(200))
     rows = table(spark, [(1, f"{fill} {item} {fill}", "a"), (2, fill, "a"), (3, item.upper(), None), (4, None, None), (None, item, "a"),
                          (5, item.replace("green Ossa", "grey Narn"), "a")])
-    items = spark.createDataFrame([(9, item), (10, None), (11, "")], "item_id bigint, text string")
+    question, answer = item.split("? ")
+    items = spark.createDataFrame([(9, question, answer), (10, None, None), (11, "", None)], "item_id bigint, text string, answer string")
     got = decontaminate.contamination(rows, items).collect()
     assert {(r.doc_id, r.item_id) for r in got} == {(1, 9), (3, 9), (None, 9)}
     assert {r.doc_id for r in decontaminate.drop_contaminated(rows, items).collect()} == {2, 4, 5}
     assert decontaminate.contamination(rows, items.limit(0)).count() == 0 == decontaminate.contamination(empty, items).count()
 
 
+def test_near_copy_of_an_item_without_answer_column(spark):
+    item = "The broad green Ossa runs through the old town of Velm and on to the sea past nine mills. Er."
+    rows = table(spark, [(1, item, "a"), (2, item.replace("Er.", "Sie."), "a"), (3, item[:40], "a")])
+    items = spark.createDataFrame([(9, item)], "item_id bigint, text string")
+    assert {r.doc_id for r in decontaminate.contamination(rows, items).collect()} == {1, 2}
+    assert {r.doc_id for r in decontaminate.drop_contaminated(rows, items).collect()} == {3}
+
+
 def test_poisson_copies_reach_target_weights(spark, empty):
     docs = table(spark, [(i, "word" * 5, "big" if i % 10 else "small") for i in range(4000)] + [(-1, None, None)])
     mixed = mixing.mix_sources(docs, {"big": 1, "small": 1}, copy_column="n")
