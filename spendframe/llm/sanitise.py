@@ -68,44 +68,44 @@ def personal_data(text: Column, kind: str) -> Column:
     return F.when(there, found).otherwise(F.array().cast(SPAN))
 
 
-def disclosing_terms(docs: DataFrame, base: DataFrame, around: int = 40, support: int = 3, threshold: float = 0.5) -> DataFrame:
+def words(text: Column) -> Column:
+    """The different words of a text; those inside e-mail addresses don't count."""
+    hint, pattern = KINDS["email"]
+    plain = F.when(F.contains(text, F.lit(hint)), F.regexp_replace(text, pattern, " ")).otherwise(text)
+    return F.filter(F.array_distinct(F.split(plain, NOT_LETTERS)), lambda w: F.length(w) > 2)
+
+
+def disclosing_terms(docs: DataFrame, base: DataFrame, support: int = 3, threshold: float = 0.5) -> DataFrame:
     """(doc_id, terms): words of each document that give a protected value away.
 
-    A term is a word of three letters or more within `around` characters of a
-    value. It discloses the value if, of all documents with the term, a share
-    of `threshold` or more have it by that value, that is if knowing the term
-    leaves at most log2(1 / threshold) bits open. The same must hold among the
-    surroundings of all values, which rules out common words before the
-    corpus is searched. The value must stand by the term in `support`
-    different surroundings: copies of a text count once.
+    A term is a word of three letters or more, anywhere in the text. It
+    discloses a value if, of all texts with the term, a share of `threshold`
+    or more hold the value, that is if knowing the term leaves at most
+    log2(1 / threshold) bits open. `support` texts must hold both. Copies of a
+    text count once. The same share must hold among the texts with protected
+    values, which rules out common words before the corpus is searched.
     """
-    near = base.select("text", F.explode(F.concat(*KINDS)).alias("m")).select(
-        F.lower("m.value").alias("value"),
-        F.substring("text", F.greatest(F.col("m.start") - around + 1, F.lit(1)).cast("int"), F.least(F.col("m.start"), F.lit(around)).cast("int")).alias("left"),
-        F.substring("text", (F.col("m.end") + 1).cast("int"), F.lit(around)).alias("right"),
+    held = base.select(F.xxhash64("text").alias("copy"), F.explode(F.concat(*KINDS)).alias("m"))
+    held = staged(held.select("copy", F.xxhash64(F.lower("m.value")).alias("value")).distinct())
+    often = held.groupBy("value").agg(F.count("*").alias("n")).where(F.col("n") >= support)
+    held = held.join(often, "value").groupBy("copy").agg(F.collect_list(F.struct("value", "n")).alias("held"))
+    texts = base.select(F.xxhash64("text").alias("copy"), "text").dropDuplicates(["copy"])
+    texts = staged(texts.join(broadcast_if_small(staged(held)), "copy").withColumn("most", F.array_max(F.transform("held", lambda v: v["n"]))))
+    near = texts.select("held", "most", F.explode(words(F.col("text"))).alias("term"))
+    beside = near.groupBy("term").agg(F.count("*").alias("beside"), F.max("most").alias("most"))
+    beside = beside.where((F.col("beside") >= support) & (F.col("most") >= threshold * F.col("beside"))).drop("most")
+    pairs = near.drop("most").join(broadcast_if_small(staged(beside)), "term").select(
+        "term", "beside", F.explode(F.filter("held", lambda v: v["n"] >= threshold * F.col("beside"))["value"]).alias("value")
     )
-
-    def whole(side: str, first: bool) -> Column:  # the outermost word may be cut
-        words = F.split(side, NOT_LETTERS)
-        n = F.greatest(F.size(words) - 1, F.lit(0))
-        return F.slice(words, F.lit(2) if first else F.lit(1), n)
-
-    context = F.xxhash64("left", "right")
-    words = F.array_distinct(F.concat(whole("left", True), whole("right", False)))
-    pairs = near.select("value", context.alias("context"), F.explode(words).alias("term")).where("length(term) > 2")
-    together = staged(pairs.distinct().groupBy("term", "value").agg(F.count("context").alias("together")))
-    beside = together.groupBy("term").agg(F.sum("together").alias("beside"))
-    together = together.where(F.col("together") >= support).join(beside, "term")
-    together = staged(together.where(F.col("together") >= threshold * F.col("beside")).drop("beside"))
-    terms = together.select("term").distinct()
+    together = pairs.groupBy("term", "value").agg(F.count("*").alias("together"), F.first("beside").alias("beside"))
+    together = together.where((F.col("together") >= support) & (F.col("together") >= threshold * F.col("beside")))
+    terms = staged(together.groupBy("term").agg(F.max("together").alias("together")))
     if terms.count() <= SMALL_TERMS:
         terms = F.broadcast(terms)
-    said = docs.where("doc_id IS NOT NULL").select(
-        "doc_id", F.xxhash64("text").alias("copy"), F.explode(F.array_distinct(F.split("text", NOT_LETTERS))).alias("term")
-    )
+    said = docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("copy"), F.explode(words(F.col("text"))).alias("term"))
     said = staged(said.join(terms, "term"))
-    spread = said.select("term", "copy").distinct().groupBy("term").agg(F.count("copy").alias("documents"))
-    telling = together.join(spread, "term").where(F.col("together") >= threshold * F.col("documents")).select("term").distinct()
+    spread = said.select("term", "together", "copy").distinct().groupBy("term", "together").agg(F.count("copy").alias("documents"))
+    telling = spread.where(F.col("together") >= threshold * F.col("documents")).select("term")
     return said.join(telling, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 

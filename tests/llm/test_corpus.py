@@ -232,6 +232,16 @@ def test_personal_data_and_disclosing_terms(spark, empty):
     assert sanitise.span_report(sanitise.find_personal_data(empty)).count() == 0
 
 
+def test_disclosing_terms_far_from_the_value_and_at_the_edges(spark):
+    # addresses and names are invented
+    far = " ".join(["some plain words"] * 20)
+    rows = [(i, f"Zebulon {far} {'abcdefgh'[i] * 4} {far} zeb@mail.example", "a") for i in range(4)]
+    rows += [(10 + i, f"{'abcdefgh'[i] * 5} plain words ann@mail.example Anna", "a") for i in range(4)]
+    rows += [(20, "Zebulon and Anna", "a")] + [(i, f"some plain words note {i}", "a") for i in range(30, 50)]
+    found = {r.doc_id: r.spans for r in sanitise.span_report(sanitise.find_personal_data(table(spark, rows))).collect()}
+    assert found[20] == "term:0:7,term:12:16" and found[0].count("term") == found[10].count("term") == 1 and found[30] == ""
+
+
 def test_fixity_audit(spark):
     pages = spark.createDataFrame([(i, f"http://h/{i}", "é" * (i * 37 % 5000)) for i in range(300)] + [(None, None, None)], "page_id bigint, url string, html string")
     records = fixity.archive_records(pages, per_archive=100)
