@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendframe.llm import decontaminate, fingerprints, mixing, page_text, sanitise, simhash, substrings, token_shards, toxicity
+from spendframe.llm import (
+    decontaminate, filter_audit, fingerprints, mixing, page_text, sanitise, shingle_groups, simhash, substrings, token_shards,
+    toxicity, whitening,
+)
 from spendframe.llm.common import read_documents
 
 
@@ -63,3 +66,20 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that large sources shrink and small ones grow, in random order."""
     return mixing.mix_sources(read_documents(spark, data_dir))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each quality filter removes from each source, in every order of the filters."""
+    return filter_audit.filter_interactions(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the components that explain most of their variance, scaled to equal variance."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    rows = vectors.select("vec_id", whitening.grid_steps(F.col("embedding")).alias("x"))
+    return whitening.whiten(rows).select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of word shingles and the group of documents that share nearly all of theirs."""
+    return shingle_groups.linked_documents(read_documents(spark, data_dir))
