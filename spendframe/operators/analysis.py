@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from spendframe.functions.dates import parse_date
 from spendframe.functions.money import parse_money
 from spendframe.functions.rules import DEFAULT_GROUPS, GroupMap, group_of
-from spendframe.functions.text import has_text, strip_ws, upper_text
+from spendframe.functions.text import clean_description, has_text, strip_ws, upper_text
 from spendframe.operators.lines import DATE_COLUMNS, SOURCE_KEY
 from spendframe.operators.reports import TOTAL_TYPE, money_sum, month_of
+from spendframe.operators.signs import refund
 
 MERCHANT_KEY = "description_clean"
 
@@ -190,3 +191,37 @@ def late_landing_files(staged: DataFrame, days: int = 90) -> DataFrame:
     return late.filter(F.col("newest_posted").isNotNull() & (F.col("days_late") > days)).select(
         "file_id", "source_dir", "source_file", "newest_posted", "landed", "days_late"
     ).orderBy(F.desc("days_late"), "file_id")
+
+
+def trend_alerts(owner_months: DataFrame, months: int = 6, least_months: int = 3) -> DataFrame:
+    """Months in which a holder spends over twice or under half of the trailing average in a group.
+
+    owner_months comes from owner_monthly_spend. The average runs over those of
+    the preceding calendar months that have a row, least_months of them at
+    least; a month without a row may lack its export, so it isn't taken as zero.
+    """
+    number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
+    before = Window.partitionBy("owner_id", "category_group").orderBy("_number").rangeBetween(-months, -1)
+    rows = owner_months.select("owner_id", "month", "category_group", (-F.col("total_amount")).cast(TOTAL_TYPE).alias("spend"),
+                               number.alias("_number"))
+    rows = rows.withColumns({"_n": F.count(F.lit(1)).over(before), "_sum": F.sum("spend").over(before)})
+    # products of exact amounts, as a rounded average would misjudge exact doubles and halves
+    direction = F.when(F.col("spend") * F.col("_n") > 2 * F.col("_sum"), "up") \
+        .when(2 * F.col("spend") * F.col("_n") < F.col("_sum"), "down")
+    return rows.filter(F.col("_n") >= least_months).select(
+        "owner_id", "month", "category_group", "spend",
+        (F.col("_sum").cast("double") / F.col("_n")).alias("trailing_average"), direction.alias("direction"),
+    ).filter(F.col("direction").isNotNull())
+
+
+def merchant_refunds(signed: DataFrame) -> DataFrame:
+    """Per holder and merchant with both: what was spent, what came back, and the difference.
+
+    signed: lines with their source's mode, role cells and signed amount.
+    """
+    spending = F.when(F.col("signed_amount") < 0, -F.col("signed_amount"))
+    lines = signed.select("owner_id", clean_description("raw_description").alias(MERCHANT_KEY),
+                          spending.alias("spent"), refund().alias("refunded"))
+    out = lines.filter(F.col(MERCHANT_KEY) != "").groupBy("owner_id", MERCHANT_KEY).agg(
+        F.sum("spent").cast(TOTAL_TYPE).alias("spent"), F.sum("refunded").cast(TOTAL_TYPE).alias("refunded"))
+    return out.dropna(subset=["spent", "refunded"]).withColumn("net", F.col("spent") - F.col("refunded"))

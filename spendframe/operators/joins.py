@@ -31,3 +31,16 @@ def join_side(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if small_is_bounded is None:
         small_is_bounded = fits_broadcast(small)
     return big.join(F.broadcast(small) if small_is_bounded else small, on, how)
+
+
+def join_spread(big: DataFrame, small: DataFrame, key: str, spread_by: list[str], parts: int = 32) -> DataFrame:
+    """Left join in which rows of a very frequent key, or of a null key, are shared out among tasks.
+
+    A small side that fits is broadcast. Otherwise it is repeated for each of
+    the parts that the big side's rows are dealt into by spread_by.
+    """
+    if fits_broadcast(small):
+        return big.join(F.broadcast(small), key, "left")
+    repeated = small.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = big.withColumn("_part", F.pmod(F.xxhash64(*spread_by), F.lit(parts)).cast("int"))
+    return dealt.join(repeated, [key, "_part"], "left").drop("_part")

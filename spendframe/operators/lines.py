@@ -84,10 +84,13 @@ def title_line(columns=None):
     return (F.size(filled) == 1) & F.lower(F.element_at(filled, 1)).startswith("table ")
 
 
-def drop_title_rows(df: DataFrame, first_line_col: str = "first_line_no", columns=None) -> DataFrame:
-    """Drop each file's first line when it is a title line; later look-alikes stay.
+def title_row(first_line_col: str = "first_line_no", columns=None):
+    """True for a file's first line when it is a title line; later look-alikes are data.
 
     Needs the file's lowest line_no in first_line_col (see first_lines).
     """
-    is_title = (F.col("line_no") == F.col(first_line_col)) & title_line(columns)
-    return df.filter(~F.coalesce(is_title, F.lit(False)))
+    return F.coalesce((F.col("line_no") == F.col(first_line_col)) & title_line(columns), F.lit(False))
+
+
+def drop_title_rows(df: DataFrame, first_line_col: str = "first_line_no", columns=None) -> DataFrame:
+    return df.filter(~title_row(first_line_col, columns))

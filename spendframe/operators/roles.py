@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendframe.operators.joins import join_side
+
 # Role aliases in priority order.
 ROLE_ALIASES = {
     "description": ["description", "details", "payee", "memo"],
@@ -28,17 +30,19 @@ def _alias_columns() -> list[str]:
     return [c for aliases in ROLE_ALIASES.values() for c in aliases]
 
 
-def file_facts(staged: DataFrame) -> DataFrame:
+def file_facts(staged: DataFrame, *more: Column) -> DataFrame:
     """Per file: the column chosen for each role, its first line_no and its source's names.
 
     source_bytes is the length of the source's directory and file name. A column is present in a file when some row of it has a non-null cell.
+    more: further aggregates per file.
     One partial aggregation over the raw rows, so copies of a line and skewed
     files cost nothing extra.
     """
     present = [F.max(F.col(c).isNotNull()).alias(f"has_{c}") for c in _alias_columns()]
     source = F.concat_ws("/", "source_dir", "source_file")
     agg = staged.groupBy("file_id").agg(
-        F.min("line_no").alias("first_line_no"), F.max(F.octet_length(source)).alias("source_bytes"), *present)
+        F.min("line_no").alias("first_line_no"), F.max(F.octet_length(source)).alias("source_bytes"), *present, *more)
+    added = [c for c in agg.columns if c not in ("file_id", "first_line_no", "source_bytes") and not c.startswith("has_")]
     chosen = {}
     for role, aliases in ROLE_ALIASES.items():
         expr = None
@@ -46,7 +50,7 @@ def file_facts(staged: DataFrame) -> DataFrame:
             test = F.col(f"has_{a}")
             expr = F.when(test, F.lit(a)) if expr is None else expr.when(test, F.lit(a))
         chosen[f"{role}_col"] = expr
-    return agg.select("file_id", "first_line_no", "source_bytes", *[v.alias(k) for k, v in chosen.items()])
+    return agg.select("file_id", "first_line_no", "source_bytes", *[v.alias(k) for k, v in chosen.items()], *added)
 
 
 def bind_roles(staged: DataFrame) -> DataFrame:
@@ -88,3 +92,20 @@ def align_roles(lines_with_facts: DataFrame) -> DataFrame:
         F.col("posted_date").alias("raw_posted_date"),
         existing_category_cell().alias("raw_existing_category"),
     )
+
+
+def layout_drift(staged: DataFrame) -> DataFrame:
+    """Files that bind other columns than most files of their source, with both layouts.
+
+    Every file counts once. Of equally frequent layouts the one landed first is
+    the usual one.
+    """
+    source, columns = ["source_dir", "source_file"], [f"{r}_col" for r in ROLES]
+    files = file_facts(staged, *[F.min(c).alias(c) for c in (*source, "landed_at")]).select(
+        "file_id", *source, "landed_at", F.struct(*columns).alias("layout"))
+    layouts = files.groupBy(*source, "layout").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("landed_at", "file_id")).alias("first"))
+    usual = F.min(F.struct((-F.col("n")).alias("fewer"), "first", "layout"))
+    usual = layouts.groupBy(*source).agg(usual["layout"].alias("usual"))
+    other = join_side(files, usual, source).filter(~F.col("layout").eqNullSafe(F.col("usual")))
+    return other.select("file_id", *source, "layout.*", *[F.col(f"usual.{c}").alias(f"usual_{c}") for c in columns])

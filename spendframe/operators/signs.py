@@ -85,3 +85,17 @@ def signed_amount(mode: Column | str = "mode") -> Column:
         .when(mode == "credit_only", zero)
     )
     return value.cast(MONEY_TYPE)
+
+
+def refund(mode: Column | str = "mode") -> Column:
+    """What a line brings back under its source's mode; null when it is no refund.
+
+    debit: the credit when above 0, else the size of a debit below 0;
+    amount_negative: the amount when above 0; amount_positive: the size of an
+    amount below 0.
+    """
+    mode = F.col(mode) if isinstance(mode, str) else mode
+    debit, credit, amount = (parse_money(f"raw_{role}") for role in ("debit", "credit", "amount"))
+    return (F.when(mode == "debit", F.when(credit > 0, credit).when(debit < 0, -debit))
+            .when(mode == "amount_negative", F.when(amount > 0, amount))
+            .when(mode == "amount_positive", F.when(amount < 0, -amount)))

@@ -17,11 +17,13 @@ from spendframe.functions.text import clean_description as clean_text, strip_ws
 from spendframe.operators import lines as L
 from spendframe.operators import reports as R
 from spendframe.operators.labels import existing_category as existing_category_of
-from spendframe.operators.roles import EXISTING_CATEGORY_ALIASES, align_roles, bind_roles as bind_roles_op
+from spendframe.operators.roles import EXISTING_CATEGORY_ALIASES, align_roles, bind_roles as bind_roles_op, layout_drift
 from spendframe.operators import analysis as AN
 from spendframe.operators import approx as AP
 from spendframe.operators import audit as AU
 from spendframe.operators import enriched as EN
+from spendframe.operators import history as HI
+from spendframe.operators import purchases as PU
 from spendframe.operators import rulesets as RS
 from spendframe.operators.labels import with_labels
 from spendframe.operators.roles import with_role_cells
@@ -527,3 +529,65 @@ def run_request_job(spark, data_dir):
     """Every run request executed; returns each run's summary rows."""
     return RN.run_request_job(_listing(spark, data_dir), read_table(spark, data_dir, "run_requests"),
                               K.scratch_dir(spark, "run_request_job"))
+
+
+def unbound_headers(spark, data_dir):
+    """Header names of exported files that play no known role, to find missing aliases."""
+    return CF.unbound_headers(_listing(spark, data_dir))
+
+
+# ---------------------------------------------------------------- accounts exported again and again
+
+def _feed(spark, data_dir) -> DataFrame:
+    return L.with_data_columns(read_table(spark, data_dir, "feed_rows"))
+
+
+def overlap_free_ledger_job(spark, data_dir):
+    """Expense ledger in which a purchase found in several exports of an account counts once."""
+    ledger = J.overlap_free_ledger_job(_feed(spark, data_dir), K.scratch_dir(spark, "overlap_free_ledger_job"))
+    return ledger.select("file_id", "line_no", "owner_id", "source_dir", "day", "description_clean", "signed_amount",
+                         "category", "category_group")
+
+
+def recurring_charges(spark, data_dir):
+    """Equal charges that an account holder pays month after month, such as subscriptions and rent."""
+    return PU.recurring_charges(PU.with_day(LG.expense_rows(_feed(spark, data_dir))))
+
+
+def source_layout_drift(spark, data_dir):
+    """Files that use other columns than their source usually does; such files can lose spending."""
+    return layout_drift(_feed(spark, data_dir))
+
+
+# ---------------------------------------------------------------- checks and suggestions
+
+def category_trend_alerts(spark, data_dir):
+    """Months in which a holder's spend in a group is far from its trailing average."""
+    return AN.trend_alerts(AN.owner_monthly_spend(_ledger(spark, data_dir)))
+
+
+def landing_reconciliation_job(spark, data_dir):
+    """What became of every landed line, counted per source."""
+    return J.landing_reconciliation_job(_staged(spark, data_dir), K.scratch_dir(spark, "landing_reconciliation_job"))
+
+
+def label_from_history_job(spark, data_dir):
+    """Expenses that nothing labelled get the label that users gave the same merchant before."""
+    ledger = J.label_from_history_job(_staged(spark, data_dir), read_table(spark, data_dir, "labelled_rows"),
+                                      K.scratch_dir(spark, "label_from_history_job"))
+    return ledger.select("file_id", "line_no", "description_clean", "signed_amount", "label_source", "category", "category_group")
+
+
+def keyword_suggestions(spark, data_dir):
+    """Words that no rule knows yet and that nearly always go with one label."""
+    return HI.keyword_suggestions(read_table(spark, data_dir, "labelled_rows"))
+
+
+def merchant_refunds(spark, data_dir):
+    """What each holder spent at a merchant next to what came back from it."""
+    return AN.merchant_refunds(LG.signed_lines(LG.landed_lines(_staged(spark, data_dir))))
+
+
+def rule_set_diff(spark, data_dir):
+    """Expense rows that two custom rule sets label differently, to review a rule change."""
+    return RS.rule_set_diff(_ledger(spark, data_dir), read_table(spark, data_dir, "keyword_rules"))

@@ -17,9 +17,13 @@ from spendframe.functions.rules import DEFAULT_GROUPS, DEFAULT_RULES, GroupMap,
 from spendframe.functions.text import strip_ws
 from spendframe.operators import audit as AU
 from spendframe.operators import enriched as EN
+from spendframe.operators import history as H
+from spendframe.operators import outcomes as O
+from spendframe.operators import purchases as P
 from spendframe.operators import reports as R
-from spendframe.operators.lines import with_data_columns
-from spendframe.operators.roles import file_facts
+from spendframe.operators.joins import join_side
+from spendframe.operators.lines import SOURCE_KEY, with_data_columns
+from spendframe.operators.roles import file_facts, with_role_cells
 from spendframe.plans import ledger as LG
 from spendframe.sinks import reports as K
 
@@ -93,3 +97,57 @@ def enriched_report_job(labelled: DataFrame, out_dir: str) -> DataFrame:
     K.write_by_group(detail, EN.enriched_group_summary(typed), os.path.join(out_dir, "grouped_tables"))
     K.write_report(EN.enriched_monthly_totals(typed), os.path.join(out_dir, "monthly_categorygroup_totals_long"))
     return summary
+
+
+def overlap_free_ledger_job(staged: DataFrame, out_dir: str, rules: KeywordRules = DEFAULT_RULES,
+                            groups: GroupMap = DEFAULT_GROUPS) -> DataFrame:
+    """Ledger and reports of exports that overlap, with each purchase counted once.
+
+    Writes lines/ with the partitions part=ledger and part=dropped, the spend
+    summary and the monthly totals, and returns the ledger.
+    """
+    expenses = P.with_day(LG.expense_rows(staged, rules, groups))
+    marked = P.mark_counted(expenses.select(*LG.LEDGER_COLUMNS, "day"), P.file_landings(staged))
+    path = os.path.join(out_dir, "lines")
+    marked.withColumn("part", F.when(F.col("counted"), "ledger").otherwise("dropped")).drop("counted") \
+        .write.mode("overwrite").partitionBy("part").parquet(path)
+    schema = marked.drop("counted").withColumn("part", F.lit("")).schema
+    ledger = staged.sparkSession.read.schema(schema).parquet(path).filter(F.col("part") == "ledger").drop("part")
+    K.write_report(R.spend_summary(ledger), os.path.join(out_dir, "summary_expenses"))
+    K.write_report(R.monthly_totals(ledger, date_col="day"), os.path.join(out_dir, "monthly_categorygroup_totals_long"))
+    return ledger
+
+
+def landing_reconciliation_job(staged: DataFrame, out_dir: str) -> DataFrame:
+    """Lines per source and outcome, so that no spending is lost unseen.
+
+    Writes lines/ (each line's outcome) and quarantine/ (the cells of lines that
+    may be spending but can't be read), and returns the counts.
+    """
+    spark = staged.sparkSession
+    staged = with_data_columns(staged)
+    landed = LG.landed_lines(staged)
+    modes = LG.conventions_of(landed).select(*SOURCE_KEY, "mode")
+    lines = with_role_cells(join_side(staged, landed.facts, "file_id", small_is_bounded=landed.bounded))
+    lines = join_side(lines, modes, SOURCE_KEY, "left", small_is_bounded=landed.bounded)
+    outcomes = O.line_outcomes(lines)
+    path = os.path.join(out_dir, "lines")
+    outcomes.write.mode("overwrite").parquet(path)
+    outcomes = spark.read.schema(outcomes.schema).parquet(path)
+    outcomes.filter(F.col("cells").isNotNull()).select("file_id", "line_no", *SOURCE_KEY, "outcome", "cells.*") \
+        .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    return O.outcome_counts(outcomes)
+
+
+def label_from_history_job(staged: DataFrame, labelled: DataFrame, out_dir: str, rules: KeywordRules = DEFAULT_RULES,
+                           groups: GroupMap = DEFAULT_GROUPS) -> DataFrame:
+    """Ledger whose unlabelled rows take the label that users gave their merchant before.
+
+    Writes the relabelled ledger and the spend summary over it, and returns the ledger.
+    """
+    ledger = H.label_from_history(LG.expense_ledger(staged, rules, groups), H.merchant_labels(labelled), groups)
+    path = os.path.join(out_dir, "ledger")
+    ledger.write.mode("overwrite").parquet(path)
+    ledger = staged.sparkSession.read.schema(ledger.schema).parquet(path)
+    K.write_report(R.spend_summary(ledger), os.path.join(out_dir, "summary_expenses"))
+    return ledger

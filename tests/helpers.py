@@ -17,11 +17,15 @@ STAGED_SCHEMA = (
 
 
 def staged_rows(spark, files):
-    """Landed rows from {(file_id, source_dir, source_file): [dict of cells, ...]}."""
+    """Landed rows from {(file_id, source_dir, source_file): [dict of cells, ...]}.
+
+    Lines belong to owner 1 and landed on 2024-03-01 unless their cells say otherwise.
+    """
     rows = []
     for (file_id, source_dir, source_file), lines in files.items():
         for i, cells in enumerate(lines):
-            rows.append((file_id, i + 1, 1, source_dir, source_file, dt.datetime(2024, 3, 1),
+            rows.append((file_id, i + 1, cells.get("owner_id", 1), source_dir, source_file,
+                         cells.get("landed_at", dt.datetime(2024, 3, 1)),
                          *[cells.get(c) for c in DATA_COLUMNS]))
     return spark.createDataFrame(rows, STAGED_SCHEMA)
 

@@ -34,8 +34,8 @@ def test_pivot_takes_any_number_of_months(spark):
 
 def test_file_with_long_cell_other_headers_and_missing_words(spark):
     text = "Date,Description,Transaction Amount\n2024-01-02," + "x" * 200_000 + ",-5.00\n2024-01-03,shop,N/A\n"
-    _, names, rows = csv_files.parse_file(text.encode())
-    assert names[2] == "transaction_amount" and len(rows[0][1]) == 200_000
+    parsed = csv_files.parse_file(text.encode())
+    assert parsed.names()[2] == "transaction_amount" and len(parsed.rows[0][1]) == 200_000
     assert csv_files._unique(["a", "a", "a_2"]) == ["a", "a_3", "a_2"]
     listing = spark.createDataFrame([(1, 1, "/in/a.csv", len(text), bytearray(text.encode()))],
                                     "file_id bigint, owner_id bigint, path string, length bigint, content binary")
