@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendframe.llm.common import broadcast_if_small, staged
+
 
 def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, temperature: float = 0.5) -> DataFrame:
     """(source, rate): how often a document of each source should appear on average.
@@ -67,20 +69,20 @@ def mix_sources(
 
     The number is the Poisson quantile of a hash of seed, doc_id and text at
     the source's repetition rate, so a rerun repeats the same rows. Rows equal
-    in both get equal numbers. copy_column counts a row's copies from 1; None
-    leaves it out. Empty and null texts are mixed like any other. The order is
+    in both get equal numbers. copy_column counts a row's copies from 1, in
+    place of a column of that name if docs has one; None leaves it out. Empty and null texts are mixed like any other. The order is
     that of a hash of row and copy: range partitions, each sorted.
     """
-    rates = repetition_rates(docs, weights, temperature).select(
+    rates = broadcast_if_small(staged(repetition_rates(docs, weights, temperature).select(
         F.col("source").alias("_source"), F.col("rate").alias("_rate")
-    )
+    )))
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(2.0**53)
     rows = docs.join(rates, docs["source"].eqNullSafe(F.col("_source"))).withColumn(
         "_n", F.when(F.col("_rate") > 0, poisson_count(uniform, F.col("_rate"))).otherwise(0)
     )
     rows = rows.where("_n > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_n")))
     order = F.xxhash64(F.lit(seed + 1), "doc_id", "_copy", F.length("text"))
-    kept = [F.col(f"`{c}`") for c in docs.columns]
+    kept = [F.col(f"`{c}`") for c in docs.columns if not copy_column or c.lower() != copy_column.lower()]
     if copy_column:
         kept.append(F.col("_copy").alias(copy_column))
     return rows.withColumn("_order", order).orderBy("_order").select(*kept)

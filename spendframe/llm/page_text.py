@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from spendframe.llm.common import broadcast_if_small, staged
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>""", re.S)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^"'>]|"[^"]*"|'[^']*')*+)>""", re.S)
 MARK = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SPACES = re.compile(r"\s+")
 #: Elements whose content is never text of the page.
-RAW = frozenset("script style template noscript textarea title iframe object svg math canvas".split())
+RAW = frozenset("script style template noscript textarea title iframe object svg math canvas button select datalist".split())
+#: Elements nested deeper belong to the branch of the last one above.
+DEEPEST = 256
 #: Elements that begin a block of their own.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form"
@@ -28,7 +30,7 @@ BLOCKS = frozenset(
 #: Elements of text: without class, id or role they are no branch of their own in a site's tree.
 TEXT = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th tbody thead tfoot pre blockquote caption figcaption summary center address".split())
 #: Elements that HTML itself sets beside the text.
-ASIDE = frozenset("nav footer aside head button select dialog menu".split())
+ASIDE = frozenset("nav footer aside head dialog menu".split())
 #: Words in class, id or role that hint at it.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent"
@@ -57,11 +59,13 @@ def blocks(html: str | None) -> tuple[list[tuple[str, str]], dict[str, list[str]
             out.append((stack[-1][1], line))
         text.clear()
 
-    at = 0
-    while m := TAG.search(html, at):
+    at, last = 0, html.rfind(">") + 1  # no tag ends after the last >
+    while m := TAG.search(html, at, last):
         text.append(html[at : m.start()])
         at = m.end()
         if not m[2]:
+            if m[0].startswith("<!--") and not m[0].endswith("-->"):
+                at = len(html)
             continue
         tag = m[2].lower()
         if m[1]:
@@ -84,10 +88,11 @@ def blocks(html: str | None) -> tuple[list[tuple[str, str]], dict[str, list[str]
             marks = " ".join(sorted(a or b or c for _, a, b, c in MARK.findall(m[3]))) if m[3] else ""
             name += f"[{PATH_SIGNS.sub('.', marks)}]" if marks else ""
             children[stack[-1][1]].append(name)
-            stack.append((tag, f"{stack[-1][1]}/{name}"))
+            up = stack[-1][1]
+            stack.append((tag, f"{up}/{name}" if len(stack) < DEEPEST else up))
             continue
         children[stack[-1][1]].append(name)
-    text.append(html[at:])
+    text.append(html[at:].partition("<!--")[0])
     close()
     return out, children
 
@@ -150,12 +155,12 @@ def wrappers(found: list[tuple[str, str]]) -> set[str]:
     return {up for up in split if 2 * size[up] > total}
 
 
-def main_blocks(found: list[tuple[str, str]], dull: frozenset[str] = frozenset(), telling: frozenset[str] = frozenset()) -> list[str]:
+def main_blocks(found: list[tuple[str, str]], dull: frozenset[str] = frozenset()) -> list[str]:
     """Texts of the blocks that make up the article; a branch that is left out goes with all it holds.
 
-    What a site's tree found dull is left out, and what it found telling stays.
-    Of other branches, class, id and role decide. A branch that holds the
-    article always stays.
+    Branches go that class, id or role mark as comments, adverts and the like,
+    and those that a site's tree found dull. A branch that holds the article
+    always stays.
     """
     paths = dict.fromkeys(path for path, _ in found)
     article = article_branches(paths)
@@ -164,7 +169,7 @@ def main_blocks(found: list[tuple[str, str]], dull: frozenset[str] = frozenset()
     def left_out(b: str) -> bool:
         if b in article:
             return False
-        return b in dull or beside(b) == "surely" or beside(b) == "maybe" and b not in telling and b not in stay
+        return b in dull or beside(b) == "surely" or beside(b) == "maybe" and b not in stay
 
     own = {path for path in paths if not any(map(left_out, branches(path)))}
     inside = {path for path in own if not MAIN.isdisjoint(map(element, branches(path)))}
@@ -182,7 +187,7 @@ def host_of(url: Column) -> Column:
 
 
 def judged_branches(pages: DataFrame, least_pages: int = 8, importance: float = 0.3) -> DataFrame:
-    """(host, dull, telling): branches of each site that say much the same on all pages, and those that don't.
+    """(host, dull): branches of each site that say much the same on all pages.
 
     The pages of a host are merged into a tree of branches. A branch's content
     importance is the entropy of its texts over the pages that have it, as a
@@ -234,17 +239,17 @@ def judged_branches(pages: DataFrame, least_pages: int = 8, importance: float =
     both = (1 - F.col("rest")) * F.col("presentation") + F.col("rest") * F.col("content")
     dull = F.greatest("content", both) < importance
     return tree.where(F.col("pages") >= least_pages).groupBy("host").agg(
-        F.collect_list(F.when(dull, F.col("branch"))).alias("dull"), F.collect_list(F.when(~dull, F.col("branch"))).alias("telling")
+        F.collect_list(F.when(dull, F.col("branch"))).alias("dull")
     )
 
 
 def page_texts(pages: DataFrame, **options) -> DataFrame:
     """(page_id, url, text, n_chars) of every page: the article, one block a line.
 
-    Scripts, styles, navigation, footers and asides are left out, and what the
-    site's pages show to be decoration. Where a site has too few pages to show
-    it, names of classes, ids and roles tell adverts, notices, comments and the
-    like. A page without article or main element gives all that is left. Null
+    Scripts, styles, navigation, footers and asides are left out, so are
+    adverts, notices, forms, comments and the like by the names of their
+    classes, ids and roles, and what else the site's pages show to be
+    decoration. A page without article or main element gives all that is left. Null
     and empty pages, and pages of such parts alone, have an empty text. A null
     url belongs to a site of its own.
     """
@@ -254,11 +259,11 @@ def page_texts(pages: DataFrame, **options) -> DataFrame:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             texts = [
-                "\n".join(main_blocks(blocks(page.as_py())[0], frozenset(dull.as_py() or ()), frozenset(telling.as_py() or ())))
-                for page, dull, telling in zip(*b.columns[2:], strict=True)
+                "\n".join(main_blocks(blocks(page.as_py())[0], frozenset(dull.as_py() or ())))
+                for page, dull in zip(*b.columns[2:], strict=True)
             ]
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    out = rows.select("page_id", "url", "html", "dull", "telling").mapInArrow(each, f"page_id {kind}, url string, text string")
+    out = rows.select("page_id", "url", "html", "dull").mapInArrow(each, f"page_id {kind}, url string, text string")
     return out.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,24 +22,34 @@ SMALL_NUMBER = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"
 NOT_LETTERS = r"[^\p{L}]+"
 #: Terms sent to every task at most; a longer list is joined by shuffling.
 SMALL_TERMS = 1_000_000
+#: Matches whose spans are put together at once.
+CHUNK = 256
 SPAN = "array<struct<start: bigint, end: bigint, value: string>>"
 
 
-def matches(text: Column, pattern: Column) -> Column:
-    """(start, end, value) of all matches from left to right, in code points, end exclusive."""
+def matches(text: Column, pattern: Column, valid: Callable[[Column], Column]) -> Column:
+    """(start, end, value) of valid matches from left to right, in code points, end exclusive.
+
+    The spans of CHUNK matches at a time are put together first: each added
+    span copies the list it is added to.
+    """
     found, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPAN).alias("spans"))
+    pairs = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)), lambda v, g: F.struct(
+        v.alias("value"), F.length(g).cast("bigint").alias("gap"), valid(v).alias("ok")))
 
     def step(s: Column, m: Column) -> Column:
-        begin = s["at"] + F.length(m["gap"])
+        begin = s["at"] + m["gap"]
         end = begin + F.length(m["value"])
-        return F.struct(
-            end.alias("at"),
-            F.concat(s["spans"], F.array(F.struct(begin.alias("start"), end.alias("end"), m["value"].alias("value")))).alias("spans"),
-        )
+        span = F.struct(begin.alias("start"), end.alias("end"), m["value"].alias("value"))
+        return F.struct(end.alias("at"), F.when(m["ok"], F.concat(s["spans"], F.array(span))).otherwise(s["spans"]).alias("spans"))
+
+    def chunk(s: Column, i: Column) -> Column:
+        start = F.struct(s["at"].alias("at"), F.array().cast(SPAN).alias("spans"))
+        done = F.aggregate(F.slice(s["pairs"], i * CHUNK + 1, F.lit(CHUNK)), start, step)
+        return F.struct(done["at"].alias("at"), F.concat(s["chunks"], F.array(done["spans"])).alias("chunks"), s["pairs"].alias("pairs"))
 
-    pairs = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    return F.aggregate(pairs, start, step, lambda s: s["spans"])
+    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{SPAN}>").alias("chunks"), pairs.alias("pairs"))
+    return F.aggregate(F.sequence(F.lit(0), F.floor(F.size(found) / CHUNK).cast("int")), begin, chunk, lambda s: F.flatten(s["chunks"]))
 
 
 def luhn(digits: Column) -> Column:
@@ -64,7 +76,7 @@ def personal_data(text: Column, kind: str) -> Column:
     """Spans of one kind; matches that fail its check are dropped."""
     hint, pattern = KINDS[kind]
     there = F.contains(text, F.lit(hint)) if hint else text.rlike("[0-9]")
-    found = F.filter(matches(text, F.lit(pattern)), lambda m: valid(kind, m["value"]))
+    found = matches(text, F.lit(pattern), lambda value: valid(kind, value))
     return F.when(there, found).otherwise(F.array().cast(SPAN))
 
 
@@ -123,7 +135,8 @@ def find_personal_data(docs: DataFrame, **thresholds) -> DataFrame:
     pattern = F.concat(
         F.lit(r"(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})")  # terms are letters only
     )
-    found = F.when(F.col("terms").isNull(), F.array().cast(SPAN)).otherwise(matches(F.col("text"), pattern))
+    found = F.when(F.col("terms").isNull(), F.array().cast(SPAN)).otherwise(
+        matches(F.col("text"), pattern, lambda value: F.lit(True)))
     return base.join(terms, "doc_id", "left").withColumn("term", found).drop("terms")
 
 

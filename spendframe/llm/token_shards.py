@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import base64
+import re
+import uuid
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ from spendframe.llm.common import staged
 
 #: How byte-level vocabularies split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of Unicode white space too long for the pattern, which steps back through them.
+LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 ROUNDS = 6
 
 
@@ -25,11 +31,37 @@ class Tokenizer:
         import tiktoken
 
         self.end = max(ranks.values(), default=-1) + 1
+        self.ranks = ranks
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def unsplit(self):
+        """The same vocabulary for a text that is one piece."""
+        import tiktoken
+
+        return tiktoken.Encoding("unsplit", pat_str="(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
+
+    def pieces(self, text: str) -> Iterator[np.ndarray]:
+        """Ids of a text in order, its long runs of white space apart.
+
+        The pattern takes such a run as one piece, but for a last character
+        that it leaves to the word that follows.
+        """
+        at = 0
+        for gap in LONG_GAP.finditer(text):
+            end = gap.end() - (gap.end() < len(text))
+            yield self.encoding.encode_to_numpy(text[at : gap.start()], disallowed_special=())
+            yield self.unsplit.encode_to_numpy(text[gap.start() : end], disallowed_special=())
+            at = end
+        yield self.encoding.encode_to_numpy(text[at:], disallowed_special=())
+
     def encode(self, text: str) -> np.ndarray:
         """The whole text's ids and the end id."""
-        return np.append(self.encoding.encode_to_numpy(text, disallowed_special=()), np.uint32(self.end))
+        try:
+            ids = self.encoding.encode_to_numpy(text, disallowed_special=())
+        except ValueError:  # the pattern ran out of steps
+            ids = np.concatenate(list(self.pieces(text)))
+        return np.append(ids, np.uint32(self.end))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -137,3 +169,27 @@ def shard_bytes(ordered: DataFrame) -> DataFrame:
             yield out()
 
     return ordered.select("shard", "tokens").mapInArrow(each, "shard bigint, rows int, data binary")
+
+
+def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
+    """Write each shard of training_order's result to a file of its own in a shared folder; (shard, rows, path).
+
+    folder is an absolute path or a URI. Row r of a file starts at r times the
+    stride, so a reader can stop and go on anywhere. A file gets its name once
+    it is whole, and a repeated task replaces it with the same bytes.
+    """
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(folder)
+        store.create_dir(root, recursive=True)
+        for b in batches:
+            paths = []
+            for shard, data in zip(b.column(0).to_pylist(), b.column(2), strict=True):
+                paths.append(f"{root}/shard-{shard:08d}.bin")
+                unfinished = f"{paths[-1]}.{uuid.uuid4().hex}"
+                with store.open_output_stream(unfinished) as out:
+                    out.write(data.as_buffer())
+                store.move(unfinished, paths[-1])
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(paths, pa.string())], ["shard", "rows", "path"])
+
+    return staged(shard_bytes(ordered).mapInArrow(each, "shard bigint, rows int, path string"))

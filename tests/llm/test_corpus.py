@@ -3,10 +3,12 @@
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from spendframe.llm import (
     decontaminate, fingerprints, fixity, mixing, page_text, sanitise, simhash, substrings, token_shards, toxicity,
@@ -289,8 +291,55 @@ def test_names_do_not_remove_the_article(spark):
     assert got == {0: story[3:-4], 1: story[3:-4], 2: story[3:-4], 3: ""}
 
 
-def test_site_tree_overrules_names_and_weighs_layouts(spark):
-    rows = [(i, "http://d.example/", f"""<body><article><p>Story {i}</p><div class="notice">Road {i} is closed</div><div class="share">Send</div>
-            <div class="plain">Printed by Velm Press</div><div class="figures">Figures{'<img src=x>' * i}</div></article>""") for i in range(10)]
+def test_names_win_and_the_site_tree_removes_more(spark):
+    """Comments, adverts, notices and forms go on small and large sites, though they differ from page to page."""
+    rows = [(100 * n + i, f"http://{n}.example/", f"""<body><article><p>Story {i} <button>Like {i}</button>goes on</p>
+            <div class="notice">Road {i} is closed</div><div class="advert">Buy {i}</div><div class="comments"><p>Reader {i}: first!</p></div>
+            <form>Send {i}<select><option>{i}</select></form><div class="plain">Printed by Velm Press</div></article>""")
+            for n in (5, 12) for i in range(n)]
     got = {r.page_id: r.text for r in page_text.page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
-    assert got == {i: f"Story {i}\nRoad {i} is closed\nFigures" for i in range(10)}
+    printed = {5: "\nPrinted by Velm Press", 12: ""}  # twelve pages show what their site repeats
+    assert got == {100 * n + i: f"Story {i} goes on{printed[n]}" for n in (5, 12) for i in range(n)}
+
+
+def test_broken_pages_take_linear_time(spark):
+    html = ["<a " * 400_000, "<p>end" + "<a '" * 300_000, "<div>" * 200_000 + "deep", "x<!-- a > b" + "<!" * 200_000, "<p>a</p><!-- " * 100_000]
+    started = time.monotonic()
+    found = [page_text.blocks(h)[0] for h in html]
+    assert time.monotonic() - started < 30
+    assert found[2][0][1] == "deep" and found[3] == [("", "x")] and len(found[4]) == 1
+    assert page_text.page_texts(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
+
+
+def test_long_runs_of_white_space_keep_their_tokens():
+    ranks = {bytes([i]): i for i in range(256)} | {b" " * 2**k: 255 + k for k in range(1, 8)} | {b" a": 263}
+    tokenizer = token_shards.Tokenizer(ranks)
+    for text in ("ab" + " " * 12_000 + "a b", " " * 10_001, "\n" * 11_000 + " a" + " \n" * 9_000 + "!"):
+        assert np.concatenate(list(tokenizer.pieces(text))).tolist() == tokenizer.encode(text)[:-1].tolist()
+    ids = tokenizer.encode("a" + " " * 1_000_000 + "a")
+    back = {i: token for token, i in ranks.items()}
+    assert b"".join(back[i] for i in ids[:-1].tolist()) == b"a" + b" " * 1_000_000 + b"a" and ids[-2] == 263
+
+
+def test_many_numbers_in_one_text(spark):
+    many = " ".join(f"{i} a{i}@b.org" for i in range(50_000))
+    started = time.monotonic()
+    row = sanitise.span_report(sanitise.find_personal_data(table(spark, [(1, many, "a")]))).first()
+    assert (row.n_email, row.n_card, row.n_ip) == (50_000, 0, 0) and time.monotonic() - started < 90
+
+
+def test_mixing_replaces_a_column_of_the_same_name(spark, tmp_path):
+    mixed = mixing.mix_sources(table(spark, [(i, "text", "a") for i in range(50)]))
+    assert mixed.columns.count("copy") == 1 and mixed.agg(F.min("copy")).first()[0] == 1
+    mixed.write.parquet(str(tmp_path / "mixed"))
+
+
+def test_shard_files_have_a_fixed_stride(spark, docs, tmp_path):
+    ranks = {bytes([i]): i for i in range(256)}
+    ordered = token_shards.training_order(token_shards.token_sequences(docs, ranks, length=16), shard_rows=32)
+    files = {r.shard: r for r in token_shards.write_shards(ordered, f"file://{tmp_path}/shards").collect()}
+    assert len(list((tmp_path / "shards").iterdir())) == len(files) > 3
+    for r in ordered.collect():
+        with open(files[r.shard].path, "rb") as shard:
+            shard.seek(r.row * 32)
+            assert shard.read(32) == r.tokens
