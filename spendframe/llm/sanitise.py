@@ -22,6 +22,8 @@ SMALL_NUMBER = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"
 NOT_LETTERS = r"[^\p{L}]+"
 #: Terms sent to every task at most; a longer list is joined by shuffling.
 SMALL_TERMS = 1_000_000
+#: One in so many texts is searched first for common terms.
+COUNTED_FIRST = 16
 #: Matches whose spans are put together at once.
 CHUNK = 256
 SPAN = "array<struct<start: bigint, end: bigint, value: string>>"
@@ -116,7 +118,11 @@ def disclosing_terms(docs: DataFrame, base: DataFrame, support: int = 3, thresho
         terms = F.broadcast(terms)
     said = docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("copy"), F.explode(words(F.col("text"))).alias("term"))
     said = staged(said.join(terms, "term"))
-    spread = said.select("term", "together", "copy").distinct().groupBy("term", "together").agg(F.count("copy").alias("documents"))
+    # a term that a part of the texts shows to be too common need not be counted in all of them
+    part = said.where(F.col("copy") % COUNTED_FIRST == 0).select("term", "together", "copy").distinct()
+    common = part.groupBy("term", "together").agg(F.count("copy").alias("documents"))
+    common = staged(common.where(F.col("together") < threshold * F.col("documents")).select("term"))
+    spread = said.join(broadcast_if_small(common), "term", "left_anti").select("term", "together", "copy").distinct().groupBy("term", "together").agg(F.count("copy").alias("documents"))
     telling = spread.where(F.col("together") >= threshold * F.col("documents")).select("term")
     return said.join(telling, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
