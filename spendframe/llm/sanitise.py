@@ -123,8 +123,8 @@ def disclosing_terms(docs: DataFrame, base: DataFrame, support: int = 3, thresho
     common = part.groupBy("term", "together").agg(F.count("copy").alias("documents"))
     common = staged(common.where(F.col("together") < threshold * F.col("documents")).select("term"))
     spread = said.join(broadcast_if_small(common), "term", "left_anti").select("term", "together", "copy").distinct().groupBy("term", "together").agg(F.count("copy").alias("documents"))
-    telling = spread.where(F.col("together") >= threshold * F.col("documents")).select("term")
-    return said.join(telling, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    telling = staged(spread.where(F.col("together") >= threshold * F.col("documents")).select("term"))
+    return said.join(broadcast_if_small(telling), "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, **thresholds) -> DataFrame:
