@@ -51,15 +51,10 @@ def _previous_month(month_col: str = "month"):
 
 def month_over_month_change(monthly: DataFrame) -> DataFrame:
     """Each (month, group) next to the same group's total of the calendar month before."""
-    prev = monthly.select(
-        F.col("month").alias("_prev_month"), F.col("category_group").alias("_prev_group"),
-        F.col("total_amount").alias("prev_total"),
-    )
-    cur = monthly.withColumn("_want", _previous_month())
-    joined = cur.join(
-        prev, (cur["_want"] == prev["_prev_month"]) & cur["category_group"].eqNullSafe(prev["_prev_group"]), "left"
-    )
-    return joined.select(
+    in_group = Window.partitionBy("category_group").orderBy("month")
+    # the row before is that of the month before, unless the group has a gap there
+    prev = F.when(F.lag("month").over(in_group) == _previous_month(), F.lag("total_amount").over(in_group))
+    return monthly.withColumn("prev_total", prev).select(
         "month", "category_group", "total_amount", "prev_total",
         (F.col("total_amount") - F.col("prev_total")).alias("change"),
     ).orderBy("month", F.asc_nulls_last("category_group"))
@@ -94,24 +89,16 @@ def owner_monthly_spend(ledger: DataFrame) -> DataFrame:
     ).orderBy("owner_id", "month", F.asc_nulls_last("category_group"))
 
 
-def source_convention_report(lines_with_mode: DataFrame, conventions: DataFrame,
-                             totals: DataFrame) -> DataFrame:
+def source_convention_report(signed: DataFrame, conventions: DataFrame) -> DataFrame:
     """Per source: mode with its evidence, files and lines seen, and what it produced.
 
-    lines_with_mode: the signed lines; conventions: sign_conventions output;
-    totals: source_totals output.
+    signed: keys and signed amount of every line; conventions: sign_conventions output.
     """
-    seen = lines_with_mode.groupBy(*SOURCE_KEY).agg(
-        F.count_distinct("file_id").alias("files"), F.count(F.lit(1)).alias("lines")
-    )
-    out = conventions.join(seen, SOURCE_KEY, "left").join(totals, SOURCE_KEY, "left")
-    return out.select(
-        *SOURCE_KEY, "mode", "neg", "pos",
-        F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
-        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("expense_rows"),
-        F.coalesce("total_amount", F.lit(0)).cast(TOTAL_TYPE).alias("total_amount"),
-    ).orderBy(*SOURCE_KEY)
+    spent = F.when(F.col("signed_amount") < 0, F.col("signed_amount"))
+    made = signed.groupBy(*SOURCE_KEY).agg(
+        F.count_distinct("file_id").alias("files"), F.count(F.lit(1)).alias("lines"),
+        F.count(spent).alias("expense_rows"), money_sum(spent).alias("total_amount"))
+    return conventions.select(*SOURCE_KEY, "mode", "neg", "pos").join(made, SOURCE_KEY).orderBy(*SOURCE_KEY)
 
 
 def _melt(df: DataFrame, name_col: str, value_col: str, columns, keep) -> DataFrame:

@@ -4,12 +4,13 @@ Every roll-up is a grouped aggregation (partial on the map side, so a hot
 merchant or source costs one combined row per task, not one row per
 transaction). Totals and subtotals come from grouping sets in the same
 aggregation as the detail rows, so each report reads the ledger once; an
-empty ledger still gets its grand total of 0.
+empty ledger still gets its grand total of 0. Reports that take `by` are made
+once per value of those columns (for example per run), in the same pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOTAL_TYPE = "decimal(28,4)"
@@ -19,7 +20,7 @@ GROUP_TOTAL = "__GROUP_TOTAL__"
 GROUP_SUBTOTAL = "__GROUP_SUBTOTAL__"
 
 
-def money_sum(c: str = "signed_amount"):
+def money_sum(c: Column | str = "signed_amount"):
     """Exact sum of a money column; 0 when there is nothing to add."""
     return F.coalesce(F.sum(c), F.lit(0)).cast(TOTAL_TYPE)
 
@@ -90,7 +91,7 @@ def flat_summary(rows: DataFrame, category_col: str = "category",
 
 
 def group_detail(detail_rows: DataFrame, order_col: str | None = "row_index",
-                 keep_order: bool = False) -> DataFrame:
+                 keep_order: bool = False, by=()) -> DataFrame:
     """Each group's rows, then a '__GROUP_TOTAL__' row with the group's sum.
 
     Input columns: category_group, file_id, line_no, description, category,
@@ -98,44 +99,44 @@ def group_detail(detail_rows: DataFrame, order_col: str | None = "row_index",
     keep_order leaves the columns _is_total and _order in, for a writer that sorts.
     """
     has_order = order_col is not None and order_col in detail_rows.columns
-    cols = ["category_group", "file_id", "line_no", "description", "category"]
+    cols = [*by, "category_group", "file_id", "line_no", "description", "category"]
     detail = detail_rows.select(
         *cols, F.col("signed_amount").cast(TOTAL_TYPE).alias("signed_amount"),
         (F.col(order_col) if has_order else F.lit(None).cast("bigint")).alias("_order"),
     )
     order_type = detail.schema["_order"].dataType
-    totals = detail_rows.groupBy("category_group").agg(money_sum("signed_amount").alias("signed_amount")).select(
-        "category_group", F.lit(None).cast("bigint").alias("file_id"),
+    totals = detail_rows.groupBy(*by, "category_group").agg(money_sum("signed_amount").alias("signed_amount")).select(
+        *by, "category_group", F.lit(None).cast("bigint").alias("file_id"),
         F.lit(None).cast("bigint").alias("line_no"), F.lit(GROUP_TOTAL).alias("description"),
         F.lit(None).cast("string").alias("category"), "signed_amount",
         F.lit(None).cast(order_type).alias("_order"),
     )
     out = _with_total(detail, totals).orderBy(
-        F.asc_nulls_last("category_group"), "_is_total", "_order", "file_id", "line_no"
+        *by, F.asc_nulls_last("category_group"), "_is_total", "_order", "file_id", "line_no"
     )
     return out if keep_order else out.drop("_is_total", "_order")
 
 
 def group_category_summary(ledger: DataFrame, group_col: str = "category_group",
                            category_col: str = "category",
-                           amount_col: str = "signed_amount") -> DataFrame:
+                           amount_col: str = "signed_amount", by=()) -> DataFrame:
     """Count and spend per category within each group, then a subtotal row per group.
 
     One pass: grouping sets (group, category) and (group). Order within a
     group: total descending, ties by category, subtotal last.
     """
-    out = ledger.groupingSets([[F.col(group_col), F.col(category_col)], [F.col(group_col)]],
-                              group_col, category_col).agg(
+    outer = [F.col(c) for c in (*by, group_col)]
+    out = ledger.groupingSets([[*outer, F.col(category_col)], outer], *by, group_col, category_col).agg(
         F.count(F.lit(1)).alias("count"), money_sum(amount_col).alias("total_amount"),
         (F.grouping_id() != 0).alias("_is_total"),
     )
     out = out.select(
-        F.col(group_col).alias("category_group"),
+        *by, F.col(group_col).alias("category_group"),
         F.when(F.col("_is_total"), F.lit(GROUP_SUBTOTAL)).otherwise(F.col(category_col)).alias("category"),
         "count", "total_amount", "_is_total",
     )
     return out.orderBy(
-        F.asc_nulls_last("category_group"), "_is_total", F.desc("total_amount"),
+        *by, F.asc_nulls_last("category_group"), "_is_total", F.desc("total_amount"),
         F.asc_nulls_last("category"),
     ).drop("_is_total")
 
@@ -145,39 +146,43 @@ def month_of(date_col: str = "posted_date"):
 
 
 def monthly_totals(ledger: DataFrame, date_col: str = "posted_date",
-                   group_col: str = "category_group", amount_col: str = "signed_amount") -> DataFrame:
+                   group_col: str = "category_group", amount_col: str = "signed_amount",
+                   by=()) -> DataFrame:
     """Signed spend per (month, group) for rows with a date; empty months are absent."""
     dated = ledger.filter(F.col(date_col).isNotNull())
-    out = dated.groupBy(month_of(date_col).alias("month"), F.col(group_col).alias("category_group")).agg(
+    out = dated.groupBy(*by, month_of(date_col).alias("month"), F.col(group_col).alias("category_group")).agg(
         money_sum(amount_col).alias("total_amount")
     )
-    return out.orderBy("month", F.desc(F.abs("total_amount")), F.asc_nulls_last("category_group"))
+    return out.orderBy(*by, "month", F.desc(F.abs("total_amount")), F.asc_nulls_last("category_group"))
 
 
-def monthly_pivot(monthly: DataFrame) -> DataFrame:
+def monthly_pivot(monthly: DataFrame, by=()) -> DataFrame:
     """Month by group matrix of absolute spend in long form, gaps as 0.
 
     The distinct months become one array; each group row is expanded over it
     and joined back to its totals, so the work is distributed by group.
     """
     monthly = monthly.cache()  # an aggregate: small, and read three times below
-    months = monthly.agg(F.sort_array(F.collect_set("month")).alias("months"))  # one row
-    groups = monthly.select("category_group").distinct()
-    grid = groups.crossJoin(F.broadcast(months)).select("category_group", F.explode("months").alias("month"))
-    totals = monthly.select("month", "category_group", F.abs("total_amount").alias("abs_total"))
-    joined = grid.join(totals, (grid.month == totals.month) &
-                       grid.category_group.eqNullSafe(totals.category_group), "left")
-    return joined.select(
-        grid.month, grid.category_group,
+    months = monthly.groupBy(*by).agg(F.sort_array(F.collect_set("month")).alias("months"))
+    groups = monthly.select(*by, "category_group").distinct()
+    # without `by` the months are one row
+    grid = groups.join(months, list(by)) if by else groups.crossJoin(F.broadcast(months))
+    grid = grid.select(*by, "category_group", F.explode("months").alias("month"))
+    totals = monthly.select(*by, "month", "category_group", F.abs("total_amount").alias("abs_total"))
+    same = (grid.month == totals.month) & grid.category_group.eqNullSafe(totals.category_group)
+    for key in by:
+        same = same & (grid[key] == totals[key])
+    return grid.join(totals, same, "left").select(
+        *[grid[key] for key in by], grid.month, grid.category_group,
         F.coalesce(totals.abs_total, F.lit(0)).cast(TOTAL_TYPE).alias("abs_total"),
-    ).orderBy("month", F.asc_nulls_last("category_group"))
+    ).orderBy(*by, "month", F.asc_nulls_last("category_group"))
 
 
-def source_totals(ledger: DataFrame) -> DataFrame:
+def source_totals(ledger: DataFrame, by=()) -> DataFrame:
     """Expense rows and spend per source; order: directory, rows descending, file."""
-    return ledger.groupBy("source_dir", "source_file").agg(
+    return ledger.groupBy(*by, "source_dir", "source_file").agg(
         F.count(F.lit(1)).alias("rows"), money_sum().alias("total_amount")
-    ).orderBy("source_dir", F.desc("rows"), "source_file")
+    ).orderBy(*by, "source_dir", F.desc("rows"), "source_file")
 
 
 def owner_totals(owners: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -217,17 +217,24 @@ def select_detail(spark, data_dir):
 
 def row_index(spark, data_dir):
     """Dense position of every expense row in file order, then line order."""
-    return AU.index_expenses(_ledger(spark, data_dir)).select("file_id", "line_no", "row_index")
+    return AU.expense_positions(_ledger(spark, data_dir)).select("file_id", "line_no", "row_index")
+
+
+def _indexed(spark, data_dir, name: str) -> DataFrame:
+    # written first, so that the rows are labelled once
+    ledger, path = _ledger(spark, data_dir), K.scratch_dir(spark, name)
+    ledger.write.parquet(path)
+    return AU.index_expenses(spark.read.schema(ledger.schema).parquet(path))
 
 
 def rule_matches(spark, data_dir):
     """Expense rows a keyword rule matched."""
-    return AU.rule_matches(AU.index_expenses(_ledger(spark, data_dir)))
+    return AU.rule_matches(_indexed(spark, data_dir, "rule_matches"))
 
 
 def rule_misses(spark, data_dir):
     """Expense rows no keyword rule matched, with the reason."""
-    return AU.rule_misses(AU.index_expenses(_ledger(spark, data_dir)))
+    return AU.rule_misses(_indexed(spark, data_dir, "rule_misses"))
 
 
 def rule_hits(spark, data_dir):
@@ -279,9 +286,7 @@ def owner_monthly_spend(spark, data_dir):
 def source_convention_report(spark, data_dir):
     staged = _staged(spark, data_dir)
     landed = LG.landed_lines(staged)
-    signed = LG.signed_lines(landed)
-    expenses = signed.filter(F.col("signed_amount") < 0)
-    return AN.source_convention_report(signed, LG.conventions_of(landed), R.source_totals(expenses))
+    return AN.source_convention_report(LG.signed_keys(landed), LG.conventions_of(landed))
 
 
 def date_parse_failures(spark, data_dir):

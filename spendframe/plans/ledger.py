@@ -16,7 +16,7 @@ Plan shape, for any size of input:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,12 +94,17 @@ def description_rejects(facts: DataFrame) -> DataFrame:
     )
 
 
+def _money_cells(landed: LandedLines, key: list[str]) -> DataFrame:
+    """Keys and money cells of the distinct lines, without the cells that make lines wide."""
+    cells = dict.fromkeys([*key, *LINE_KEY, "raw_debit", "raw_credit", "raw_amount"])
+    return landed.copies.select(*cells).distinct()
+
+
 def evidence_of(landed: LandedLines, source_key=None) -> DataFrame:
     """Sign evidence per source over the distinct lines (one partial
     aggregation per source, so a hot source is combined inside each task)."""
     key = [*landed.group_cols, *(SOURCE_KEY if source_key is None else source_key)]
-    cells = dict.fromkeys([*key, *LINE_KEY, "raw_debit", "raw_credit", "raw_amount"])
-    return source_evidence(landed.copies.select(*cells).distinct(), key)
+    return source_evidence(_money_cells(landed, key), key)
 
 
 def conventions_of(landed: LandedLines, source_key=None) -> DataFrame:
@@ -118,6 +123,12 @@ def signed_lines(landed: LandedLines, source_key=None) -> DataFrame:
     return lines.withColumn("signed_amount", signed_amount("mode"))
 
 
+def signed_keys(landed: LandedLines) -> DataFrame:
+    """signed_lines with the keys, money cells, mode and signed amount alone."""
+    key = [*landed.group_cols, *SOURCE_KEY]
+    return signed_lines(replace(landed, lines=_money_cells(landed, key)))
+
+
 def label_lines(lines: DataFrame, rules: KeywordRules = DEFAULT_RULES,
                 groups: GroupMap = DEFAULT_GROUPS) -> DataFrame:
     existing = existing_category([F.col(c) for c in EXISTING_CATEGORY_ALIASES])

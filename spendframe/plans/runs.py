@@ -4,17 +4,20 @@ A run request names folders and files; discovery expands them, unreadable
 or missing files become rejects, and the rest are profiled and parsed per
 file into rows shaped like landed statement rows. Several runs are handled
 in one pass: rows carry their run_id, sign conventions are decided per run
-and source, and every report is grouped by run and written partitioned by
-run, never in a loop over runs.
+and source, and every report is one Spark job over all runs. The finished
+reports are then moved to the folder each run asked for.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendframe.functions.text import strip_ws
+from spendframe.operators import audit as AU
 from spendframe.operators import reports as R
 from spendframe.plans import jobs as J
 from spendframe.plans import ledger as LG
@@ -29,7 +32,10 @@ def load_with_rejects(listing: DataFrame, requests: DataFrame, out_dir: str) ->
     Writes the tables rejects (run_id, path, reason) and failed_runs (run_id)
     under out_dir and returns the written rejects.
     """
-    discovered = LS.discover_files(requests, listing)
+    return _write_rejects(LS.discover_files(requests, listing), listing, requests, out_dir)
+
+
+def _write_rejects(discovered: DataFrame, listing: DataFrame, requests: DataFrame, out_dir: str) -> DataFrame:
     rejects_path = os.path.join(out_dir, "rejects")
     LS.load_rejects(discovered, listing).write.mode("overwrite").parquet(rejects_path)
     rejects = listing.sparkSession.read.parquet(rejects_path)
@@ -49,8 +55,8 @@ def expense_report_job(listing: DataFrame, requests: DataFrame, out_dir: str) ->
     Returns the spend summary. Rejected paths and files that fail to parse are
     written beside the reports. Fails when no file gives any row.
     """
-    load_with_rejects(listing, requests, out_dir)
     discovered = LS.discover_files(requests, listing)
+    _write_rejects(discovered, listing, requests, out_dir)
     wanted = discovered.select("path").distinct()
     files = listing.join(wanted, "path", "left_semi")
     staged = C.scan_csv(files)
@@ -63,20 +69,42 @@ def expense_report_job(listing: DataFrame, requests: DataFrame, out_dir: str) ->
     return J.landed_report_job(staged, os.path.join(out_dir, "reports"))
 
 
-def run_request_job(listing: DataFrame, requests: DataFrame, out_dir: str) -> DataFrame:
-    """Execute every run request; each run's reports are written under its run_id.
+def run_folders(requests: DataFrame, discovered: DataFrame) -> DataFrame:
+    """Folder that each run's reports belong in (run_id, owner_id, output_dir).
 
-    Runs with no loadable input are recorded as failed (and get no reports);
-    the target folder each run asked for is recorded in a manifest next to
-    the partitioned reports. Returns the per-run spend summaries.
+    The folder it asked for; else the folder it names, if that is its only
+    argument; else the deepest folder above all its inputs. Null for a run
+    that asked for none and has no inputs.
+    """
+    parts = discovered.select("run_id", F.split(LS.source_dir(), "/").alias("parts"))
+    # what the first and the last path in sort order share, all paths between them share too
+    above = parts.groupBy("run_id").agg(F.min("parts").alias("lo"), F.max("parts").alias("hi")).select(
+        "run_id", F.expr("""array_join(slice(lo, 1, cast(coalesce(
+            nullif(array_position(zip_with(lo, hi, (x, y) -> x <=> y), false), 0) - 1, size(lo)) as int)), '/')
+        """).alias("above"))
+    asked = requests.groupBy("run_id").agg(
+        F.min("owner_id").alias("owner_id"), F.min("output_dir").alias("asked"),
+        F.countDistinct("arg_no").alias("args"), F.min(F.regexp_replace("input_path", "/+$", "")).alias("named"))
+    is_folder = (F.col("args") == 1) & F.startswith(F.concat("above", F.lit("/")), F.concat("named", F.lit("/")))
+    return asked.join(above, "run_id", "left").select(
+        "run_id", "owner_id", F.coalesce("asked", F.when(is_folder, F.col("named")), "above").alias("output_dir"))
+
+
+def run_request_job(listing: DataFrame, requests: DataFrame, out_dir: str, output_root: str | None = None) -> DataFrame:
+    """Execute every run request and put its full reports into the folder it asked for.
+
+    Requested folders are paths below output_root (<out_dir>/outputs unless
+    given), which must be on the same file system as out_dir. A run's reports
+    lie in <folder>/expenses_outputs/run_<run_id>_<start time>: summary, tables
+    per group, monthly totals and matrix, source totals and rule audits; a
+    report without rows is left out. The manifest under out_dir is written last
+    and names every run's folder (null for runs that failed for want of input).
+    Returns the per-run spend summaries.
     """
     spark = listing.sparkSession
+    started = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
     discovered = LS.discover_files(requests, listing)
-    rejects = load_with_rejects(listing, requests, out_dir)
-
-    manifest = requests.groupBy("run_id").agg(
-        F.first("owner_id").alias("owner_id"), F.first("output_dir", ignorenulls=True).alias("output_dir"))
-    K.write_report(manifest.orderBy("run_id"), os.path.join(out_dir, "manifest"))
+    rejects = _write_rejects(discovered, listing, requests, out_dir)
 
     loadable = discovered.join(rejects, ["run_id", "path"], "left_anti")
     members = loadable.join(listing.select("path", "file_id"), "path").select("run_id", "file_id").distinct()
@@ -88,23 +116,52 @@ def run_request_job(listing: DataFrame, requests: DataFrame, out_dir: str) -> Da
 
     rows = LG.expense_rows(staged, group_cols=["run_id"])
     ledger_path = os.path.join(out_dir, "ledger")
-    rows.select("run_id", *LG.LEDGER_COLUMNS).write.mode("overwrite").partitionBy("run_id").parquet(ledger_path)
+    rows.withColumn("detail_description", strip_ws("description_cell")) \
+        .select("run_id", *J.LEDGER_TABLE_COLUMNS).write.mode("overwrite").parquet(ledger_path)
     ledger = spark.read.parquet(ledger_path)
 
-    summary = run_summaries(ledger, members.select("run_id").distinct())
-    dated = ledger.filter(F.col("posted_date").isNotNull())
-    amounts = [F.count(F.lit(1)).alias("count"), R.money_sum().alias("total_amount")]
+    runs = members.select("run_id").distinct()
+    summary = run_summaries(ledger, runs)
+    staged_reports = os.path.join(out_dir, "staged_reports")
+    names = _write_run_reports(ledger, runs, summary, staged_reports)
+
+    root = output_root or os.path.join(out_dir, "outputs")
+    folder = F.concat_ws("/", F.lit(root.rstrip("/")), F.array_join(F.filter(
+        F.split("output_dir", "/"), lambda p: ~p.isin("", ".", "..")), "/"),  # never above the root
+        F.lit(LS.REPORT_FOLDER), F.concat(F.lit("run_"), F.col("run_id"), F.lit(f"_{started}")))
+    manifest = run_folders(requests, discovered).join(runs.withColumn("loaded", F.lit(True)), "run_id", "left").select(
+        "run_id", "owner_id", "output_dir", F.when(F.col("loaded"), folder).alias("folder")).orderBy("run_id")
+    # one short row per run request
+    K.deliver(spark, staged_reports, names, {r.run_id: r.folder for r in manifest.toLocalIterator() if r.folder})
+    K.write_report(manifest, os.path.join(out_dir, "manifest"))
+    return summary
+
+
+def _write_run_reports(ledger: DataFrame, runs: DataFrame, summary: DataFrame, path: str) -> list[str]:
+    """Write every report of all runs as <path>/<report>/run_id=<run>; returns the reports' names."""
+    by = ["run_id"]
+    is_total = F.coalesce(F.col("category_group") == F.lit(R.ALL), F.lit(False))
+    monthly = R.monthly_totals(ledger, by=by)
+    indexed = AU.index_expenses(ledger, by)
     reports = {
-        "summary_expenses": summary,
-        "category_summary": ledger.groupBy("run_id", "category_group", "category").agg(*amounts),
-        "monthly_categorygroup_totals_long": dated.groupBy(
-            "run_id", R.month_of().alias("month"), "category_group").agg(R.money_sum().alias("total_amount")),
-        "per_source_debug": ledger.groupBy("run_id", "source_dir", "source_file").agg(*amounts),
-        "category_rule_summary": ledger.groupBy("run_id", "matched_category").agg(*amounts),
+        "summary_expenses": summary.orderBy(
+            "run_id", is_total, F.asc_nulls_last("category_group"), F.asc_nulls_last("category"),
+            F.desc("total_amount"), F.asc_nulls_last("description")),
+        "monthly_categorygroup_totals_long": monthly,
+        "monthly_categorygroup_matrix": R.monthly_pivot(monthly, by),
+        "per_source_debug": R.source_totals(ledger, by),
+        "category_rule_matches": AU.rule_matches(indexed, by).orderBy("run_id", "row_index"),
+        "category_rule_misses": AU.rule_misses(indexed, by).orderBy("run_id", "row_index"),
+        "category_rule_summary": AU.rule_coverage_per(ledger, runs, by),
     }
     for name, report in reports.items():
-        report.write.mode("overwrite").partitionBy("run_id").options(**K.CSV_OPTIONS).csv(os.path.join(out_dir, name))
-    return summary
+        K.write_per_run(report, os.path.join(path, name))
+    detail = R.group_detail(ledger.select(
+        "run_id", "category_group", "file_id", "line_no", F.col("detail_description").alias("description"),
+        "category", "signed_amount", AU.source_path().alias("_path"),
+    ), order_col="_path", keep_order=True, by=by)
+    K.write_by_group(detail, R.group_category_summary(ledger, by=by), os.path.join(path, "grouped_tables"), by)
+    return [*reports, "grouped_tables/detail", "grouped_tables/category_summary"]
 
 
 def run_summaries(ledger: DataFrame, runs: DataFrame) -> DataFrame:

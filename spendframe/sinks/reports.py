@@ -55,13 +55,14 @@ def read_report(spark: SparkSession, path: str, columns: list[str], empty_is_nul
     return spark.read.options(**options).schema(schema).csv(path)
 
 
-def write_by_group(detail: DataFrame, summary: DataFrame, path: str) -> None:
+def write_by_group(detail: DataFrame, summary: DataFrame, path: str, by=()) -> None:
     """Write each group's detail and category summary tables under the group's slug.
 
     One partitioned write per table. The group column stays in the files, so
     groups whose names share a slug keep their rows apart. Rows keep the order
     of the reports, with totals last; a large group is spread over several
     files in that order. detail comes from group_detail with keep_order.
+    by: columns of both tables, such as a run, that get a folder level of their own.
     """
     subtotal = F.col("category") == F.lit("__GROUP_SUBTOTAL__")
     order = {
@@ -72,9 +73,36 @@ def write_by_group(detail: DataFrame, summary: DataFrame, path: str) -> None:
         out = table.filter(F.col("category_group").isNotNull()).withColumn(
             "group_slug", group_slug("category_group")
         )
-        out = out.orderBy("group_slug", "category_group", *order[name]).drop("_is_total", "_order")
+        out = out.orderBy(*by, "group_slug", "category_group", *order[name]).drop("_is_total", "_order")
         out.write.mode("overwrite") \
-            .options(**CSV_OPTIONS).partitionBy("group_slug").csv(os.path.join(path, name))
+            .options(**CSV_OPTIONS).partitionBy(*by, "group_slug").csv(os.path.join(path, name))
+
+
+def write_per_run(report: DataFrame, path: str) -> None:
+    """Write a report that is ordered by run_id first as headed CSV, one folder per run."""
+    report.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("run_id").csv(path)
+
+
+def deliver(spark: SparkSession, staged: str, reports: list[str], folders: dict[int, str]) -> None:
+    """Move every run's part of each report, <staged>/<report>/run_id=<run>, to <its folder>/<report>.
+
+    Files keep their contents and change their names only, so the cost doesn't
+    depend on the size of the reports. Never replaces anything: a report that
+    already lies in the folder is an error.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(staged).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for report in reports:
+        for part in files.listStatus(hadoop.Path(os.path.join(staged, report))):
+            name, _, run = part.getPath().getName().partition("=")
+            if name != "run_id":
+                continue
+            target = hadoop.Path(os.path.join(folders[int(run)], report))
+            if files.exists(target):
+                raise FileExistsError(target.toString())
+            files.mkdirs(target.getParent())
+            if not files.rename(part.getPath(), target):
+                raise OSError(f"could not move {part.getPath().toString()} to {target.toString()}")
 
 
 def group_table_counts(detail: DataFrame, summary: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Uploaded exports: discovery, rejects, dialect detection and parsing round trips."""
 
+import csv
 import datetime as dt
 
 import pytest
@@ -155,6 +156,44 @@ def test_file_report_keeps_spending_and_other_columns(spark, tmp_path):
         RN.expense_report_job(lst, requests.filter("run_id = 2"), str(tmp_path / "nothing"))
 
 
+def test_each_run_finds_full_reports_in_its_folder(spark, tmp_path):
+    """Made-up runs: one names its output folder, one names only an input folder, one has no input."""
+    lst = listing(spark, [
+        ("/up/a/x.csv", b"Date,Posted Date,Description,Debit\n1/2/2024,1/2/2024,STARBUCKS,4\n1/3/2024,2/3/2024,ODD SHOP,6\n"),
+        ("/up/b/1/y.csv", b"Posted Date,Description,Debit\n1/5/2024,STARBUCKS,1\n"),
+        ("/up/b/2/z.csv", b"Posted Date,Description,Debit\n1/6/2024,ODD SHOP,2\n")])
+    schema = "run_id bigint, arg_no int, owner_id bigint, input_path string, output_dir string, requested_at timestamp_ntz"
+    when = dt.datetime(2024, 1, 1)
+    requests = spark.createDataFrame(
+        [(1, 1, 1, "/up/a/x.csv", "/out/../mine", when), (1, 2, 1, "/up/b/1", "/out/../mine", when),
+         (2, 1, 2, "/up/b/1/y.csv", None, when), (2, 2, 2, "/up/b/2/z.csv", None, when),
+         (3, 1, 3, "/up/none", "/out", when)], schema)
+    RN.run_request_job(lst, requests, str(tmp_path / "job"), str(tmp_path / "users"))
+
+    def report(folder, name):
+        found = sorted(p for p in folder.glob(f"{name}/**/*.csv"))
+        return [row for p in found for row in csv.DictReader(p.open(newline=""))]
+
+    first, = (tmp_path / "users/out/mine/expenses_outputs").iterdir()
+    second, = (tmp_path / "users/up/b/expenses_outputs").iterdir()
+    assert first.name.startswith("run_1_") and second.name.startswith("run_2_")
+    assert [(r["description"], r["count"], float(r["total_amount"])) for r in report(first, "summary_expenses")] == [
+        ("STARBUCKS", "2", -5.0), ("ODD SHOP", "1", -6.0), ("__TOTAL__", "3", -11.0)]
+    assert [(r["row_index"], r["matched_keyword"]) for r in report(first, "category_rule_matches")] == [
+        ("0", "STARBUCKS"), ("2", "STARBUCKS")]
+    assert [(r["row_index"], r["description"]) for r in report(second, "category_rule_misses")] == [("1", "ODD SHOP")]
+    assert {r["category"]: (r["rule_hits"], r["total_rows"], r["rule_coverage_pct"])
+            for r in report(second, "category_rule_summary")}["Coffee"] == ("1", "2", "50.0")
+    assert [(r["month"], float(r["abs_total"])) for r in report(first, "monthly_categorygroup_matrix")] == [
+        ("2024-01", 5.0), ("2024-01", 0.0), ("2024-02", 0.0), ("2024-02", 6.0)]
+    assert [(r["description"], float(r["signed_amount"])) for r in report(second, "grouped_tables/detail")
+            if r["category_group"] == "Uncategorized"] == [("ODD SHOP", -2.0), ("__GROUP_TOTAL__", -2.0)]
+    assert [r["category"] for r in report(first, "grouped_tables/category_summary/group_slug=Uncategorized")] == [
+        "Uncategorized", "__GROUP_SUBTOTAL__"]
+    manifest = {r["run_id"]: r["folder"] for r in report(tmp_path / "job", "manifest")}
+    assert manifest == {"1": str(first), "2": str(second), "3": ""}
+
+
 def test_runs_without_spending_get_a_zero_total(spark, tmp_path):
     """Made-up runs: one with spending, one whose only line is money received."""
     lst = listing(spark, [("/up/a/x.csv", b"Date,Description,Debit\n1/2/2024,SHOP,4\n"),
