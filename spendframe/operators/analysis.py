@@ -212,3 +212,19 @@ def merchant_refunds(signed: DataFrame) -> DataFrame:
     out = lines.filter(F.col(MERCHANT_KEY) != "").groupBy("owner_id", MERCHANT_KEY).agg(
         F.sum("spent").cast(TOTAL_TYPE).alias("spent"), F.sum("refunded").cast(TOTAL_TYPE).alias("refunded"))
     return out.dropna(subset=["spent", "refunded"]).withColumn("net", F.col("spent") - F.col("refunded"))
+
+
+def restated_months(expenses: DataFrame) -> DataFrame:
+    """Monthly group totals that changed after their first report because exports landed late.
+
+    expenses are ledger rows with landed_at. A month is first reported when the
+    calendar month after it has ended.
+    """
+    reported = F.add_months(F.trunc("posted_date", "month"), 2).cast("timestamp_ntz")
+    late = F.col("landed_at") >= reported
+    out = expenses.filter(F.col("posted_date").isNotNull()).withColumn("late", late).groupBy(
+        month_of().alias("month"), "category_group").agg(
+        money_sum(F.when(~F.col("late"), F.col("signed_amount"))).alias("first_total"),
+        F.count_if("late").alias("late_rows"), F.count_distinct(F.when(F.col("late"), F.col("file_id"))).alias("late_files"),
+        money_sum().alias("final_total"))
+    return out.filter(F.col("late_rows") > 0)

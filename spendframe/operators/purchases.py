@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spendframe.functions.dates import parse_date
 from spendframe.operators.analysis import MERCHANT_KEY
 from spendframe.operators.joins import join_side
+from spendframe.operators.lines import with_data_columns
 
 # What makes lines of different files the same purchase.
 PURCHASE_KEY = ["owner_id", "source_dir", "day", MERCHANT_KEY, "signed_amount"]
@@ -62,3 +63,21 @@ def recurring_charges(expenses: DataFrame, least_months: int = 3) -> DataFrame:
         F.date_format(F.min("month"), "yyyy-MM").alias("first_month"),
         F.date_format(F.max("month"), "yyyy-MM").alias("last_month"), F.count(F.lit(1)).alias("months"))
     return runs.filter(F.col("months") >= least_months).drop("_run")
+
+
+def missing_exports(staged: DataFrame) -> DataFrame:
+    """Runs of calendar months that no export of an account covers, between months that one does.
+
+    An account is a holder's source_dir. Every landed line with a day counts,
+    spending or not. Lines are combined per account and month before the
+    months are put in order, so an account has at most one row per month.
+    """
+    account = ["owner_id", "source_dir"]
+    day = F.coalesce(*[parse_date(c) for c in ["posted_date", "transaction_date", "date"]])
+    covered = with_data_columns(staged).select(*account, F.trunc(day, "month").alias("month")).dropna(subset=["month"]).distinct()
+    following = F.lead("month").over(Window.partitionBy(*account).orderBy("month"))
+    number = F.year("following") * 12 + F.month("following") - F.year("month") * 12 - F.month("month") - 1
+    gaps = covered.withColumn("following", following).withColumn("months", number.cast("bigint"))
+    return gaps.filter(F.col("months") > 0).select(
+        *account, F.date_format(F.add_months("month", 1), "yyyy-MM").alias("first_month"),
+        F.date_format(F.add_months("following", -1), "yyyy-MM").alias("last_month"), "months")

@@ -99,3 +99,10 @@ def refund(mode: Column | str = "mode") -> Column:
     return (F.when(mode == "debit", F.when(credit > 0, credit).when(debit < 0, -debit))
             .when(mode == "amount_negative", F.when(amount > 0, amount))
             .when(mode == "amount_positive", F.when(amount < 0, -amount)))
+
+
+def came_in(mode: Column | str = "mode") -> Column:
+    """What a line brings into its account: its refund, or any credit of a source that lists only credits."""
+    mode = F.col(mode) if isinstance(mode, str) else mode
+    credit = parse_money("raw_credit")
+    return F.when(mode == "credit_only", F.when(credit > 0, credit)).otherwise(refund(mode))

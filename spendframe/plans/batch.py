@@ -596,3 +596,26 @@ def merchant_refunds(spark, data_dir):
 def rule_set_diff(spark, data_dir):
     """Expense rows that two custom rule sets label differently, to review a rule change."""
     return RS.rule_set_diff(_ledger(spark, data_dir), read_table(spark, data_dir, "keyword_rules"))
+
+
+# ---------------------------------------------------------------- months, merchants and transfers
+
+def missing_exports(spark, data_dir):
+    """Months that no export of an account covers; they look like low spending in every report."""
+    return PU.missing_exports(read_table(spark, data_dir, "staged_rows"))
+
+
+def restated_months(spark, data_dir):
+    """Monthly totals that exports landing late changed after their first report."""
+    return AN.restated_months(LG.expense_rows(_staged(spark, data_dir), more_cells=["landed_at"]))
+
+
+def merchant_report_job(spark, data_dir):
+    """The merchant behind each text of the ledger, with its rows and spend."""
+    return J.merchant_report_job(_staged(spark, data_dir), K.scratch_dir(spark, "merchant_report_job"))
+
+
+def transfer_free_ledger_job(spark, data_dir):
+    """Expense lines with the incoming line that shows them to be moves between a holder's own accounts."""
+    lines = J.transfer_free_ledger_job(_staged(spark, data_dir), K.scratch_dir(spark, "transfer_free_ledger_job"))
+    return lines.select("file_id", "line_no", "owner_id", "day", "signed_amount", "in_file_id", "in_line_no")

@@ -18,12 +18,15 @@ from spendframe.functions.text import strip_ws
 from spendframe.operators import audit as AU
 from spendframe.operators import enriched as EN
 from spendframe.operators import history as H
+from spendframe.operators import merchants as M
 from spendframe.operators import outcomes as O
 from spendframe.operators import purchases as P
 from spendframe.operators import reports as R
-from spendframe.operators.joins import join_side
-from spendframe.operators.lines import SOURCE_KEY, with_data_columns
+from spendframe.operators import transfers as T
+from spendframe.operators.joins import join_side, join_spread
+from spendframe.operators.lines import LINE_KEY, SOURCE_KEY, with_data_columns
 from spendframe.operators.roles import file_facts, with_role_cells
+from spendframe.operators.signs import came_in
 from spendframe.plans import ledger as LG
 from spendframe.sinks import reports as K
 
@@ -151,3 +154,46 @@ def label_from_history_job(staged: DataFrame, labelled: DataFrame, out_dir: str,
     ledger = staged.sparkSession.read.schema(ledger.schema).parquet(path)
     K.write_report(R.spend_summary(ledger), os.path.join(out_dir, "summary_expenses"))
     return ledger
+
+
+def merchant_report_job(staged: DataFrame, out_dir: str, rules: KeywordRules = DEFAULT_RULES,
+                        groups: GroupMap = DEFAULT_GROUPS) -> DataFrame:
+    """Spend per merchant, whatever store numbers, codes and towns banks add to its name.
+
+    Writes the ledger, the merchant of each text and the spend summary by
+    merchant, and returns the merchants.
+    """
+    ledger = _written(LG.expense_ledger(staged, rules, groups), os.path.join(out_dir, "ledger"))
+    texts = _written(M.merchant_texts(ledger), os.path.join(out_dir, "merchant_texts"))
+    merchants = _written(M.name_merchants(texts), os.path.join(out_dir, "merchants"))
+    named = join_spread(ledger, merchants.select(M.MERCHANT_KEY, "merchant"), M.MERCHANT_KEY, LINE_KEY)
+    K.write_report(R.spend_summary(named, description_col="merchant"), os.path.join(out_dir, "summary_expenses"))
+    return merchants
+
+
+def transfer_free_ledger_job(staged: DataFrame, out_dir: str, rules: KeywordRules = DEFAULT_RULES,
+                             groups: GroupMap = DEFAULT_GROUPS) -> DataFrame:
+    """Ledger and reports without money that holders only moved between their own accounts.
+
+    Writes moves/ (every line that spends or brings in), lines/ with the
+    partitions part=ledger and part=transfer, the spend summary and the monthly
+    totals over part=ledger. Returns all expense lines, each with the incoming
+    line that it was paired with, if any.
+    """
+    signed = LG.signed_lines(LG.landed_lines(staged)).withColumn("came_in", came_in())
+    moves = LG.label_lines(signed.filter((F.col("signed_amount") < 0) | (F.col("came_in") > 0)), rules, groups)
+    moves = _written(P.with_day(moves).select(*LG.LEDGER_COLUMNS, "day", "came_in"), os.path.join(out_dir, "moves"))
+    spent = moves.filter(F.col("signed_amount") < 0).drop("came_in")
+    part = F.when(F.col("in_file_id").isNull(), "ledger").otherwise("transfer")
+    lines = spent.join(T.transfers(moves), LINE_KEY, "left").withColumn("part", part)
+    lines = _written(lines, os.path.join(out_dir, "lines"), "part")
+    ledger = lines.filter(F.col("part") == "ledger")
+    K.write_report(R.spend_summary(ledger), os.path.join(out_dir, "summary_expenses"))
+    K.write_report(R.monthly_totals(ledger), os.path.join(out_dir, "monthly_categorygroup_totals_long"))
+    return lines.drop("part")
+
+
+def _written(table: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """Write a table and read it back, which cuts lineage; the last columns may be partitions."""
+    table.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

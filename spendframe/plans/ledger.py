@@ -68,10 +68,10 @@ class LandedLines:
     group_cols: tuple = ()  # extra key columns in front of every source and line key
 
 
-def landed_lines(staged: DataFrame, group_cols=()) -> LandedLines:
+def landed_lines(staged: DataFrame, group_cols=(), more_cells=()) -> LandedLines:
     """Landed lines of `staged`. group_cols are carried along (for example a
-    run id when one table holds several runs' inputs). The file facts are
-    cached; a job that handles many batches unpersists them after each."""
+    run id when one table holds several runs' inputs), and so are more_cells,
+    which must not differ between copies of a line. The file facts are cached; a job that handles many batches unpersists them after each."""
     staged = with_data_columns(staged)
     facts = file_facts(staged).cache()
     # counts source names too, so that the per-source table is covered
@@ -83,7 +83,7 @@ def landed_lines(staged: DataFrame, group_cols=()) -> LandedLines:
     lines = join_side(staged, facts, "file_id", small_is_bounded=bounded)
     lines = drop_title_rows(drop_blank_rows(lines))
     lines = lines.filter(F.col("description_col").isNotNull())
-    lines = with_role_cells(lines).select(*group_cols, *LINE_CELLS)
+    lines = with_role_cells(lines).select(*group_cols, *LINE_CELLS, *more_cells)
     return LandedLines(lines.distinct(), lines, facts, bounded, tuple(group_cols))
 
 
@@ -138,14 +138,14 @@ def label_lines(lines: DataFrame, rules: KeywordRules = DEFAULT_RULES,
 
 
 def expense_rows(staged: DataFrame, rules: KeywordRules = DEFAULT_RULES,
-                 groups: GroupMap = DEFAULT_GROUPS, source_key=None, group_cols=()) -> DataFrame:
+                 groups: GroupMap = DEFAULT_GROUPS, source_key=None, group_cols=(), more_cells=()) -> DataFrame:
     """Labelled spending rows with every landed cell kept.
 
     The merchant cell of the 'description' column itself is kept as
     description_cell, since the label columns reuse the name description for
     the role-bound text.
     """
-    signed = signed_lines(landed_lines(staged, group_cols=group_cols), source_key)
+    signed = signed_lines(landed_lines(staged, group_cols, more_cells), source_key)
     spending = signed.filter(F.col("signed_amount") < 0).withColumn("description_cell", F.col("description"))
     return label_lines(spending, rules, groups)
 

@@ -19,9 +19,9 @@ def _read(name: str) -> str:
 
 
 # A statement marked "-- over: <relation>" reads that relation, defined by the
-# statement of the same job name: ledger (the expense ledger) or enriched
-# (typed labelled rows).
-_RELATIONS = {"ledger": "expense_ledger", "enriched": "scan_enriched"}
+# statement of another job: ledger (the expense ledger), enriched (typed
+# labelled rows) or dates (parsed date cells).
+_RELATIONS = {"ledger": "expense_ledger", "enriched": "scan_enriched", "dates": "normalize_dates"}
 
 
 def statement(name: str) -> str:
