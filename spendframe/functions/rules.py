@@ -74,8 +74,8 @@ DEFAULT_GROUP_PATTERNS = [
 
 UNCATEGORIZED = "Uncategorized"
 
-# Rule tables are collected to the driver to build expressions; refuse sizes
-# that would no longer be configuration.
+# Rule tables up to this size are collected to the driver to build expressions;
+# larger keyword tables are joined (see operators.rulesets).
 MAX_RULE_ROWS = 20_000
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from spendframe.functions.rules import UNCATEGORIZED, keyword_rules_from_table, group_maps_from_table
+from spendframe.functions.rules import UNCATEGORIZED, group_maps_from_table, keyword_match, keyword_rules_from_table, match_text
 from spendframe.operators import rulesets as RS
 from spendframe.plans import batch
 from spendframe.sources.tables import read_table
@@ -71,3 +71,36 @@ def test_rule_set_coverage_counts(spark, sf_small):
         hits = labelled.filter((F.col("rule_set_id") == r.rule_set_id) & (F.col("matched_category") == r.category)).count()
         assert hits == r.rule_hits
     assert len({(r.rule_set_id, r.total_rows) for r in cov}) == len({r.rule_set_id for r in cov})
+
+
+RULES = "rule_set_id bigint, priority int, category string, keyword_no int, keyword string"
+
+
+def test_joined_keywords_agree_with_expressions(spark, sf_small):
+    odd = [(91, 1, "Fuel", 1, "oil"), (91, 1, "Fuel", 2, "oil co"), (91, 1, "Fuel", 3, "co"), (91, 2, "Food", 1, "straße"),
+           (91, 2, "Food", 2, "a.b"), (91, 2, "Food", 3, "a.b"), (92, 1, "Spaced", 1, "co "), (92, 2, "Rest", 1, "x")]
+    rules = read_table(spark, sf_small, "keyword_rules").unionByName(spark.createDataFrame(odd, RULES))
+    texts = ["Oil co", "my co oil co", "axb", "A.B co ", "Strasse x", "", "  ", None, "co  x"]
+    ledger = batch.expense_ledger(spark, sf_small).select("description").union(spark.createDataFrame([(t,) for t in texts], "description string"))
+    ledger = ledger.select(match_text("description").alias("_text")).distinct().cache()
+    found = {(r._text, r.rule_set_id): (r.matched_category, r.matched_keyword) for r in RS.keyword_matches(ledger, rules).collect()}
+    sets = keyword_rules_from_table(rules)
+    rows = ledger.select("_text", *[keyword_match("_text", r, prepared=True).alias(str(s)) for s, r in sets.items()]).collect()
+    want = {(r["_text"], s): tuple(r[str(s)]) for r in rows for s in sets if r[str(s)]["matched_category"]}
+    assert found == want and found[("MY CO OIL CO", 91)] == ("Fuel", "CO")
+
+
+def test_large_rule_tables(spark):
+    """Thirty thousand keywords in two sets; rows without a text or a match keep the bank's label."""
+    rules = spark.range(30_000).selectExpr("id % 2 AS rule_set_id", "int(id) AS priority", "concat('C', id) AS category",
+                                           "1 AS keyword_no", "concat('shop ', id, ';') AS keyword")
+    ledger = spark.createDataFrame([(1, 1, "at Shop 17; and shop 5;", None), (1, 2, "shop 29998;", "Bank"), (1, 3, None, "Bank")],
+                                   "file_id bigint, line_no bigint, description string, existing_category string")
+    groups = spark.createDataFrame([(1, 1, "c5", "Five")], "rule_set_id bigint, position int, label_pattern string, category_group string")
+    got = {(r.rule_set_id, r.line_no): (r.matched_keyword, r.category, r.category_group)
+           for r in RS.label_with_rule_sets(ledger, rules, groups).collect()}
+    assert got == {(0, 1): (None, UNCATEGORIZED, UNCATEGORIZED), (1, 1): ("SHOP 5;", "C5", "Five"), (0, 2): ("SHOP 29998;", "C29998", "C29998"),
+                   (1, 2): (None, "Bank", "Bank"), (0, 3): (None, "Bank", "Bank"), (1, 3): (None, "Bank", "Bank")}
+    both = ledger.selectExpr("*", "description AS description_clean", "1.0 AS signed_amount")
+    assert {(r.line_no, r.old_category, r.new_category) for r in RS.rule_set_diff(both, rules).collect()} == {
+        (1, UNCATEGORIZED, "C5"), (2, "C29998", "Bank")}
