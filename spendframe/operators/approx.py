@@ -44,9 +44,9 @@ def approx_top_merchants(ledger: DataFrame, share: float = 0.01) -> DataFrame:
 
     Per-merchant counts combine on the map side, so only one partial count
     per merchant and task is shuffled. The row total, one number, is added up
-    from the same counts, so the ledger is read once.
+    from the same cached counts, so the ledger is read once.
     """
-    per = ledger.groupBy(MERCHANT_KEY).agg(F.count(F.lit(1)).alias("approx_rows"))
+    per = ledger.groupBy(MERCHANT_KEY).agg(F.count(F.lit(1)).alias("approx_rows")).cache()
     total = per.agg(F.sum("approx_rows").alias("all_rows"))
     return per.crossJoin(F.broadcast(total)).filter(F.col("approx_rows") >= F.col("all_rows") * share) \
         .drop("all_rows").orderBy(F.desc("approx_rows"), MERCHANT_KEY)
