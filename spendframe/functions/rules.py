@@ -13,6 +13,7 @@ expression that Spark compiles once and evaluates inside generated code.
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass
 
@@ -128,38 +129,63 @@ def match_text(description: Column | str) -> Column:
     return upper_text(strip_ws(col_of(description)))
 
 
+_LABELS_TYPE = "map<string, struct<place: int, label: struct<matched_category: string, matched_keyword: string>>>"
+
+
+def _keyword_finder(keywords) -> str:
+    """Regex that finds the longest keyword at each position of a text.
+
+    Keywords are tried by their first letter, so most positions are left after a few comparisons.
+    """
+    by_letter: dict[str, list[str]] = {}
+    for kw in sorted(keywords, key=len, reverse=True):
+        by_letter.setdefault(kw[:1], []).append(regex_literal(kw[1:]))
+    return "(?=(" + "|".join(regex_literal(k) + "(?:" + "|".join(rest) + ")" for k, rest in by_letter.items()) + "))"
+
+
+def _keyword_labels(rules: KeywordRules) -> dict[str, tuple[int, str, str]]:
+    """What finding a keyword means: its category's place, the category and the keyword to report.
+
+    A text that holds a keyword also holds those that it starts with, and
+    one of them may belong to an earlier category.
+    """
+    sets = [set(prepared_keywords(keywords)) for _, keywords in rules.categories]
+    first: dict[str, int] = {}
+    for place, keywords in enumerate(sets):
+        for kw in keywords:
+            first.setdefault(kw, place)
+    labels = {}
+    for kw in first:
+        starts = [kw[:n] for n in range(len(kw), -1, -1) if kw[:n] in first]
+        place = min(first[s] for s in starts)
+        labels[kw] = (place, rules.categories[place][0], next(s for s in starts if s in sets[place]))
+    return labels
+
+
 def keyword_match(description: Column | str, rules: KeywordRules = DEFAULT_RULES,
                   prepared: bool = False) -> Column:
     """struct<matched_category, matched_keyword> for a description, nulls on no hit.
 
-    Hit detection uses plain substring tests; only the winning category runs
-    a regex, whose alternation lists keywords longest first so the leftmost
-    occurrence resolves to its longest keyword. With prepared=True the input
+    One pass over the text finds the keywords in it; of those of the first
+    category, the leftmost is reported. With prepared=True the input
     already is match_text(...), typically a column computed once per row.
     """
     text = col_of(description) if prepared else match_text(description)
-    out = None
-    for category, keywords in rules.categories:
-        kws = prepared_keywords(keywords)
-        if not kws:
-            continue
-        hit = None
-        for kw in kws:
-            test = F.instr(text, kw) > 0
-            hit = test if hit is None else (hit | test)
-        pattern = "|".join(regex_literal(kw) for kw in kws)
-        value = F.struct(
-            F.lit(category).alias("matched_category"),
-            F.regexp_extract(text, pattern, 0).alias("matched_keyword"),
-        )
-        out = F.when(hit, value) if out is None else out.when(hit, value)
     empty = F.struct(
         F.lit(None).cast("string").alias("matched_category"),
         F.lit(None).cast("string").alias("matched_keyword"),
     )
-    if out is None:
+    labels = _keyword_labels(rules)
+    if not labels:
         return empty
-    return F.when(text == F.lit(""), empty).otherwise(out.otherwise(empty))
+    # one literal, as a column per keyword would make plans slow to build
+    known = F.from_json(F.lit(json.dumps({
+        kw: {"place": place, "label": {"matched_category": category, "matched_keyword": shown}}
+        for kw, (place, category, shown) in labels.items()})), _LABELS_TYPE)
+    found = F.regexp_extract_all(text, F.lit(_keyword_finder(labels)), F.lit(1))
+    hits = F.transform(found, lambda kw, i: F.struct(
+        known[kw]["place"].alias("place"), i.alias("position"), known[kw]["label"].alias("label")))
+    return F.when(text != F.lit(""), F.coalesce(F.array_min(hits)["label"], empty)).otherwise(empty)
 
 
 def label_pattern_regex(pattern: str) -> str:

@@ -10,6 +10,7 @@ from spendframe.functions.rules import (
     resolve_category,
 )
 from spendframe.functions.text import blank_to_null, clean_description, col_of, strip_ws
+from spendframe.operators.lines import with_values
 
 
 def existing_category(cells: list[Column]) -> Column:
@@ -44,12 +45,10 @@ def with_labels(df: DataFrame, description: Column | str, existing: Column | str
         F.coalesce(strip_ws(raw), F.lit("")).alias("description"),
         clean_description(raw).alias("description_clean"),
     )
-    out = out.select("*", keyword_match("_text", rules, prepared=True).alias("_match"))
-    category = resolve_category(F.col("_match.matched_category"), F.col("existing_category"))
+    out = with_values(out, keyword_match("_text", rules, prepared=True)).drop("_text")
+    category = resolve_category("matched_category", "existing_category")
     out = out.select(
-        *[c for c in out.columns if c not in ("_text", "_match")],
-        F.col("_match.matched_category").alias("matched_category"),
-        F.col("_match.matched_keyword").alias("matched_keyword"),
+        *out.columns,
         category.alias("category"),
         group_of(category, groups).alias("category_group"),
     )

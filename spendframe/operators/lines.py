@@ -7,7 +7,7 @@ line_no); a file landed twice repeats its lines exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendframe.functions.text import strip_ws
@@ -38,6 +38,17 @@ def with_data_columns(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.lit(None).cast("string") for c in missing})
 
 
+def with_values(df: DataFrame, values: Column) -> DataFrame:
+    """Add the fields of a struct as columns that are worked out once per row.
+
+    A filter on a plain computed column is moved towards the input together
+    with the whole expression, which then runs again there, once per mention.
+    A filter on these columns stays behind them.
+    """
+    row = df.withColumn("_values", values)
+    return row.select(*df.columns, F.inline(F.array("_values")))
+
+
 def distinct_lines(staged: DataFrame) -> DataFrame:
     """One row per (file_id, line_no); copies of a re-landed line collapse.
 

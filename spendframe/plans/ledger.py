@@ -27,7 +27,7 @@ from spendframe.functions.rules import DEFAULT_GROUPS, DEFAULT_RULES, GroupMap,
 from spendframe.operators.joins import fits_broadcast, join_side
 from spendframe.operators.labels import existing_category, with_labels
 from spendframe.operators.lines import (
-    LINE_KEY, SOURCE_KEY, drop_blank_rows, drop_title_rows, with_data_columns,
+    LINE_KEY, SOURCE_KEY, drop_blank_rows, drop_title_rows, with_data_columns, with_values,
 )
 from spendframe.operators.roles import EXISTING_CATEGORY_ALIASES, file_facts, with_role_cells
 from spendframe.operators.signs import signed_amount, source_evidence, with_mode
@@ -120,7 +120,7 @@ def signed_lines(landed: LandedLines, source_key=None) -> DataFrame:
     key = [*landed.group_cols, *(SOURCE_KEY if source_key is None else source_key)]
     conventions = conventions_of(landed, source_key).select(*key, "mode")
     lines = join_side(landed.lines, conventions, key, small_is_bounded=landed.bounded)
-    return lines.withColumn("signed_amount", signed_amount("mode"))
+    return with_values(lines, F.struct(signed_amount("mode").alias("signed_amount")))
 
 
 def signed_keys(landed: LandedLines) -> DataFrame:
@@ -132,9 +132,9 @@ def signed_keys(landed: LandedLines) -> DataFrame:
 def label_lines(lines: DataFrame, rules: KeywordRules = DEFAULT_RULES,
                 groups: GroupMap = DEFAULT_GROUPS) -> DataFrame:
     existing = existing_category([F.col(c) for c in EXISTING_CATEGORY_ALIASES])
-    return with_labels(lines, "raw_description", existing, rules, groups).withColumn(
-        "posted_date", parse_date("posted_date")
-    )
+    labelled = with_labels(lines, "raw_description", existing, rules, groups)
+    dated = labelled.withColumnRenamed("posted_date", "_posted")
+    return with_values(dated, F.struct(parse_date("_posted").alias("posted_date"))).drop("_posted")
 
 
 def expense_rows(staged: DataFrame, rules: KeywordRules = DEFAULT_RULES,

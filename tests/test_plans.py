@@ -6,6 +6,8 @@ from spendframe.operators import audit as AU
 from spendframe.plans import ledger as LG
 from spendframe.sources.tables import read_table
 
+from helpers import staged_rows
+
 
 def plan_text(df):
     df.write.format("noop").mode("overwrite").save()
@@ -37,3 +39,15 @@ def test_row_positions_do_not_use_a_single_partition(spark, sf_small):
     text = plan_text(AU.index_expenses(ledger_of(spark, sf_small)))
     assert "Exchange SinglePartition" not in text.split("Window [sum(_n#")[0]
     assert "ExistingRDD" in text
+
+
+def test_filters_on_labels_do_not_repeat_the_rules(spark):
+    """A filter on a label must not run the keyword rules again on the way to the input."""
+    ledger = LG.expense_ledger(staged_rows(spark, {(1, "/a", "x"): [{"description": "Shilts", "amount": "-2"}]}))
+
+    def mentions(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("SHILTS")
+
+    for condition in ("matched_category is not null", "category = 'Rent'", "category_group is not null"):
+        assert mentions(ledger.filter(condition)) == mentions(ledger) > 0
+        assert ledger.filter(condition).count() == 1
