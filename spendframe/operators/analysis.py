@@ -89,15 +89,21 @@ def owner_monthly_spend(ledger: DataFrame) -> DataFrame:
     ).orderBy("owner_id", "month", F.asc_nulls_last("category_group"))
 
 
-def source_convention_report(signed: DataFrame, conventions: DataFrame) -> DataFrame:
+def source_convention_report(signed: DataFrame, conventions: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Per source: mode with its evidence, files and lines seen, and what it produced.
 
-    signed: keys and signed amount of every line; conventions: sign_conventions output.
+    signed: keys and signed amount of every line; conventions: sign_conventions
+    output; totals: source_totals output where it is at hand, else taken from signed.
     """
+    seen = [F.count_distinct("file_id").alias("files"), F.count(F.lit(1)).alias("lines")]
     spent = F.when(F.col("signed_amount") < 0, F.col("signed_amount"))
-    made = signed.groupBy(*SOURCE_KEY).agg(
-        F.count_distinct("file_id").alias("files"), F.count(F.lit(1)).alias("lines"),
-        F.count(spent).alias("expense_rows"), money_sum(spent).alias("total_amount"))
+    if totals is None:
+        made = signed.groupBy(*SOURCE_KEY).agg(
+            *seen, F.count(spent).alias("expense_rows"), money_sum(spent).alias("total_amount"))
+    else:
+        made = signed.groupBy(*SOURCE_KEY).agg(*seen).join(totals, SOURCE_KEY, "left").select(
+            *SOURCE_KEY, "files", "lines", F.coalesce("rows", F.lit(0)).cast("bigint").alias("expense_rows"),
+            F.coalesce("total_amount", F.lit(0)).cast(TOTAL_TYPE).alias("total_amount"))
     return conventions.select(*SOURCE_KEY, "mode", "neg", "pos").join(made, SOURCE_KEY).orderBy(*SOURCE_KEY)
 
 

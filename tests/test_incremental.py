@@ -105,3 +105,15 @@ def test_monthly_totals_mend_after_a_stop(spark):
 def test_streamed_summary_of_nothing_is_zero(spark):
     rows = ST.stream_spend_summary(landed(spark).limit(0), tempfile.mkdtemp(prefix="run-nothing-")).collect()
     assert [(r.description, r["count"], float(r.total_amount)) for r in rows] == [("__TOTAL__", 0, 0.0)]
+
+
+def test_a_batch_reads_its_own_rows_only(spark):
+    """Later batches must not read the whole history again."""
+    staged = landed(spark)
+    batches = list(INC.landing_batches(staged, tempfile.mkdtemp(prefix="run-days-"), days_per_batch=1))
+    assert [(first.day, last.day) for first, last, _ in batches] == [(1, 1), (2, 2), (3, 3)]
+    files = [set(rows.inputFiles()) for _, _, rows in batches]
+    assert all(files) and not files[0] & files[1] and not files[1] & files[2] and not files[0] & files[2]
+    assert sorted(map(str, batches[1][2].collect())) == sorted(map(str, staged.filter("file_id = 3").collect()))
+    after = INC.landing_batches(staged, tempfile.mkdtemp(prefix="run-days-"), dt.date(2024, 1, 2), 16)
+    assert [(first.day, rows.count()) for first, _, rows in after] == [(3, 2)]
