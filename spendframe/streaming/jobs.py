@@ -13,10 +13,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendframe.operators import lines as L
-from spendframe.plans.incremental import batch_keys
+from spendframe.plans.incremental import landing_batches
 from spendframe.streaming.state import IncrementalLedger
 
 # Landing days per file of the landing folder; each file is one micro-batch.
@@ -31,13 +30,12 @@ def stage_landing_files(staged: DataFrame, folder: str, days_per_file: int = DAY
     time) reads them in landing order.
     """
     staged = L.with_data_columns(staged)
-    days = batch_keys(staged, F.to_date("landed_at"))
-    if not days:
-        staged.limit(0).write.mode("append").parquet(folder)  # a landing folder must exist to be watched
-    for i in range(0, len(days), days_per_file):
-        chunk = days[i:i + days_per_file]
-        part = staged.filter(F.to_date("landed_at").isin(chunk))
+    empty = True
+    for _, _, part in landing_batches(staged, f"{folder}-days", days_per_batch=days_per_file):
         part.coalesce(1).write.mode("append").parquet(folder)
+        empty = False
+    if empty:
+        staged.limit(0).write.mode("append").parquet(folder)  # a landing folder must exist to be watched
     return folder
 
 

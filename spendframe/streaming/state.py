@@ -24,10 +24,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendframe.functions.rules import DEFAULT_GROUPS, DEFAULT_RULES, GroupMap, KeywordRules
+from spendframe.functions.text import built_once
 from spendframe.operators import audit as AU
 from spendframe.operators import reports as R
 from spendframe.operators.joins import join_side
@@ -53,11 +54,16 @@ def _partial_schema(name: str) -> str:
     return f"{keys}, rows bigint, total_amount decimal(28,4)"
 
 
-def spending_entries(lines: DataFrame) -> DataFrame:
-    """One row per line and convention under which the line is spending."""
+@built_once
+def _spending_options() -> Column:
     options = F.array(*[F.struct(F.lit(m).alias("mode"), signed_amount(F.lit(m)).alias("signed_amount"))
                         for m in SPENDING_MODES])
-    return lines.select("*", F.inline(F.filter(options, lambda o: o["signed_amount"] < 0)))
+    return F.filter(options, lambda o: o["signed_amount"] < 0)
+
+
+def spending_entries(lines: DataFrame) -> DataFrame:
+    """One row per line and convention under which the line is spending."""
+    return lines.select("*", F.inline(_spending_options()))
 
 
 class IncrementalLedger:
