@@ -7,8 +7,9 @@ at that position, is reported. A group map is an ordered list of whole-label
 patterns, each naming a coarse group; '~' in a pattern stands for any run,
 possibly empty, of underscores and white space.
 
-Rule sets are small configuration, so they are turned into one CASE
-expression that Spark compiles once and evaluates inside generated code.
+Rule sets are small configuration, so they are turned into expressions: the
+keywords into one regex with a literal map of what each means, the group map
+into one CASE.
 """
 
 from __future__ import annotations
