@@ -18,6 +18,8 @@ lines, however long the history is.
 Every table has one folder per batch, and a batch overwrites its own folders
 only, so replaying it after a failure gives the same state. Copies of a line
 have its landing time, so they arrive in one batch and collapse there.
+As no batch needs another one's rows, many waiting batches can be added by the
+same Spark jobs; each still has its own part of every table.
 """
 
 from __future__ import annotations
@@ -44,6 +46,9 @@ PARTIALS = {
     "rules": ["matched_category"],
 }
 
+# Names a row's batch; every table is partitioned by it.
+BATCH = "_batch"
+
 ENTRY_SCHEMA = f"{LG.LEDGER_SCHEMA}, mode string"
 EVIDENCE_SCHEMA = ("source_dir string, source_file string, has_debit boolean, has_amount boolean, "
                    "has_credit boolean, neg bigint, pos bigint")
@@ -76,6 +81,7 @@ class IncrementalLedger:
         self.partials = list(partials)
         self.rules = rules
         self.groups = groups
+        self.last_batch = None  # readers leave out later batches, which may be unfinished
 
     def _read(self, name: str, schema: str) -> DataFrame:
         path = os.path.join(self.root, name)
@@ -83,10 +89,11 @@ class IncrementalLedger:
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(hadoop_path):  # nothing has landed yet
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        rows = self.spark.read.schema(schema).parquet(path)
+        return rows if self.last_batch is None else rows.filter(F.col(BATCH) <= F.lit(self.last_batch))
 
     def _write(self, df: DataFrame, name: str, batch_id) -> str:
-        folder = os.path.join(self.root, name, f"_batch={batch_id}")
+        folder = os.path.join(self.root, name, f"{BATCH}={batch_id}")
         df.write.mode("overwrite").parquet(folder)
         return folder
 
@@ -98,12 +105,37 @@ class IncrementalLedger:
         self._write(LG.evidence_of(landed), "evidence", batch_id)
         landed.facts.unpersist()
 
-        fresh = self.spark.read.schema(ENTRY_SCHEMA).parquet(written).withColumn("month", R.month_of())
+        fresh = self.spark.read.schema(ENTRY_SCHEMA).parquet(written)
+        for name in self.partials:
+            self._write(self._partial(fresh, name), f"partial_{name}", batch_id)
+
+    def apply_each(self, rows: DataFrame, batches: list) -> None:
+        """Add many batches of landed rows at once, or replace those of the same ids.
+
+        The column _batch of the rows holds their batch's id, one of batches.
+        """
+        landed = LG.landed_lines(rows, group_cols=[BATCH])
+        entries = LG.label_lines(spending_entries(landed.lines), self.rules, self.groups)
+        self._write_each(entries.select(BATCH, *LG.LEDGER_COLUMNS, "mode"), "entries")
+        self._write_each(LG.evidence_of(landed), "evidence")
+        landed.facts.unpersist()
+
+        fresh = self.spark.read.schema(ENTRY_SCHEMA).parquet(os.path.join(self.root, "entries")) \
+            .filter(F.col(BATCH).between(F.lit(min(batches)), F.lit(max(batches))))
         for name in self.partials:
-            rows = fresh.filter(F.col("month").isNotNull()) if name == "monthly" else fresh
-            totals = rows.groupBy(*SOURCE_KEY, "mode", *PARTIALS[name]).agg(
-                F.count(F.lit(1)).alias("rows"), F.sum("signed_amount").alias("total_amount"))
-            self._write(totals, f"partial_{name}", batch_id)
+            self._write_each(self._partial(fresh, name, [BATCH]), f"partial_{name}")
+
+    def _write_each(self, df: DataFrame, name: str) -> None:
+        # a batch's rows come together in few files, and a large batch is shared out among tasks
+        df.hint("rebalance", BATCH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(BATCH).parquet(os.path.join(self.root, name))
+
+    @staticmethod
+    def _partial(entries: DataFrame, name: str, more_keys=()) -> DataFrame:
+        rows = entries.withColumn("month", R.month_of())
+        rows = rows.filter(F.col("month").isNotNull()) if name == "monthly" else rows
+        return rows.groupBy(*more_keys, *SOURCE_KEY, "mode", *PARTIALS[name]).agg(
+            F.count(F.lit(1)).alias("rows"), F.sum("signed_amount").alias("total_amount"))
 
     def conventions(self) -> DataFrame:
         """Each source's sign convention after all batches so far."""

@@ -57,6 +57,29 @@ def test_resume_after_stop_equals_batch(spark):
     assert {r.file_id for r in final.filter(F.col("source_file") == "card.csv").collect()} == {4}
 
 
+def test_waiting_days_share_their_spark_jobs(spark, monkeypatch):
+    """A long history must not cost a round of jobs per day; each day is still recorded and kept apart."""
+    staged = landed(spark)
+    root = tempfile.mkdtemp(prefix="run-days-")
+    rounds, recorded = [], []
+    apply_each, record = INC.IncrementalLedger.apply_each, INC.Progress.record
+    monkeypatch.setattr(INC.IncrementalLedger, "apply_each", lambda *a: (rounds.append(a[2]), apply_each(*a)))
+    monkeypatch.setattr(INC.Progress, "record", lambda *a: (recorded.append(a[1].day), record(*a)))
+    INC.resume_after_stop(staged, root)
+    assert len(rounds) == 1 and recorded == [1, 2, 3]
+    assert {r[0].day for r in spark.read.parquet(f"{root}/state/entries").select("_batch").distinct().collect()} == {1, 2, 3}
+
+
+def test_unrecorded_days_do_not_count(spark):
+    """A run that stopped before it recorded a day leaves that day out, and the next run adds it once."""
+    staged = landed(spark)
+    root = tempfile.mkdtemp(prefix="run-unrecorded-")
+    INC.resume_after_stop(staged, root, stop_after=1)
+    INC.IncrementalLedger(spark, f"{root}/state", partials=()).apply(staged.filter("file_id = 3"), "2024-01-02")
+    assert {r.file_id for r in INC.resume_after_stop(staged, root, stop_after=0).collect()} == {1, 2}
+    assert rows_of(INC.resume_after_stop(staged, root), LEDGER_COLS) == rows_of(LG.expense_ledger(staged), LEDGER_COLS)
+
+
 def test_monthly_totals_upsert_equals_batch(spark):
     staged = landed(spark)
     got = INC.monthly_totals_upsert(staged, tempfile.mkdtemp(prefix="run-monthly-"))
