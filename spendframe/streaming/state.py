@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendframe.functions.rules import DEFAULT_GROUPS, DEFAULT_RULES, GroupMap, KeywordRules
@@ -168,6 +168,34 @@ class IncrementalLedger:
     def monthly_totals(self) -> DataFrame:
         return self.totals("monthly").select("month", "category_group", "total_amount")
 
+    def monthly_changes(self) -> DataFrame:
+        """Per batch, the monthly totals after it of all cells that it touched; null where no rows are left.
+
+        A batch touches the cells of its own lines and, where it turns a
+        source's convention, those of the source's earlier lines.
+        """
+        by_batch = Window.partitionBy(*SOURCE_KEY).orderBy(BATCH)
+        so_far = by_batch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        known = self._read("evidence", f"{EVIDENCE_SCHEMA}, {BATCH} date").select(
+            *SOURCE_KEY, BATCH, *[F.max(c).over(so_far).alias(c) for c in ["has_debit", "has_amount", "has_credit"]],
+            *[F.sum(c).over(so_far).alias(c) for c in ["neg", "pos"]])
+        turns = with_mode(known).withColumn("before", F.lag("mode").over(by_batch)) \
+            .filter(~F.col("mode").eqNullSafe(F.col("before")))
+        held = turns.select(*SOURCE_KEY, "mode", F.col(BATCH).alias("since"), F.lead(BATCH).over(by_batch).alias("until"))
+
+        # totals count from their batch, or a later turn to their convention, until the next turn
+        totals = join_side(self._read("partial_monthly", f"{_partial_schema('monthly')}, {BATCH} date"), held,
+                           [*SOURCE_KEY, "mode"]).filter(F.col("until").isNull() | (F.col(BATCH) < F.col("until")))
+        steps = F.array(
+            F.struct(F.greatest(BATCH, "since").alias(BATCH), F.col("rows").alias("rows"), F.col("total_amount").alias("total")),
+            F.struct(F.col("until").alias(BATCH), (-F.col("rows")).alias("rows"), (-F.col("total_amount")).alias("total")))
+        cell = ["month", "category_group"]
+        changes = totals.select(*cell, F.inline(steps)).filter(F.col(BATCH).isNotNull()) \
+            .groupBy(BATCH, *cell).agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
+        after = Window.partitionBy(*cell).orderBy(BATCH).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return changes.select(BATCH, *cell, F.when(F.sum("rows").over(after) > 0, F.sum("total").over(after))
+                              .cast(R.TOTAL_TYPE).alias("total_amount"))
+
     def source_totals(self) -> DataFrame:
         return self.totals("sources")
 

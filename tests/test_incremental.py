@@ -87,6 +87,22 @@ def test_monthly_totals_upsert_equals_batch(spark):
     assert rows_of(got, ["month", "category_group", "total_amount"]) == rows_of(want, ["month", "category_group", "total_amount"])
 
 
+def test_monthly_totals_are_right_after_every_day(spark):
+    """The days are applied together, but each leaves the totals of all lines landed until then."""
+    staged = landed(spark)
+    root = tempfile.mkdtemp(prefix="run-each-day-")
+    INC.monthly_totals_upsert(staged, root)
+    cols = ["month", "category_group", "total_amount"]
+    for day in (1, 2, 3):
+        state = INC.IncrementalLedger(spark, f"{root}/state", partials=("monthly",))
+        state.last_batch = dt.date(2024, 1, day)
+        want = rows_of(R.monthly_totals(LG.expense_ledger(staged.filter(F.dayofmonth("landed_at") <= day))), cols)
+        assert rows_of(state.monthly_totals(), cols) == want
+        changes = spark.read.parquet(f"{root}/monthly_totals").filter(F.col("_batch") <= F.lit(state.last_batch))
+        latest = changes.groupBy(*cols[:2]).agg(F.max_by("total_amount", "_batch").alias("total_amount"))
+        assert rows_of(latest.filter("total_amount is not null"), cols) == want
+
+
 def test_ledger_upsert_by_file_equals_union(spark):
     staged = landed(spark)
     got = INC.ledger_upsert_by_file(staged, tempfile.mkdtemp(prefix="run-upsert-"))
