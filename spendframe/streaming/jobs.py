@@ -1,7 +1,8 @@
 """Structured Streaming jobs over landing rows.
 
 Landed rows are read as a file stream in landing order; every micro-batch
-is added to the ledger state with foreachBatch (see state.py). Stream
+takes what has arrived since the last one, so that a backlog costs few Spark
+jobs, and is added to the ledger state with foreachBatch (see state.py). Stream
 progress lives in the query's checkpoint folder; a micro-batch has its own
 part of the state, so one that is replayed after a failure leaves the same
 state. Late rows simply add to their month's totals: no watermark ever drops
@@ -15,38 +16,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from spendframe.operators import lines as L
-from spendframe.plans.incremental import landing_batches
+from spendframe.plans.incremental import landed_within, waiting_days
 from spendframe.streaming.state import IncrementalLedger
 
-# Landing days per file of the landing folder; each file is one micro-batch.
-DAYS_PER_FILE = 16
-
-
-def stage_landing_files(staged: DataFrame, folder: str, days_per_file: int = DAYS_PER_FILE) -> str:
-    """Lay landed rows out as a landing folder of parquet files in landing order.
-
-    Consecutive landing days are grouped into one file, written one after
-    another, so the file stream source (which orders files by modification
-    time) reads them in landing order.
-    """
-    staged = L.with_data_columns(staged)
-    empty = True
-    for _, _, part in landing_batches(staged, f"{folder}-days", days_per_batch=days_per_file):
-        part.coalesce(1).write.mode("append").parquet(folder)
-        empty = False
-    if empty:
-        staged.limit(0).write.mode("append").parquet(folder)  # a landing folder must exist to be watched
-    return folder
+# A history is landed in about this many parts, or in more where they would be too large.
+ARRIVALS = 4
 
 
 def run_stream(spark: SparkSession, landing: str, schema, root: str,
                partials=("summary", "monthly", "sources", "rules"), after_batch=None) -> IncrementalLedger:
-    """Consume everything in the landing folder into the ledger state under root.
+    """Consume all new files of the landing folder into the ledger state under root, as one micro-batch.
 
-    after_batch, if given, is called with the state after every micro-batch.
+    The copies of a line must arrive together. after_batch, if given, is called
+    with the state after every micro-batch.
     """
     state = IncrementalLedger(spark, os.path.join(root, "state"), partials=partials)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    stream = spark.readStream.schema(schema).parquet(landing)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         state.apply(batch, batch_id)
@@ -61,10 +46,15 @@ def run_stream(spark: SparkSession, landing: str, schema, root: str,
 
 
 def _streamed(staged: DataFrame, root: str, partials, after_batch=None) -> IncrementalLedger:
+    """Land the rows in landing order, some days at a time, and let the stream go on after each arrival."""
     spark = staged.sparkSession
     staged = L.with_data_columns(staged)
-    landing = stage_landing_files(staged, os.path.join(root, "landing"))
-    return run_stream(spark, landing, staged.schema, root, partials, after_batch)
+    landing = os.path.join(root, "landing")
+    arrivals = [staged.filter(landed_within(days)) for days in waiting_days(staged, parts=ARRIVALS)]
+    for rows in arrivals or [staged.limit(0)]:  # a landing folder must exist to be watched
+        rows.write.mode("append").parquet(landing)
+        state = run_stream(spark, landing, staged.schema, root, partials, after_batch)
+    return state
 
 
 def stream_expense_ledger(staged: DataFrame, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from spendframe.plans import incremental as INC
 from spendframe.plans import ledger as LG
 from spendframe.streaming import jobs as ST
 
-from helpers import STAGED_SCHEMA
+from helpers import STAGED_SCHEMA, staged_rows
 
 
 def landed(spark):
@@ -156,3 +156,16 @@ def test_a_batch_reads_its_own_rows_only(spark):
     assert sorted(map(str, batches[1][2].collect())) == sorted(map(str, staged.filter("file_id = 3").collect()))
     after = INC.landing_batches(staged, tempfile.mkdtemp(prefix="run-days-"), dt.date(2024, 1, 2), 16)
     assert [(first.day, rows.count()) for first, _, rows in after] == [(3, 2)]
+
+
+def test_a_long_history_streams_in_few_batches(spark, monkeypatch):
+    """A backlog must not cost a round of Spark jobs for every few landing days."""
+    day = lambda n: dt.datetime(2023, 1, 1) + dt.timedelta(days=n)
+    staged = staged_rows(spark, {(n, "/land", "card.csv"): [{"description": "SHELL", "amount": "5" if n < 90 else "-7", "landed_at": day(n)}]
+                                 for n in range(200)})
+    batches, apply = [], ST.IncrementalLedger.apply
+    monkeypatch.setattr(ST.IncrementalLedger, "apply", lambda *a: (batches.append(a[1].agg(F.min("file_id"), F.max("file_id")).first()), apply(*a)))
+    got = ST.stream_source_totals(staged, tempfile.mkdtemp(prefix="run-long-"))
+    assert [tuple(b) for b in batches] == [(0, 49), (50, 99), (100, 149), (150, 199)]  # in landing order
+    # the later negatives turn the source's convention, so the first 90 rows are no spending
+    assert [(r.rows, float(r.total_amount)) for r in got.collect()] == [(110, -770.0)]
