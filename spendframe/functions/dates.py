@@ -38,14 +38,12 @@ def _month_numbers() -> Column:
 
 def _form_date(text: Column, form) -> Column:
     regex, gy, gm, gd, two_digit_year, named_month = form
-    year = F.regexp_extract(text, regex, gy)
-    if two_digit_year:
-        year = F.concat(F.lit("20"), year)
-    month = F.regexp_extract(text, regex, gm)
+    year = "20$" if two_digit_year else "$"
     if named_month:
-        month = F.try_element_at(_month_numbers(), F.upper(month)).cast("string")
-    day = F.regexp_extract(text, regex, gd)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+        month = F.try_element_at(_month_numbers(), F.upper(F.regexp_extract(text, regex, gm))).cast("string")
+        iso = F.concat(F.regexp_extract(text, regex, gy), F.lit("-"), month, F.lit("-"), F.regexp_extract(text, regex, gd))
+    else:  # months and days may keep their single digit
+        iso = F.regexp_replace(text, regex, f"{year}{gy}-${gm}-${gd}")
     return F.when(text.rlike(regex), iso.try_cast("date"))
 
 

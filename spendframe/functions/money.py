@@ -24,8 +24,7 @@ def parse_money(c: Column | str) -> Column:
     Commas are always thousands separators, so '12,50' is 1250. Values beyond
     decimal(18,4) are null; extra decimals round half up.
     """
+    # each step mentions the one before once, as Spark works out every mention anew
     text = F.translate(strip_ws(col_of(c)), "$,", "")
-    signed = F.when(
-        text.rlike(_PARENS), F.concat(F.lit("-"), F.regexp_extract(text, _PARENS, 1))
-    ).otherwise(text)
-    return F.when(signed.rlike(_NUMBER), signed.try_cast(MONEY_TYPE))
+    signed = F.regexp_replace(text, _PARENS, "-$1")
+    return F.regexp_extract(signed, _NUMBER, 0).try_cast(MONEY_TYPE)

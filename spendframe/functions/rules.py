@@ -137,12 +137,19 @@ _LABELS_TYPE = "map<string, struct<place: int, label: struct<matched_category: s
 def _keyword_finder(keywords) -> str:
     """Regex that finds the longest keyword at each position of a text.
 
-    Keywords are tried by their first letter, so most positions are left after a few comparisons.
+    Keywords are tried by their first letter, and letters in sets of sets, so
+    most positions are left after a few comparisons.
     """
     by_letter: dict[str, list[str]] = {}
     for kw in sorted(keywords, key=len, reverse=True):
         by_letter.setdefault(kw[:1], []).append(regex_literal(kw[1:]))
-    return "(?=(" + "|".join(regex_literal(k) + "(?:" + "|".join(rest) + ")" for k, rest in by_letter.items()) + "))"
+    parts = [(regex_literal(k), regex_literal(k) + "(?:" + "|".join(by_letter[k]) + ")") for k in sorted(by_letter) if k]
+    while len(parts) > 4:
+        sets = [parts[i:i + 4] for i in range(0, len(parts), 4)]
+        parts = [("".join(k for k, _ in s), "(?=[" + "".join(k for k, _ in s) + "])(?:" + "|".join(p for _, p in s) + ")")
+                 for s in sets]
+    empty = [""] if "" in by_letter else []  # an empty keyword is found wherever no other is
+    return "(?=(" + "|".join([p for _, p in parts] + empty) + "))"
 
 
 def _keyword_labels(rules: KeywordRules) -> dict[str, tuple[int, str, str]]:

@@ -93,7 +93,8 @@ def title_line(columns=None):
     """
     columns = DATA_COLUMNS if columns is None else columns
     filled = F.filter(F.array(*[strip_ws(c) for c in columns]), lambda x: x != F.lit(""))
-    return (F.size(filled) == 1) & F.lower(F.element_at(filled, 1)).startswith("table ")
+    # mentioned once: Spark works out what is mentioned twice for every line, not for first lines alone
+    return F.exists(F.array(filled), lambda cells: (F.size(cells) == 1) & F.lower(F.element_at(cells, 1)).startswith("table "))
 
 
 @built_once

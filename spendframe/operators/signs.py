@@ -81,8 +81,8 @@ def signed_amount(mode: Column | str = "mode") -> Column:
     amount = parse_money("raw_amount")
     value = (
         F.when(mode == "debit", F.when(is_blank("raw_debit"), zero).otherwise(-debit))
-        .when(mode == "amount_negative", F.when(amount < 0, amount).otherwise(zero))
-        .when(mode == "amount_positive", F.when(amount > 0, -amount).otherwise(zero))
+        .when(mode == "amount_negative", F.least(amount, zero))  # least() passes over nulls
+        .when(mode == "amount_positive", F.least(-amount, zero))
         .when(mode == "credit_only", zero)
     )
     return value.cast(MONEY_TYPE)

@@ -3,6 +3,7 @@
 import re
 
 from spendframe.operators import audit as AU
+from spendframe.operators import reports as R
 from spendframe.plans import ledger as LG
 from spendframe.sources.tables import read_table
 
@@ -51,3 +52,17 @@ def test_filters_on_labels_do_not_repeat_the_rules(spark):
     for condition in ("matched_category is not null", "category = 'Rent'", "category_group is not null"):
         assert mentions(ledger.filter(condition)) == mentions(ledger) > 0
         assert ledger.filter(condition).count() == 1
+
+
+def test_labelling_is_compiled_to_machine_code(spark):
+    """The JVM only ever interprets methods above 8,000 bytes, which makes every row several times as slow."""
+    staged = staged_rows(spark, {(1, "/a", "x"): [{"description": "Starbucks", "amount": "-2"}]})
+    ledger = LG.expense_ledger(staged)
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        code = [df._jdf.queryExecution().explainString(mode) for df in (ledger, R.monthly_totals(ledger))]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [[int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", c)] for c in code]
+    assert all(sizes) and max(map(max, sizes)) < 8000
