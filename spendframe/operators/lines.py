@@ -54,9 +54,10 @@ def distinct_lines(staged: DataFrame) -> DataFrame:
 
     Copies are identical rows, so a hash distinct over the row does it; it
     avoids the sort-based aggregation that keeping 'first' text cells per
-    key would need.
+    key would need. Copies are brought together by their key first: a scan task,
+    which may read many millions of lines, then needs no table of all of them.
     """
-    return staged.distinct()
+    return staged.repartition(*LINE_KEY).distinct()
 
 
 def trim_strings(df: DataFrame, columns=None) -> DataFrame:

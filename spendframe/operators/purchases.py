@@ -18,6 +18,10 @@ from spendframe.operators.lines import with_data_columns
 PURCHASE_KEY = ["owner_id", "source_dir", "day", MERCHANT_KEY, "signed_amount"]
 
 
+# Cells that with_day needs beside the posted date.
+DAY_CELLS = ["transaction_date", "date"]
+
+
 def with_day(expenses: DataFrame) -> DataFrame:
     """Add day, the first date that parses: posted, then transaction date, then date.
 

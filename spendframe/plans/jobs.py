@@ -42,7 +42,7 @@ def write_ledger(staged: DataFrame, out_dir: str, rules: KeywordRules = DEFAULT_
     spark = staged.sparkSession
     K.write_report(LG.description_rejects(file_facts(with_data_columns(staged))).orderBy("file_id"),
                    os.path.join(out_dir, "rejects"))
-    rows = LG.expense_rows(staged, rules, groups)
+    rows = LG.expense_rows(staged, rules, groups, cells=["description"])
     table = rows.withColumn("detail_description", strip_ws("description_cell")).select(*LEDGER_TABLE_COLUMNS)
     path = os.path.join(out_dir, "ledger")
     table.write.mode("overwrite").parquet(path)
@@ -109,7 +109,7 @@ def overlap_free_ledger_job(staged: DataFrame, out_dir: str, rules: KeywordRules
     Writes lines/ with the partitions part=ledger and part=dropped, the spend
     summary and the monthly totals, and returns the ledger.
     """
-    expenses = P.with_day(LG.expense_rows(staged, rules, groups))
+    expenses = P.with_day(LG.expense_rows(staged, rules, groups, cells=P.DAY_CELLS))
     marked = P.mark_counted(expenses.select(*LG.LEDGER_COLUMNS, "day"), P.file_landings(staged))
     path = os.path.join(out_dir, "lines")
     marked.withColumn("part", F.when(F.col("counted"), "ledger").otherwise("dropped")).drop("counted") \
@@ -180,7 +180,8 @@ def transfer_free_ledger_job(staged: DataFrame, out_dir: str, rules: KeywordRule
     totals over part=ledger. Returns all expense lines, each with the incoming
     line that it was paired with, if any.
     """
-    signed = LG.signed_lines(LG.landed_lines(staged)).withColumn("came_in", came_in())
+    landed = LG.with_cells(LG.landed_lines(staged), [*LG.LEDGER_CELLS, "raw_credit", *P.DAY_CELLS])
+    signed = LG.signed_lines(landed).withColumn("came_in", came_in())
     moves = LG.label_lines(signed.filter((F.col("signed_amount") < 0) | (F.col("came_in") > 0)), rules, groups)
     moves = _written(P.with_day(moves).select(*LG.LEDGER_COLUMNS, "day", "came_in"), os.path.join(out_dir, "moves"))
     spent = moves.filter(F.col("signed_amount") < 0).drop("came_in")

@@ -6,7 +6,8 @@ Plan shape, for any size of input:
    cached, and broadcast when its size is within bounds.
 2. blank and title lines go and files without a merchant column are
    rejected, row by row, before anything is shuffled.
-3. one hash distinct over the needed cells drops re-landed copies.
+3. one shuffle by line key and a hash distinct over the cells that a job
+   needs drop re-landed copies.
 4. sign conventions: one partial aggregation per source, broadcast back
    (sources never outnumber files, and the file bound covers them). They
    drop copies among the keys and money cells alone, so only the lines
@@ -27,7 +28,7 @@ from spendframe.functions.rules import DEFAULT_GROUPS, DEFAULT_RULES, GroupMap,
 from spendframe.operators.joins import fits_broadcast, join_side
 from spendframe.operators.labels import existing_category, with_labels
 from spendframe.operators.lines import (
-    LINE_KEY, SOURCE_KEY, drop_blank_rows, drop_title_rows, with_data_columns, with_values,
+    LINE_KEY, SOURCE_KEY, distinct_lines, drop_blank_rows, drop_title_rows, with_data_columns, with_values,
 )
 from spendframe.operators.roles import EXISTING_CATEGORY_ALIASES, file_facts, with_role_cells
 from spendframe.operators.signs import signed_amount, source_evidence, with_mode
@@ -47,6 +48,10 @@ LINE_CELLS = [
     "raw_description", "raw_debit", "raw_credit", "raw_amount",
 ]
 
+# Cells that signed amounts and those that whole ledger rows are made of.
+SIGN_CELLS = ["raw_debit", "raw_amount"]
+LEDGER_CELLS = ["owner_id", "posted_date", *EXISTING_CATEGORY_ALIASES, "raw_description", *SIGN_CELLS]
+
 
 LEDGER_SCHEMA = (
     "file_id bigint, line_no bigint, owner_id bigint, source_dir string, source_file string, "
@@ -79,12 +84,18 @@ def landed_lines(staged: DataFrame, group_cols=(), more_cells=()) -> LandedLines
     # Per-row work that shrinks the data (role binding against the broadcast
     # file facts, blank and title checks) runs in the scan tasks; copies of
     # re-landed lines are identical, so they are dropped afterwards with one
-    # hash distinct over just the cells the ledger needs.
+    # hash distinct over just the cells that are needed.
     lines = join_side(staged, facts, "file_id", small_is_bounded=bounded)
     lines = drop_title_rows(drop_blank_rows(lines))
     lines = lines.filter(F.col("description_col").isNotNull())
     lines = with_role_cells(lines).select(*group_cols, *LINE_CELLS, *more_cells)
-    return LandedLines(lines.distinct(), lines, facts, bounded, tuple(group_cols))
+    return LandedLines(distinct_lines(lines), lines, facts, bounded, tuple(group_cols))
+
+
+def with_cells(landed: LandedLines, cells) -> LandedLines:
+    """The landed lines with their keys and the given cells alone, which makes most lines much shorter."""
+    kept = dict.fromkeys([*landed.group_cols, *LINE_KEY, *SOURCE_KEY, *cells])
+    return replace(landed, lines=distinct_lines(landed.copies.select(*kept)))
 
 
 def description_rejects(facts: DataFrame) -> DataFrame:
@@ -97,7 +108,7 @@ def description_rejects(facts: DataFrame) -> DataFrame:
 def _money_cells(landed: LandedLines, key: list[str]) -> DataFrame:
     """Keys and money cells of the distinct lines, without the cells that make lines wide."""
     cells = dict.fromkeys([*key, *LINE_KEY, "raw_debit", "raw_credit", "raw_amount"])
-    return landed.copies.select(*cells).distinct()
+    return distinct_lines(landed.copies.select(*cells))
 
 
 def evidence_of(landed: LandedLines, source_key=None) -> DataFrame:
@@ -138,22 +149,25 @@ def label_lines(lines: DataFrame, rules: KeywordRules = DEFAULT_RULES,
 
 
 def expense_rows(staged: DataFrame, rules: KeywordRules = DEFAULT_RULES,
-                 groups: GroupMap = DEFAULT_GROUPS, source_key=None, group_cols=(), more_cells=()) -> DataFrame:
-    """Labelled spending rows with every landed cell kept.
+                 groups: GroupMap = DEFAULT_GROUPS, source_key=None, group_cols=(), more_cells=(),
+                 cells=LINE_CELLS) -> DataFrame:
+    """Labelled spending rows with the given landed cells kept beside the ledger's columns.
 
     The merchant cell of the 'description' column itself is kept as
     description_cell, since the label columns reuse the name description for
     the role-bound text.
     """
-    signed = signed_lines(landed_lines(staged, group_cols, more_cells), source_key)
-    spending = signed.filter(F.col("signed_amount") < 0).withColumn("description_cell", F.col("description"))
+    landed = with_cells(landed_lines(staged, group_cols, more_cells), [*LEDGER_CELLS, *more_cells, *cells])
+    spending = signed_lines(landed, source_key).filter(F.col("signed_amount") < 0)
+    if "description" in cells:
+        spending = spending.withColumn("description_cell", F.col("description"))
     return label_lines(spending, rules, groups)
 
 
 def expense_ledger(staged: DataFrame, rules: KeywordRules = DEFAULT_RULES,
                    groups: GroupMap = DEFAULT_GROUPS, source_key=None) -> DataFrame:
     """Labelled spending rows, one per kept line with signed_amount < 0."""
-    return expense_rows(staged, rules, groups, source_key).select(*LEDGER_COLUMNS)
+    return expense_rows(staged, rules, groups, source_key, cells=()).select(*LEDGER_COLUMNS)
 
 
 DETAIL_COLUMNS = [

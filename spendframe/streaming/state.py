@@ -100,7 +100,7 @@ class IncrementalLedger:
     def apply(self, batch: DataFrame, batch_id) -> None:
         """Add a batch of landed rows, or replace the batch of the same id."""
         landed = LG.landed_lines(batch)
-        entries = LG.label_lines(spending_entries(landed.lines), self.rules, self.groups)
+        entries = LG.label_lines(spending_entries(LG.with_cells(landed, LG.LEDGER_CELLS).lines), self.rules, self.groups)
         written = self._write(entries.select(*LG.LEDGER_COLUMNS, "mode"), "entries", batch_id)
         self._write(LG.evidence_of(landed), "evidence", batch_id)
         landed.facts.unpersist()
@@ -115,7 +115,7 @@ class IncrementalLedger:
         The column _batch of the rows holds their batch's id, one of batches.
         """
         landed = LG.landed_lines(rows, group_cols=[BATCH])
-        entries = LG.label_lines(spending_entries(landed.lines), self.rules, self.groups)
+        entries = LG.label_lines(spending_entries(LG.with_cells(landed, LG.LEDGER_CELLS).lines), self.rules, self.groups)
         self._write_each(entries.select(BATCH, *LG.LEDGER_COLUMNS, "mode"), "entries")
         self._write_each(LG.evidence_of(landed), "evidence")
         landed.facts.unpersist()

@@ -4,7 +4,10 @@ import re
 
 from spendframe.operators import audit as AU
 from spendframe.operators import reports as R
+from spendframe.operators.lines import distinct_lines
+from spendframe.plans import batch
 from spendframe.plans import ledger as LG
+from spendframe.sinks import reports as K
 from spendframe.sources.tables import read_table
 
 from helpers import staged_rows
@@ -28,11 +31,27 @@ def test_ledger_has_no_python_and_pushes_filters(spark, sf_small):
     assert "PushedFilters: [IsNotNull(file_id)" in formatted
 
 
-def test_ledger_shuffles_whole_lines_once(spark, sf_small):
-    """Only the lines themselves carry merchant and category cells through a shuffle."""
+def shuffled_columns(df):
+    """Columns that each shuffle of a plan moves."""
+    df.write.format("noop").mode("overwrite").save()
+    text = df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     # the plan is printed as it was first and as it ran, so one shuffle can stand in it more than once
-    shuffles = set(re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan_text(ledger_of(spark, sf_small))))
-    assert len([keys for keys in shuffles if "memo#" in keys]) == 1
+    return set(re.findall(r"\) Exchange\s+Input \[\d+\]: \[([^\]]*)\]", text))
+
+
+def test_ledger_shuffles_whole_lines_once(spark, sf_small):
+    """One shuffle carries merchant texts, and none carries cells that the ledger doesn't show."""
+    shuffles = shuffled_columns(ledger_of(spark, sf_small))
+    assert len([columns for columns in shuffles if "raw_description#" in columns]) == 1
+    assert not [columns for columns in shuffles if re.search(r"\b(memo|payee|details|check_number)#", columns)]
+
+
+def test_scan_tasks_do_not_gather_lines(spark, sf_small):
+    """Copies of lines are dropped after the shuffle; a table of all lines in a scan task would grow with its split."""
+    staged = read_table(spark, sf_small, "staged_rows")
+    for lines in (distinct_lines(staged), LG.landed_lines(staged).lines):
+        assert re.search(r"Exchange hashpartitioning\(file_id#\d+L?, line_no#\d+L?, \d+\), REPARTITION_BY_COL", plan_text(lines))
 
 
 def test_row_positions_do_not_use_a_single_partition(spark, sf_small):
