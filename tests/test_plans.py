@@ -85,3 +85,8 @@ def test_labelling_is_compiled_to_machine_code(spark):
         spark.conf.unset("spark.sql.adaptive.enabled")
     sizes = [[int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", c)] for c in code]
     assert all(sizes) and max(map(max, sizes)) < 8000
+
+
+def test_group_detail_labels_rows_once(spark, sf_small):
+    """Totals, sort order and result all read rows that are labelled already."""
+    assert "SHILTS" not in batch.group_detail(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
