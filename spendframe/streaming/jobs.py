@@ -52,7 +52,8 @@ def _streamed(staged: DataFrame, root: str, partials, after_batch=None) -> Incre
     landing = os.path.join(root, "landing")
     arrivals = [staged.filter(landed_within(days)) for days in waiting_days(staged, parts=ARRIVALS)]
     for rows in arrivals or [staged.limit(0)]:  # a landing folder must exist to be watched
-        rows.write.mode("append").parquet(landing)
+        # dealt out by file, so that an arrival is read by many tasks, however few the history is stored for
+        rows.repartition("file_id").write.mode("append").parquet(landing)
         state = run_stream(spark, landing, staged.schema, root, partials, after_batch)
     return state
 
