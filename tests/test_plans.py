@@ -90,3 +90,14 @@ def test_labelling_is_compiled_to_machine_code(spark):
 def test_group_detail_labels_rows_once(spark, sf_small):
     """Totals, sort order and result all read rows that are labelled already."""
     assert "SHILTS" not in batch.group_detail(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_tables_of_many_runs_are_written_by_many_tasks(spark, tmp_path):
+    """A few rows per run and group make a file each, so their number decides, not their size."""
+    rows = spark.range(40).selectExpr(
+        "id as run_id", "'Rent' as category_group", "id as file_id", "id as line_no", "'x' as description",
+        "'Rent' as category", "cast(-1 as decimal(18,4)) as signed_amount")
+    detail = R.group_detail(rows, order_col=None, keep_order=True, by=["run_id"])
+    K.write_by_group(detail, R.group_category_summary(rows, by=["run_id"]), str(tmp_path), ["run_id"])
+    for table in ("detail", "category_summary"):
+        assert len({f.name[:10] for f in (tmp_path / table).glob("run_id=*/*/part-*.csv")}) > 1
